@@ -30,13 +30,17 @@ def word_count(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return tokens(docs, text_col).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def approx_vocabulary(docs: DataFrame, text_col: str = "text", rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct words (HyperLogLog++) and the token count, in one row.
+# Sketch size for the vocabulary estimate: 2^17 buckets, about 0.3% standard error.
+HLL_LG_K = 17
 
-    The distinct estimate has relative standard deviation ``rsd``; sketches
-    merge across tasks, so no word list is shuffled.
+
+def approx_vocabulary(docs: DataFrame, text_col: str = "text", lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct words (HyperLogLog sketch) and the token count, in one row.
+
+    Every task builds a fixed-size sketch; sketches merge, so no word list is
+    shuffled and memory does not grow with the vocabulary.
     """
     return tokens(docs, text_col).agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("n_words_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("n_words_approx"),
         F.count(F.lit(1)).cast("double").alias("n_tokens_approx"),
     )

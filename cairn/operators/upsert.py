@@ -16,21 +16,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.IntegerType())])
+from cairn.sources.commits import commit, last_committed
 
 
 def last_committed_batch(spark: SparkSession, store: str) -> int | None:
     """Greatest batch recorded in the commit log, or None for a new table."""
-    try:
-        row = spark.read.schema(COMMIT_SCHEMA).parquet(f"{store}/commits").agg(F.max("batch_id")).first()
-    except AnalysisException:
-        return None
-    return None if row is None else row[0]
+    return last_committed(spark, f"{store}/commits")
 
 
 def read_version(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
@@ -76,7 +70,7 @@ def merge_batches(
                           F.sum("n").cast("bigint").alias("n"),
                           F.max("last_batch_id").alias("last_batch_id")))
         table.write.mode("overwrite").parquet(f"{store}/versions/batch={b}")
-        spark.createDataFrame([(b,)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/commits")
+        commit(spark, f"{store}/commits", b)
         last = b
         merged += 1
     if last is None:
