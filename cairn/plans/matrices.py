@@ -115,3 +115,37 @@ def top_pages(spark: SparkSession, data_dir: str, out: str | None = None, k: int
              .select("position", "node", "rank").cache())
     write_lines(reports.tab_lines(named.orderBy("position"), "node", "rank"), f"{base}/top", single_file=True)
     return named
+
+
+# SQL statements of the stored-cell jobs, for checking them against another engine.
+_CELLS_CTE = """
+WITH r AS (SELECT "row" AS id, sum(value) AS v FROM matrix_cells WHERE tag = 'R' GROUP BY "row"),
+m AS (SELECT "row", col, sum(value) AS w FROM matrix_cells WHERE tag = 'M' GROUP BY "row", col),
+d AS (SELECT col, sum(value) AS w FROM matrix_cells WHERE tag = 'D' GROUP BY col)
+"""
+
+MATVEC_SQL = _CELLS_CTE + """
+SELECT m."row" AS id, sum(m.w * r.v) AS value FROM m JOIN r ON m.col = r.id GROUP BY m."row"
+"""
+
+DANGLING_PRODUCT_SQL = _CELLS_CTE + """
+SELECT coalesce(sum(d.w * r.v), 0.0) AS value FROM d JOIN r ON d.col = r.id
+"""
+
+
+def _unrolled_ranks(steps: int) -> str:
+    parts = [_CELLS_CTE.rstrip(), ", n AS (SELECT count(*) AS n FROM r)", ", r0 AS (SELECT id, v FROM r)"]
+    for t in range(1, steps + 1):
+        parts.append(f"""
+, r{t} AS MATERIALIZED (
+  SELECT r.id,
+         0.15 / (SELECT n FROM n)
+         + 0.85 * (coalesce(s.inflow, 0.0)
+                   + (SELECT coalesce(sum(d.w * p.v), 0.0) FROM d JOIN r{t - 1} p ON d.col = p.id)) AS v
+  FROM r LEFT JOIN (SELECT m."row" AS id, sum(m.w * p.v) AS inflow
+                    FROM m JOIN r{t - 1} p ON m.col = p.id GROUP BY m."row") s ON s.id = r.id
+)""")
+    return "".join(parts) + "\n"
+
+
+PAGERANK_CELLS_SQL = _unrolled_ranks(10) + "SELECT id, v AS rank FROM r10"
