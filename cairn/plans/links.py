@@ -53,11 +53,23 @@ def parsed_pages(spark: SparkSession, data_dir: str, store: str | None = None) -
     Columns: ``line_no, page, hrefs, well_formed, has_container`` for every
     record that passed the name filter.
     """
+    return parse_dump(read_dump_table(spark, table_path(data_dir, DUMP)), store)
+
+
+def parse_dump(dump: DataFrame, store: str | None = None) -> DataFrame:
+    """Parse ``(line_no, line)`` records once into a written table and read it back."""
+    spark = dump.sparkSession
     store = store or work_dir(spark, "parsed-pages")
-    links.parse_pages(links.filter_pages(_records(spark, data_dir))).write.mode("overwrite").parquet(store)
+    links.parse_pages(links.filter_pages(split_records(dump))).write.mode("overwrite").parquet(store)
     return spark.read.schema(links.PARSED_SCHEMA).parquet(store)
 
 
+def graph_of_dump(dump: DataFrame) -> gr.LinkGraph:
+    """The link graph of ``(line_no, line)`` dump records."""
+    parsed = parse_dump(dump).where("well_formed").select("line_no", "page", "hrefs")
+    return gr.LinkGraph.from_links(parsed)
+
+
 def link_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(line_no, page, hrefs)`` of well-formed articles, parsed once."""
     return parsed_pages(spark, data_dir).where("well_formed").select("line_no", "page", "hrefs")

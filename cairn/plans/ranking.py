@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cairn.operators import graph as gr
 from cairn.operators import ranking as rk
 from cairn.operators import reports
-from cairn.plans.links import load_graph
+from cairn.plans.links import graph_of_dump, load_graph
 from cairn.session import work_dir
 from cairn.sources.text import write_lines
 
@@ -109,6 +109,22 @@ def converged_from(model: rk.StandardModel, previous: DataFrame | None = None) -
     return model.run(steps=MAX_STEPS, start=start, tolerance=CONVERGENCE_TOLERANCE)
 
 
+def refresh_ranks(dump: DataFrame, out: str, previous: str | None = None) -> DataFrame:
+    """Converged standard ranks of ``dump``'s graph, stored at ``out``.
+
+    With ``previous`` (the folder of an earlier run's stored ranks) the
+    iteration starts from those ranks: nodes new to the graph start at 1/N
+    and the start vector is scaled to sum to 1. Returns ``(node, rank)``.
+    """
+    spark = dump.sparkSession
+    model = rk.StandardModel.from_graph(graph_of_dump(dump))
+    old = spark.read.parquet(previous) if previous else None
+    state = converged_from(model, old)
+    state.ranks.select("node", "rank").write.mode("overwrite").parquet(out)
+    model.release()
+    return spark.read.parquet(out)
+
+
 def pagerank_absorbing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eleven absorbing steps: N = |P|, dead links keep their rank."""
     return rk.pagerank_absorbing(load_graph(spark, data_dir))
