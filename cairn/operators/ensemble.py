@@ -24,6 +24,9 @@ SHARD_SEED = 23
 MEMBERS = 10
 # Bound on the coefficient table the driver turns into expressions.
 MAX_MEMBERS = 1000
+# Target shard rows per partition while fitting: every optimizer iteration is
+# one pass over the shard, so small shards should not fan out into idle tasks.
+ROWS_PER_FIT_PARTITION = 200_000
 
 
 def clean_cell(cell: Column, sentinels: Mapping[str, str] = SENTINELS) -> Column:
@@ -92,21 +95,27 @@ def _fit_member(shard: DataFrame, member: int, max_iter: int, reg_param: float):
 
 
 def train_ensemble(train: DataFrame, k: int = MEMBERS, max_iter: int = 100, reg_param: float = 0.0,
-                   parallelism: int = 4) -> DataFrame:
+                   parallelism: int | None = None) -> DataFrame:
     """Fit one logistic model per shard: ``(member, weights, intercept)``.
 
     ``train`` carries ``member``, ``label`` and ``features``. Each fit is a
-    distributed Spark ML job over its shard; up to ``parallelism`` fits run
-    at once. Raises when a shard has no rows.
+    distributed Spark ML job over its shard, spread over partitions in
+    proportion to the shard's size; up to ``parallelism`` fits (default: all
+    members) run at once. Raises when a shard has no rows.
     """
     sizes = {r["member"]: r["n"] for r in train.groupBy("member").agg(F.count(F.lit(1)).alias("n")).collect()}
     empty = [m for m in range(k) if sizes.get(m, 0) == 0]
     if empty:
         raise ValueError(f"ensemble shards {empty} have no training rows; "
                          f"use fewer members or more data ({sum(sizes.values())} rows in total)")
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fits = list(pool.map(lambda m: _fit_member(train.where(F.col("member") == m), m, max_iter, reg_param),
-                             range(k)))
+
+    def fit(m: int):
+        parts = max(1, -(-sizes[m] // ROWS_PER_FIT_PARTITION))
+        shard = train.where(F.col("member") == m).repartition(parts)
+        return _fit_member(shard, m, max_iter, reg_param)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism or k)) as pool:
+        fits = list(pool.map(fit, range(k)))
     spark = train.sparkSession
     return spark.createDataFrame(sorted(fits), "member int, weights array<double>, intercept double")
 

@@ -12,9 +12,9 @@ Every step is one join and one grouped aggregation:
 The weights are computed once and persisted partitioned by ``src``. The
 scalars a step needs (dangling mass, change since the last step) come from
 one small aggregate over the new ranks and travel back as literals. Each
-step's ranks are cut from their lineage, either by a reliable checkpoint or
-by writing them to a rank store, so plans never grow with the step count
-and a lost executor only costs the current step.
+step's ranks are written to a rank store below the shared checkpoint root
+and read back, so plans never grow with the step count and a lost executor
+only costs the current step.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.operators.graph import LinkGraph, node_table, transition_weights
-from cairn.session import checkpoint_root
+from cairn.session import work_dir
 from cairn.sources.commits import commit, last_committed
 
 DAMPING = 0.85
@@ -60,24 +60,33 @@ def _inflow_table(weights: DataFrame, ranks: DataFrame) -> DataFrame:
 
 
 def _scalars(ranks: DataFrame) -> tuple[float, float]:
+    """``(mass, change)``: rank on flagged nodes (or rank x ``dw`` when ranks carry
+    per-node dangling weights) and the L1 change since the previous step."""
+    held = F.col("rank") * F.col("dw") if "dw" in ranks.columns else F.when(F.col("flag"), F.col("rank"))
     row = ranks.agg(
-        F.coalesce(F.sum(F.when(F.col("flag"), F.col("rank"))), F.lit(0.0)).alias("mass"),
+        F.coalesce(F.sum(held), F.lit(0.0)).alias("mass"),
         F.coalesce(F.sum(F.abs(F.col("rank") - F.col("prev"))), F.lit(0.0)).alias("change"),
     ).first()
     return float(row["mass"]), float(row["change"])
 
 
 class RankStore:
-    """Ranks of each completed step, stored as ``<path>/iteration=<i>`` with a commit log."""
+    """Ranks of each completed step, stored as ``<path>/iteration=<i>``.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With ``log`` (the default) each saved step is also recorded in a commit
+    log, so a restarted job can find the last complete iteration.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, log: bool = True):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.log = log
 
     def save(self, ranks: DataFrame, iteration: int) -> DataFrame:
         target = f"{self.path}/iteration={iteration}"
         ranks.write.mode("overwrite").parquet(target)
-        commit(self.spark, f"{self.path}/_commits", iteration)
+        if self.log:
+            commit(self.spark, f"{self.path}/_commits", iteration)
         return self.load(iteration)
 
     def load(self, iteration: int) -> DataFrame:
@@ -97,11 +106,10 @@ class RankStore:
                 .select(F.col("iteration").cast("int").alias("iteration"), "node", "rank"))
 
 
-def _cut(ranks: DataFrame, iteration: int, store: RankStore | None) -> DataFrame:
-    if store is not None:
-        return store.save(ranks, iteration)
-    checkpoint_root(ranks.sparkSession)
-    return ranks.checkpoint(eager=True)
+def _cut(ranks: DataFrame, iteration: int, store: RankStore) -> DataFrame:
+    # A written table computes the step once; a reliable checkpoint of an
+    # uncached plan would compute it twice (once to count, once to save).
+    return store.save(ranks, iteration)
 
 
 def persist_weights(weights: DataFrame) -> DataFrame:
@@ -117,6 +125,7 @@ def iterate(
     tolerance: float | None = None,
     first_iteration: int = 0,
     on_step: Callable[[RankState], None] | None = None,
+    on_start: Callable[[RankState], None] | None = None,
 ) -> RankState:
     """Apply ``step`` up to ``steps`` times from ``start`` (ranks after ``first_iteration``).
 
@@ -124,9 +133,13 @@ def iterate(
     With ``tolerance`` the loop also stops once the L1 change of a step is
     below it. Ranks carry ``(node, rank, flag, prev)``.
     """
+    if store is None:
+        store = RankStore(start.sparkSession, work_dir(start.sparkSession, "rank-steps"), log=False)
     ranks = start
     mass, change = _scalars(ranks)
     state = RankState(ranks, first_iteration, mass, change)
+    if on_start is not None:
+        on_start(state)
     for t in range(first_iteration + 1, steps + 1):
         ranks = _cut(step(state.ranks, t), t, store)
         mass, change = _scalars(ranks)
@@ -183,19 +196,15 @@ class StandardModel:
 
     def run(self, steps: int = 10, start: DataFrame | None = None, store: RankStore | None = None,
             tolerance: float | None = None, first_iteration: int = 0) -> RankState:
-        holder = {}
-
-        def mass() -> float:
-            return holder["state"].flag_mass
-
-        start = start if start is not None else self.uniform()
-        m0, c0 = _scalars(start)
-        holder["state"] = RankState(start, first_iteration, m0, c0)
+        holder: dict[str, RankState] = {}
 
         def remember(state: RankState) -> None:
             holder["state"] = state
 
-        return iterate(start, self.step_fn(mass), steps, store, tolerance, first_iteration, remember)
+        start = start if start is not None else self.uniform()
+        step = self.step_fn(lambda: holder["state"].flag_mass)
+        return iterate(start, step, steps, store, tolerance, first_iteration,
+                       on_step=remember, on_start=remember)
 
     def release(self) -> None:
         self.weights.unpersist()
@@ -268,8 +277,7 @@ def pagerank_linked(g: LinkGraph, steps: int = 10, damping: float = DAMPING,
     def remember(state: RankState) -> None:
         masses[state.iteration] = state.flag_mass
 
-    masses[0], _ = _scalars(start)
-    state = iterate(start, step, steps, store, on_step=remember)
+    state = iterate(start, step, steps, store, on_step=remember, on_start=remember)
     weights.unpersist()
     return state.ranks.select("node", "rank")
 

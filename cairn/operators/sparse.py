@@ -124,14 +124,11 @@ def pagerank_cells(cells: DataFrame, steps: int = 10, damping: float = DAMPING,
                      F.lit(None).cast("double").alias("prev")))
     start = start.persist(StorageLevel.MEMORY_AND_DISK)
     n = start.count()
-
-    def dp(ranks: DataFrame) -> float:
-        return float(ranks.agg(F.coalesce(F.sum(F.col("rank") * F.col("dw")), F.lit(0.0))).first()[0])
-
-    holder = {"dp": dp(start)}
+    holder = {}
 
     def step(ranks: DataFrame, t: int) -> DataFrame:
-        base = (1.0 - damping) / n + damping * holder["dp"]
+        # The dangling product D.r of the input ranks is the mass the loop measured.
+        base = (1.0 - damping) / n + damping * holder["state"].flag_mass
         rows = ranks.select("node", F.lit(0.0).alias("c"), F.col("rank").alias("prev"), "dw")
         shares = (m.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                   .select(F.col("dst").alias("node"), (F.col("weight") * F.col("rank")).alias("c"),
@@ -143,9 +140,10 @@ def pagerank_cells(cells: DataFrame, steps: int = 10, damping: float = DAMPING,
                              F.lit(False).alias("flag"), "prev", "dw")
 
     def remember(state: RankState) -> None:
-        holder["dp"] = dp(state.ranks)
+        holder["state"] = state
 
-    state = iterate(start.withColumn("flag", F.lit(False)), step, steps, store, on_step=remember)
+    start = start.withColumn("flag", F.lit(False))
+    state = iterate(start, step, steps, store, on_step=remember, on_start=remember)
     m.unpersist()
     start.unpersist()
     return state

@@ -50,8 +50,9 @@ def merge_batches(
     last = last_committed_batch(spark, store)
     pending = summaries if last is None else summaries.where(F.col(batch_col) > last)
     staged = f"{store}/staged-after-{last if last is not None else 'start'}"
-    pending.select(*keys, batch_col, "total", "n").write.mode("overwrite").partitionBy(batch_col).parquet(staged)
-    staged_df = spark.read.parquet(staged)
+    pending = pending.select(*keys, batch_col, "total", "n")
+    pending.write.mode("overwrite").partitionBy(batch_col).parquet(staged)
+    staged_df = spark.read.schema(pending.schema).parquet(staged)
     batch_ids = sorted(r[0] for r in staged_df.select(batch_col).distinct().collect())
     merged = 0
     for b in batch_ids:
