@@ -10,8 +10,8 @@ Every step is one join and one grouped aggregation:
   sent to a heavily linked target inside each task before the shuffle.
 
 The weights are computed once and persisted partitioned by ``src``. The
-scalars a step needs (dangling mass, change since the last step) come from
-one small aggregate over the new ranks and travel back as literals. Each
+scalars a step needs (dangling mass, change since the last step) are
+observed while the new ranks are written and travel back as literals. Each
 step's ranks are written to a rank store below the shared checkpoint root
 and read back, so plans never grow with the step count and a lost executor
 only costs the current step.
@@ -20,11 +20,12 @@ only costs the current step.
 from __future__ import annotations
 
 from collections.abc import Callable
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.operators.graph import LinkGraph, node_table, transition_weights
@@ -59,14 +60,20 @@ def _inflow_table(weights: DataFrame, ranks: DataFrame) -> DataFrame:
             .agg(F.sum("c").alias("inflow"), F.max("prev").alias("prev"), F.bool_or("flag").alias("flag")))
 
 
-def _scalars(ranks: DataFrame) -> tuple[float, float]:
-    """``(mass, change)``: rank on flagged nodes (or rank x ``dw`` when ranks carry
-    per-node dangling weights) and the L1 change since the previous step."""
+def _scalar_columns(ranks: DataFrame) -> list:
+    """Aggregates for ``(mass, change)``: rank on flagged nodes (or rank x ``dw``
+    when ranks carry per-node dangling weights) and the L1 change since the
+    previous step."""
     held = F.col("rank") * F.col("dw") if "dw" in ranks.columns else F.when(F.col("flag"), F.col("rank"))
-    row = ranks.agg(
+    return [
         F.coalesce(F.sum(held), F.lit(0.0)).alias("mass"),
         F.coalesce(F.sum(F.abs(F.col("rank") - F.col("prev"))), F.lit(0.0)).alias("change"),
-    ).first()
+    ]
+
+
+def _scalars(ranks: DataFrame) -> tuple[float, float]:
+    """``(mass, change)`` of a rank table, computed by one small aggregate."""
+    row = ranks.agg(*_scalar_columns(ranks)).first()
     return float(row["mass"]), float(row["change"])
 
 
@@ -89,6 +96,18 @@ class RankStore:
             commit(self.spark, f"{self.path}/_commits", iteration)
         return self.load(iteration)
 
+    def save_measured(self, ranks: DataFrame, iteration: int) -> tuple[DataFrame, float, float]:
+        """Save a step and return it with its ``(mass, change)``.
+
+        The scalars are observed while the step is written, so they cost no
+        extra pass over the ranks. Observed metrics of the final stage count
+        each partition once, also when a task is retried.
+        """
+        observation = Observation(f"rank-step-{iteration}-{uuid.uuid4().hex[:8]}")
+        saved = self.save(ranks.observe(observation, *_scalar_columns(ranks)), iteration)
+        metrics = observation.get
+        return saved, float(metrics["mass"]), float(metrics["change"])
+
     def load(self, iteration: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/iteration={iteration}")
 
@@ -106,10 +125,10 @@ class RankStore:
                 .select(F.col("iteration").cast("int").alias("iteration"), "node", "rank"))
 
 
-def _cut(ranks: DataFrame, iteration: int, store: RankStore) -> DataFrame:
+def _cut(ranks: DataFrame, iteration: int, store: RankStore) -> tuple[DataFrame, float, float]:
     # A written table computes the step once; a reliable checkpoint of an
     # uncached plan would compute it twice (once to count, once to save).
-    return store.save(ranks, iteration)
+    return store.save_measured(ranks, iteration)
 
 
 def persist_weights(weights: DataFrame) -> DataFrame:
@@ -141,8 +160,7 @@ def iterate(
     if on_start is not None:
         on_start(state)
     for t in range(first_iteration + 1, steps + 1):
-        ranks = _cut(step(state.ranks, t), t, store)
-        mass, change = _scalars(ranks)
+        ranks, mass, change = _cut(step(state.ranks, t), t, store)
         state = RankState(ranks, t, mass, change)
         if on_step is not None:
             on_step(state)
