@@ -5,7 +5,7 @@ records), the edges are ``(src, dst)`` pairs with repeats and self-links, and
 V is P plus every link target. A node is *dangling* when no edge leaves it:
 a page without links, or any dead link (a target that is not a page).
 
-The node table ``(node, is_page, out_degree)`` is the one aggregate from
+The node table ``(node, is_page, out_degree, in_degree)`` is the one aggregate from
 which counts, dangling flags and start vectors all derive. It is a single
 grouped aggregation over pages and edge endpoints; partial aggregation keeps
 heavily linked targets from concentrating rows in one task.
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cairn.operators import skew
 from cairn.operators.links import normalize_links, strip_commas
 
 # Sketch size for distinct estimates: 2^17 buckets, about 0.3% standard error.
@@ -50,14 +51,24 @@ class LinkGraph:
 
 
 def node_table(g: LinkGraph) -> DataFrame:
-    """``(node, is_page boolean, out_degree long)`` for every node of V."""
-    rows = (g.pages.select(F.col("page").alias("node"), F.lit(True).alias("is_page"), F.lit(0).alias("out"))
+    """``(node, is_page boolean, out_degree long, in_degree long)`` for every node of V."""
+    rows = (g.pages.select(F.col("page").alias("node"), F.lit(True).alias("is_page"),
+                           F.lit(0).alias("out"), F.lit(0).alias("in"))
             .unionByName(g.edges.select(F.col("src").alias("node"), F.lit(False).alias("is_page"),
-                                        F.lit(1).alias("out")))
+                                        F.lit(1).alias("out"), F.lit(0).alias("in")))
             .unionByName(g.edges.select(F.col("dst").alias("node"), F.lit(False).alias("is_page"),
-                                        F.lit(0).alias("out"))))
+                                        F.lit(0).alias("out"), F.lit(1).alias("in"))))
     return rows.groupBy("node").agg(F.bool_or("is_page").alias("is_page"),
-                                    F.sum("out").cast("long").alias("out_degree"))
+                                    F.sum("out").cast("long").alias("out_degree"),
+                                    F.sum("in").cast("long").alias("in_degree"))
+
+
+def endpoint_degrees(edges: DataFrame) -> DataFrame:
+    """``(node, out_degree, in_degree)`` for every edge endpoint, repeats counted."""
+    rows = (edges.select(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("in"))
+            .unionByName(edges.select(F.col("dst").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("in"))))
+    return rows.groupBy("node").agg(F.sum("out").cast("long").alias("out_degree"),
+                                    F.sum("in").cast("long").alias("in_degree"))
 
 
 def node_universe(g: LinkGraph) -> DataFrame:
@@ -113,15 +124,19 @@ def adjacency(g: LinkGraph) -> DataFrame:
     return out.withColumn("dangling", F.size("outlinks") == 0)
 
 
-def transition_weights(edges: DataFrame) -> DataFrame:
+def transition_weights(edges: DataFrame, min_rows: int = skew.HOT_KEY_MIN_ROWS,
+                       max_keys: int = skew.MAX_HOT_KEYS) -> DataFrame:
     """``(src, dst, weight)``: the share of ``src``'s links that point to ``dst``.
 
-    Repeated links raise the weight; each source's weights sum to 1.
+    Repeated links raise the weight; each source's weights sum to 1. The
+    out-degree is joined back per source; sources with ``min_rows`` or more
+    links get theirs by broadcast, so one huge out-list never lands in one task.
     """
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
-    # A join (not a window) so a source with a huge out-list is split by AQE's skew handling.
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
-    return pairs.join(degree, "src").select("src", "dst", (F.col("links") / F.col("out_degree")).alias("weight"))
+    hot = skew.hot_keys(degree, "src", "out_degree", min_rows, max_keys)
+    return (skew.lookup(pairs, degree, "src", hot)
+            .select("src", "dst", (F.col("links") / F.col("out_degree")).alias("weight")))
 
 
 def dangling_vector(g: LinkGraph, n: int | None = None) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.hashing import bucket_hash
+from cairn.operators import skew
+from cairn.operators.graph import endpoint_degrees
 from cairn.operators.ranking import DAMPING, RankState, RankStore, iterate
 
 INDEX_BUCKETS = 1024
@@ -45,11 +47,33 @@ def node_index(names: DataFrame, col: str = "node", buckets: int = INDEX_BUCKETS
             .select("node", (F.col("offset") + F.col("pos")).cast("long").alias("id")))
 
 
-def encode_edges(edges: DataFrame, index: DataFrame) -> DataFrame:
-    """``(src, dst, src_id, dst_id)`` for every edge, repeats kept."""
+def hot_endpoints(degrees: DataFrame, min_rows: int = skew.HOT_KEY_MIN_ROWS,
+                  max_keys: int = skew.MAX_HOT_KEYS) -> tuple[DataFrame, DataFrame]:
+    """Hot sources and hot targets ``(src)``, ``(dst)`` from ``(node, out_degree, in_degree)``."""
+    hot_src = skew.hot_keys(degrees.select(F.col("node").alias("src"), "out_degree"),
+                            "src", "out_degree", min_rows, max_keys)
+    hot_dst = skew.hot_keys(degrees.select(F.col("node").alias("dst"), "in_degree"),
+                            "dst", "in_degree", min_rows, max_keys)
+    return hot_src, hot_dst
+
+
+def encode_pairs(df: DataFrame, index: DataFrame, hot_src: DataFrame | None = None,
+                 hot_dst: DataFrame | None = None) -> DataFrame:
+    """``df`` (with ``src`` and ``dst``) plus ``src_id`` and ``dst_id``; hot endpoints looked up by broadcast."""
     src_ids = index.select(F.col("node").alias("src"), F.col("id").alias("src_id"))
     dst_ids = index.select(F.col("node").alias("dst"), F.col("id").alias("dst_id"))
-    return edges.select("src", "dst").join(src_ids, "src").join(dst_ids, "dst").select(
+    return skew.lookup(skew.lookup(df, src_ids, "src", hot_src), dst_ids, "dst", hot_dst)
+
+
+def encode_edges(edges: DataFrame, index: DataFrame, min_rows: int = skew.HOT_KEY_MIN_ROWS,
+                 max_keys: int = skew.MAX_HOT_KEYS) -> DataFrame:
+    """``(src, dst, src_id, dst_id)`` for every edge, repeats kept.
+
+    Hub targets (and sources) with ``min_rows`` or more edges are resolved by
+    broadcast, so no task receives all edges of one hub.
+    """
+    hot_src, hot_dst = hot_endpoints(endpoint_degrees(edges), min_rows, max_keys)
+    return encode_pairs(edges.select("src", "dst"), index, hot_src, hot_dst).select(
         "src", "dst", "src_id", "dst_id")
 
 

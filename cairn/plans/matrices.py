@@ -39,14 +39,20 @@ def encode_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cells_from_graph(g: gr.LinkGraph, index: DataFrame) -> DataFrame:
-    """``(row, col, value, tag)`` M, D and R cells of the standard ranking."""
-    nodes = gr.node_table(g).join(index, "node")
+    """``(row, col, value, tag)`` M, D and R cells of the standard ranking.
+
+    Link weights get their ids with hub endpoints resolved by broadcast (see
+    :mod:`cairn.operators.skew`), so a page linked from everywhere is not
+    gathered into one task.
+    """
+    table = gr.node_table(g)
+    nodes = table.join(index, "node")
     n = index.count()
+    hot_src, hot_dst = sp.hot_endpoints(table)
     weights = gr.transition_weights(g.edges)
-    src_ids = index.select(F.col("node").alias("src"), F.col("id").alias("col"))
-    dst_ids = index.select(F.col("node").alias("dst"), F.col("id").alias("row"))
-    m = (weights.join(src_ids, "src").join(dst_ids, "dst")
-         .select("row", "col", F.col("weight").alias("value"), F.lit("M").alias("tag")))
+    m = (sp.encode_pairs(weights, index, hot_src, hot_dst)
+         .select(F.col("dst_id").alias("row"), F.col("src_id").alias("col"),
+                 F.col("weight").alias("value"), F.lit("M").alias("tag")))
     d = (nodes.where(F.col("out_degree") == 0)
          .select(F.lit(0).cast("long").alias("row"), F.col("id").alias("col"),
                  F.lit(1.0 / n).alias("value"), F.lit("D").alias("tag")))
