@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.operators import skew
@@ -111,6 +111,29 @@ def approx_graph_counts(g: LinkGraph, lg_k: int = HLL_LG_K) -> DataFrame:
     )
 
 
+def hub_pages(g: LinkGraph, k: int = 100) -> DataFrame:
+    """The ``k`` most linked-to nodes: ``(position, node, in_degree, n_sources, share)``.
+
+    ``in_degree`` counts incoming edges with repeats, ``n_sources`` the
+    distinct pages linking in, and ``share`` is ``in_degree`` over all edges.
+    Edges are first combined per (target, source) pair and then per target,
+    both with partial aggregation, so a hub linked from everywhere reaches
+    its final task as one partial row per input task. Ties go to the lower
+    node name.
+    """
+    pairs = g.edges.groupBy("dst", "src").agg(F.count(F.lit(1)).alias("links"))
+    per_node = pairs.groupBy(F.col("dst").alias("node")).agg(
+        F.sum("links").cast("long").alias("in_degree"),
+        F.count(F.lit(1)).cast("long").alias("n_sources"))
+    n_edges = g.edges.agg(F.count(F.lit(1))).first()[0]
+    order = [F.desc("in_degree"), F.asc("node")]
+    top = per_node.orderBy(*order).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
+        "node", "in_degree", "n_sources",
+        F.try_divide(F.col("in_degree").cast("double"), F.lit(float(n_edges))).alias("share"))
+
+
 def adjacency(g: LinkGraph) -> DataFrame:
     """``(page, outlinks, dangling)`` for every page, links ordered by record and position.
 

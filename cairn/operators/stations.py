@@ -92,6 +92,21 @@ def station_series(raw: DataFrame, missing=None) -> DataFrame:
                 F.struct("year", "mean_tmin", "mean_tmax"))).alias("series")))
 
 
+def yearly_leaders(year_means: DataFrame, value: str = "mean_tmax", k: int = 10) -> DataFrame:
+    """The ``k`` stations with the highest ``value`` in each year: ``(year, position, station_id, value)``.
+
+    Stations without the value that year are left out; ties go to the lower
+    station id. ``row_number() <= k`` lets Spark keep only the leading ``k``
+    rows per year inside each task before the exchange, so a year's final
+    task receives at most ``k`` rows per input partition, however many
+    stations report that year.
+    """
+    order = Window.partitionBy("year").orderBy(F.desc(value), F.asc("station_id"))
+    return (year_means.where(F.col(value).isNotNull())
+            .select("year", F.row_number().over(order).cast("int").alias("position"), "station_id", value)
+            .where(F.col("position") <= k))
+
+
 def summarize(raw: DataFrame, keys: Sequence[str] = ("station_id", "element", "batch_id")) -> DataFrame:
     """Mergeable partial sums ``(keys..., total, n)`` of kept temperature values."""
     return (kept_readings(raw)

@@ -144,6 +144,11 @@ def approx_graph_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return gr.approx_graph_counts(load_graph(spark, data_dir))
 
 
+def hub_pages(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The 100 most linked-to nodes of the dump's graph, with their share of all links."""
+    return gr.hub_pages(load_graph(spark, data_dir), k)
+
+
 SPLIT_DUMP_SQL = """
 SELECT line_no, substr(line, 1, strpos(line, ':') - 1) AS page, substr(line, strpos(line, ':') + 1) AS html
 FROM page_dump WHERE strpos(line, ':') > 0

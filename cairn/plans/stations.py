@@ -54,6 +54,12 @@ def station_yearly_series(spark: SparkSession, data_dir: str, out: str | None =
     return series
 
 
+def yearly_tmax_leaders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per calendar year, the ``k`` stations with the highest mean daily maximum."""
+    tmax = _raw(spark, data_dir).where(F.col("element") == "TMAX")
+    return stations.yearly_leaders(stations.station_year_means(tmax), "mean_tmax", k)
+
+
 def _yearly_inputs(data_dir: str) -> list[str]:
     # The delivery table is one input here; the reader accepts any number of yearly files.
     return [table_path(data_dir, READINGS)]
@@ -135,6 +141,17 @@ FROM weather_readings WHERE {KEPT}
 GROUP BY 1, 2
 """
 
+YEARLY_TMAX_LEADERS_SQL = """
+SELECT year, position, station_id, mean_tmax FROM (
+  SELECT year, station_id, mean_tmax,
+         CAST(row_number() OVER (PARTITION BY year ORDER BY mean_tmax DESC, station_id) AS INTEGER) AS position
+  FROM (SELECT station_id, CAST(substr(obs_date, 1, 4) AS INTEGER) AS year,
+               avg(CAST(value AS DOUBLE)) AS mean_tmax
+        FROM weather_readings WHERE element = 'TMAX' AND value IS NOT NULL
+        GROUP BY 1, 2))
+WHERE position <= 10
+"""
+
 TEMPERATURE_READINGS_SQL = f"""
 SELECT station_id, CAST(strptime(obs_date, '%Y%m%d') AS DATE) AS obs_date, element,
        CAST(value AS DOUBLE) AS value

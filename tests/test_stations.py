@@ -108,3 +108,24 @@ def test_station_means_plan_has_one_exchange(spark, sf_small):
     assert plan.count("Exchange") == 1
     assert "PushedFilters" in plan and "In(element" in plan
     assert F is not None
+
+
+def test_yearly_leaders_ties_gaps_and_bound(spark):
+    year_means = spark.createDataFrame(
+        [(1990, "B", 30.0), (1990, "A", 30.0), (1990, "C", 10.0), (1990, "D", None), (1991, "C", 5.0)],
+        "year int, station_id string, mean_tmax double")
+    got = [tuple(r) for r in stations.yearly_leaders(year_means, k=2).orderBy("year", "position").collect()]
+    assert got == [(1990, 1, "A", 30.0), (1990, 2, "B", 30.0), (1991, 1, "C", 5.0)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_yearly_leaders_match_sql(spark, data_root, folder):
+    from cairn.plans.stations import YEARLY_TMAX_LEADERS_SQL, yearly_tmax_leaders
+
+    data_dir = os.path.join(data_root, folder)
+    got = sorted(tuple(r) for r in yearly_tmax_leaders(spark, data_dir).collect())
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW weather_readings AS SELECT * FROM '{data_dir}/weather_readings.parquet'")
+    want = sorted(con.execute(YEARLY_TMAX_LEADERS_SQL).fetchall())
+    assert got == want
+    assert len(got) > 0
