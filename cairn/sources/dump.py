@@ -18,9 +18,12 @@ def read_dump_table(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def read_dump_text(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read a text (optionally bz2) dump; line numbers come from file offsets.
+    """Read a text (optionally bz2) dump with a number per line.
 
-    Numbers are unique and ordered within the input, not consecutive.
+    Numbers come from the input split and the line's position in it: unique
+    and rising in input order, but not consecutive, and they change when the
+    input is split differently. Store them with the records when later jobs
+    must refer to the same numbers.
     """
     return (spark.read.text(list(paths))
             .select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")))
