@@ -133,12 +133,19 @@ def dangling_product(d: DataFrame, v: DataFrame) -> DataFrame:
 
 
 def pagerank_cells(cells: DataFrame, steps: int = 10, damping: float = DAMPING,
-                   store: RankStore | None = None) -> RankState:
+                   store: RankStore | None = None, strategy: str = "shuffle",
+                   max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> RankState:
     """``steps`` ranking steps on id-keyed cells; ranks ``(node=id, rank, flag, prev)``.
 
     ``r'(i) = (1-d)/n + d*(sum_j M[i,j] r(j) + sum_j D[j] r(j))`` for every id
-    of R, with n the number of ids and r starting as R.
+    of R, with n the number of ids and r starting as R. ``strategy`` picks
+    the product as in :func:`matvec`: ``shuffle`` moves the ranks to the
+    matrix partitions (the matrix stays partitioned by column id), and
+    ``broadcast`` replicates the rank vector to every task while n ids fit
+    in ``max_broadcast_bytes``, else falls back to ``shuffle``.
     """
+    if strategy not in ("shuffle", "broadcast"):
+        raise ValueError(f"unknown strategy {strategy!r}")
     m = matrix(cells).select(F.col("col").alias("src"), F.col("row").alias("dst"), F.col("value").alias("weight"))
     m = m.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
     dw = dangling_weights(cells).select(F.col("col").alias("node"), F.col("value").alias("dw"))
@@ -148,13 +155,17 @@ def pagerank_cells(cells: DataFrame, steps: int = 10, damping: float = DAMPING,
                      F.lit(None).cast("double").alias("prev")))
     start = start.persist(StorageLevel.MEMORY_AND_DISK)
     n = start.count()
+    replicate = strategy == "broadcast" and n * BYTES_PER_VECTOR_ENTRY <= max_broadcast_bytes
     holder = {}
 
     def step(ranks: DataFrame, t: int) -> DataFrame:
         # The dangling product D.r of the input ranks is the mass the loop measured.
         base = (1.0 - damping) / n + damping * holder["state"].flag_mass
         rows = ranks.select("node", F.lit(0.0).alias("c"), F.col("rank").alias("prev"), "dw")
-        shares = (m.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+        vec = ranks.select(F.col("node").alias("src"), "rank")
+        # Replicated only below the measured size bound checked above.
+        vec = F.broadcast(vec) if replicate else vec
+        shares = (m.join(vec, "src")
                   .select(F.col("dst").alias("node"), (F.col("weight") * F.col("rank")).alias("c"),
                           F.lit(None).cast("double").alias("prev"), F.lit(None).cast("double").alias("dw")))
         summed = (rows.unionByName(shares).groupBy("node")

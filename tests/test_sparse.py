@@ -66,3 +66,21 @@ def test_encode_edges_keeps_every_edge(spark, example):
         assert ids.setdefault(r["src"], r["src_id"]) == r["src_id"]
         assert ids.setdefault(r["dst"], r["dst_id"]) == r["dst_id"]
     assert len(set(ids.values())) == len(ids)
+
+
+def test_matrix_ranking_strategies_agree(spark, example, tmp_path):
+    index = sp.node_index(gr.node_universe(example)).cache()
+    write_matrix_cells(cells_from_graph(example, index), str(tmp_path / "cells"))
+    cells = read_matrix_cells(spark, str(tmp_path / "cells"))
+
+    def ranks(**kw):
+        return {r["node"]: r["rank"] for r in sp.pagerank_cells(cells, **kw).ranks.collect()}
+
+    shuffled = ranks(strategy="shuffle")
+    for kw in ({"strategy": "broadcast"}, {"strategy": "broadcast", "max_broadcast_bytes": 1}):
+        other = ranks(**kw)
+        assert other.keys() == shuffled.keys()
+        for k, v in shuffled.items():
+            assert other[k] == pytest.approx(v, abs=1e-15)
+    with pytest.raises(ValueError):
+        sp.pagerank_cells(cells, strategy="gather")
