@@ -33,11 +33,21 @@ def station_mean_tmax(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.station_mean(_raw(spark, data_dir), "TMAX", "mean_tmax")
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once and read it back, so a report and the result share one computation."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def station_temperature_means(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Mean TMIN and TMAX per station, also written as the tab-separated report."""
-    means = stations.station_means(_raw(spark, data_dir))
-    out = out or work_dir(spark, "station-means-report")
-    write_lines(reports.station_means_lines(means), out)
+    """Mean TMIN and TMAX per station, also written as the tab-separated report.
+
+    The readings are scanned once: the means are stored as a table (one row
+    per station), and the report and the returned result both read it.
+    """
+    base = out or work_dir(spark, "station-means-report")
+    means = _stored(stations.station_means(_raw(spark, data_dir)), f"{base}/means")
+    write_lines(reports.station_means_lines(means), f"{base}/lines")
     return means
 
 
@@ -48,9 +58,10 @@ def station_year_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_yearly_series(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Year-ordered series of yearly means per station, also written as a report."""
-    series = stations.station_series(src.read_raw_readings(spark, *_yearly_inputs(data_dir)))
-    out = out or work_dir(spark, "station-series-report")
-    write_lines(reports.station_series_lines(series), out)
+    base = out or work_dir(spark, "station-series-report")
+    series = _stored(stations.station_series(src.read_raw_readings(spark, *_yearly_inputs(data_dir))),
+                     f"{base}/series")
+    write_lines(reports.station_series_lines(series), f"{base}/lines")
     return series
 
 

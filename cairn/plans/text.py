@@ -20,9 +20,15 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Word frequencies, also written as ``word<TAB>count`` lines."""
-    counts = text.word_count(_documents(spark, data_dir))
-    write_lines(reports.count_lines(counts, "word", "n"), out or work_dir(spark, "word-count"))
+    """Word frequencies, also written as ``word<TAB>count`` lines.
+
+    The corpus is tokenised and counted once: the counts are stored as a
+    table, and both the text report and the returned result read that table.
+    """
+    base = out or work_dir(spark, "word-count")
+    text.word_count(_documents(spark, data_dir)).write.mode("overwrite").parquet(f"{base}/counts")
+    counts = spark.read.parquet(f"{base}/counts")
+    write_lines(reports.count_lines(counts, "word", "n"), f"{base}/lines")
     return counts
 
 
