@@ -16,7 +16,12 @@ COMMIT_SCHEMA = T.StructType([T.StructField("step", T.IntegerType())])
 
 
 def last_committed(spark: SparkSession, log_path: str) -> int | None:
-    """Greatest committed step number, or None when nothing was committed."""
+    """Greatest committed step number, or None when nothing was committed.
+
+    A log that does not exist yet is first created empty, so a new store
+    reads as "nothing committed" without issuing a query that fails.
+    """
+    spark.createDataFrame([], COMMIT_SCHEMA).write.mode("ignore").parquet(log_path)
     try:
         row = spark.read.schema(COMMIT_SCHEMA).parquet(log_path).agg(F.max("step")).first()
     except AnalysisException:
