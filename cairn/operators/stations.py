@@ -92,6 +92,28 @@ def station_series(raw: DataFrame, missing=None) -> DataFrame:
                 F.struct("year", "mean_tmin", "mean_tmax"))).alias("series")))
 
 
+def station_extremes(raw: DataFrame) -> DataFrame:
+    """Lowest TMIN and highest TMAX per station, each with the day it occurred.
+
+    ``(station_id, min_tmin, min_tmin_date, max_tmax, max_tmax_date)``. Only
+    kept readings with a real observation day count; when the extreme value
+    occurs on several days the earliest is reported. A station without one
+    element has nulls for it. Each extreme is the minimum of a (value, day)
+    pair, which Spark combines partially inside each task like a sum.
+    """
+    day = parsed_date()
+    value = F.col("value").cast("double")
+    rows = kept_readings(raw).select("station_id", "element", value.alias("v"), day.alias("day"))
+    rows = rows.where(F.col("day").isNotNull())
+    low = F.min(F.when(F.col("element") == "TMIN", F.struct(F.col("v").alias("v"), F.col("day").alias("day"))))
+    # Negated so that the minimum pair is the highest value on its earliest day.
+    high = F.min(F.when(F.col("element") == "TMAX", F.struct((-F.col("v")).alias("v"), F.col("day").alias("day"))))
+    out = rows.groupBy("station_id").agg(low.alias("low"), high.alias("high"))
+    return out.select("station_id",
+                      F.col("low.v").alias("min_tmin"), F.col("low.day").alias("min_tmin_date"),
+                      (-F.col("high.v")).alias("max_tmax"), F.col("high.day").alias("max_tmax_date"))
+
+
 def yearly_leaders(year_means: DataFrame, value: str = "mean_tmax", k: int = 10) -> DataFrame:
     """The ``k`` stations with the highest ``value`` in each year: ``(year, position, station_id, value)``.
 

@@ -65,6 +65,11 @@ def station_yearly_series(spark: SparkSession, data_dir: str, out: str | None =
     return series
 
 
+def station_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest TMIN and highest TMAX of every station, with the day each occurred."""
+    return stations.station_extremes(_raw(spark, data_dir))
+
+
 def yearly_tmax_leaders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per calendar year, the ``k`` stations with the highest mean daily maximum."""
     tmax = _raw(spark, data_dir).where(F.col("element") == "TMAX")
@@ -152,6 +157,22 @@ FROM weather_readings WHERE {KEPT}
 GROUP BY 1, 2
 """
 
+STATION_EXTREMES_SQL = """
+WITH k AS (
+  SELECT station_id, element, CAST(value AS DOUBLE) AS v, CAST(try_strptime(obs_date, '%Y%m%d') AS DATE) AS d
+  FROM weather_readings
+  WHERE element IN ('TMIN', 'TMAX') AND value IS NOT NULL AND regexp_full_match(obs_date, '[0-9]{8}')),
+kd AS (SELECT * FROM k WHERE d IS NOT NULL),
+lo AS (SELECT station_id, v, d, row_number() OVER (PARTITION BY station_id ORDER BY v, d) AS rn
+       FROM kd WHERE element = 'TMIN'),
+hi AS (SELECT station_id, v, d, row_number() OVER (PARTITION BY station_id ORDER BY v DESC, d) AS rn
+       FROM kd WHERE element = 'TMAX')
+SELECT s.station_id, lo.v AS min_tmin, lo.d AS min_tmin_date, hi.v AS max_tmax, hi.d AS max_tmax_date
+FROM (SELECT DISTINCT station_id FROM kd) s
+LEFT JOIN lo ON lo.station_id = s.station_id AND lo.rn = 1
+LEFT JOIN hi ON hi.station_id = s.station_id AND hi.rn = 1
+"""
+
 YEARLY_TMAX_LEADERS_SQL = """
 SELECT year, position, station_id, mean_tmax FROM (
   SELECT year, station_id, mean_tmax,

@@ -1,5 +1,6 @@
 """Station statistics: literal cases, split laws and odd rows."""
 
+import datetime
 import os
 
 import duckdb
@@ -129,3 +130,31 @@ def test_yearly_leaders_match_sql(spark, data_root, folder):
     want = sorted(con.execute(YEARLY_TMAX_LEADERS_SQL).fetchall())
     assert got == want
     assert len(got) > 0
+
+
+def test_station_extremes_ties_and_gaps(spark):
+    rows = [
+        ("S1", "19900105", "TMIN", -30, 1), ("S1", "19900101", "TMIN", -30, 1), ("S1", "19900102", "TMIN", -5, 1),
+        ("S1", "19900301", "TMAX", 250, 1), ("S1", "19900201", "TMAX", 250, 1), ("S1", "19900202", "TMAX", -1, 1),
+        ("S2", "19910101", "TMAX", -20, 1), ("S2", "19910102", "TMAX", -40, 1),
+        ("S2", "19910103", "TMIN", None, 1),
+        ("S3", "19910101", "PRCP", 3, 1),
+    ]
+    got = {r["station_id"]: tuple(r)[1:] for r in stations.station_extremes(spark.createDataFrame(rows, RAW)).collect()}
+    d = datetime.date
+    assert got == {
+        "S1": (-30.0, d(1990, 1, 1), 250.0, d(1990, 2, 1)),
+        "S2": (None, None, -20.0, d(1991, 1, 1)),
+    }
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_station_extremes_match_sql(spark, data_root, folder):
+    from cairn.plans.stations import STATION_EXTREMES_SQL, station_extremes
+
+    data_dir = os.path.join(data_root, folder)
+    got = sorted(tuple(r) for r in station_extremes(spark, data_dir).collect())
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW weather_readings AS SELECT * FROM '{data_dir}/weather_readings.parquet'")
+    want = sorted(con.execute(STATION_EXTREMES_SQL).fetchall())
+    assert got == want
