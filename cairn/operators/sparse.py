@@ -29,21 +29,28 @@ def node_index(names: DataFrame, col: str = "node", buckets: int = INDEX_BUCKETS
 
     Names are hashed into ``buckets`` buckets; an id is the bucket's offset
     (running total of the sizes of earlier buckets) plus the name's rank
-    inside its bucket. Only the ``buckets`` sizes meet in one place, never
-    the names, and the ids do not depend on partitioning.
+    inside its bucket. One exchange by bucket yields both the rank and the
+    bucket size; only the ``buckets`` sizes meet in one place, never the
+    names, and the ids do not depend on partitioning.
     """
     distinct = names.select(F.col(col).alias("node")).distinct()
-    keyed = distinct.withColumn("bucket", bucket_hash("node-index", F.col("node"), buckets))
-    sizes = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
+    # The bucket is never null; saying so keeps Spark from adding a null filter
+    # to one use of ``ranked`` only, so both uses share one exchange.
+    bucket = F.coalesce(bucket_hash("node-index", F.col("node"), buckets), F.lit(0))
+    keyed = distinct.withColumn("bucket", bucket)
+    in_bucket = Window.partitionBy("bucket")
+    ranked = keyed.select(
+        "node", "bucket",
+        (F.row_number().over(in_bucket.orderBy("node")) - 1).alias("pos"),
+        F.count(F.lit(1)).over(in_bucket).alias("size"),
+    )
+    sizes = ranked.where(F.col("pos") == 0).select("bucket", "size")
     offsets = sizes.select(
         "bucket",
-        (F.sum("size").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("offset"))
-    offsets = offsets.select("bucket", F.coalesce("offset", F.lit(0)).cast("long").alias("offset"))
-    within = F.row_number().over(Window.partitionBy("bucket").orderBy("node")) - 1
+        F.coalesce(F.sum("size").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).cast("long").alias("offset"))
     # ``offsets`` has at most ``buckets`` rows, a fixed bound, so it is safe to broadcast.
-    return (keyed.withColumn("pos", within)
-            .join(F.broadcast(offsets), "bucket")
+    return (ranked.join(F.broadcast(offsets), "bucket")
             .select("node", (F.col("offset") + F.col("pos")).cast("long").alias("id")))
 
 
