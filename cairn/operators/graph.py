@@ -153,7 +153,8 @@ def transition_weights(edges: DataFrame, min_rows: int = skew.HOT_KEY_MIN_ROWS,
 
     Repeated links raise the weight; each source's weights sum to 1. The
     out-degree is joined back per source; sources with ``min_rows`` or more
-    links get theirs by broadcast, so one huge out-list never lands in one task.
+    links are salted (see :mod:`cairn.operators.skew`), so one huge out-list
+    never lands in one task.
     """
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))

@@ -4,11 +4,14 @@ A lookup joins every row of a large table to the one row its key has in a
 lookup table (a name to its dense id, a source to its out-degree). A
 shuffled join sends all rows of one key to one task, so a key holding a
 third of all rows (a hub page every article links to) would leave one task
-with a third of the work. Keys with at least ``min_rows`` rows are *hot*:
-their lookup rows, at most ``max_keys`` of them, are broadcast and joined
-where the large rows already are, without moving those rows. All other keys
-take the ordinary shuffled join, in which no key brings more than
-``min_rows`` rows to a task.
+with a third of the work.
+
+Keys with at least ``min_rows`` rows are *hot*. A hot key's rows are spread
+over ``ceil(rows / min_rows)`` salts by a hash of the whole row, and its
+lookup row is repeated once per salt; every other key has the single salt
+0. One shuffled join on ``(key, salt)`` then gives each task at most about
+``min_rows`` rows of any key, reads each side once, and moves only a few
+extra lookup rows (the salts of at most ``max_keys`` keys).
 """
 
 from __future__ import annotations
@@ -18,35 +21,49 @@ from pyspark.sql import functions as F
 
 # A key with this many rows fills a shuffled partition on its own.
 HOT_KEY_MIN_ROWS = 1_000_000
-# Bound on the hot keys resolved by broadcast; lookup rows are small, so this
-# many stay well inside one task's memory. Keys beyond it (only possible with
-# more than max_keys x min_rows rows in hot keys) are split by adaptive
-# skew-join handling instead.
+# Bound on the hot keys, which are broadcast with their salt counts. Keys
+# beyond it (only possible with more than max_keys x min_rows rows in hot
+# keys) are left to adaptive skew-join handling.
 MAX_HOT_KEYS = 10_000
+# Bound on the salts of one key, and so on the copies of its lookup row.
+MAX_SALTS = 4096
+
+_SALTS = "_lookup_salts"
+_SALT = "_lookup_salt"
 
 
 def hot_keys(counts: DataFrame, key: str, count_col: str, min_rows: int = HOT_KEY_MIN_ROWS,
              max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """``(key)`` of the at most ``max_keys`` keys with the most rows, among those with ``min_rows`` or more."""
+    """``(key, salts)`` for the at most ``max_keys`` keys with the most rows, among those with ``min_rows`` or more.
+
+    ``salts`` is ``ceil(rows / min_rows)``, capped at ``MAX_SALTS``.
+    """
+    salts = F.least(F.ceil(F.col(count_col) / F.lit(min_rows)), F.lit(MAX_SALTS)).cast("int")
     return (counts.where(F.col(count_col) >= min_rows)
             .orderBy(F.desc(count_col), F.asc(key))
             .limit(max_keys)
-            .select(key))
+            .select(key, salts.alias("salts")))
 
 
 def lookup(df: DataFrame, table: DataFrame, key: str, hot: DataFrame | None = None) -> DataFrame:
-    """Inner join of ``df`` to ``table`` (one row per ``key``), hot keys resolved by broadcast.
+    """Inner join of ``df`` to ``table`` (one row per ``key``), with hot keys salted.
 
-    ``hot`` holds at most ``MAX_HOT_KEYS`` keys (see :func:`hot_keys`). The
-    result equals ``df.join(table, key)``: rows whose key is missing from
-    ``table`` or null are dropped, repeats are kept.
+    ``hot`` comes from :func:`hot_keys`. The result equals
+    ``df.join(table, key)``: rows whose key is missing from ``table`` or
+    null are dropped, repeats are kept. Rows equal in every column share a
+    salt, which only matters for a hot key made of one row repeated.
     """
     if hot is None:
         return df.join(table, key)
-    marker = "_hot_lookup"
-    # At most max_keys lookup rows: a fixed bound, so broadcasting is safe.
-    hot_rows = table.join(F.broadcast(hot.select(key).distinct()), key).withColumn(marker, F.lit(True))
-    tagged = df.join(F.broadcast(hot_rows), key, "left")
-    via_hot = tagged.where(F.col(marker).isNotNull()).drop(marker)
-    rest = tagged.where(F.col(marker).isNull()).select(*df.columns).join(table, key)
-    return via_hot.unionByName(rest)
+    # At most max_keys rows: a fixed bound, so broadcasting is safe.
+    salts = F.broadcast(hot.select(key, F.col("salts").alias(_SALTS)))
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    salted_rows = (df.join(salts, key, "left")
+                   .withColumn(_SALT, F.when(F.col(_SALTS).isNull(), F.lit(0))
+                               .otherwise(F.pmod(row_hash, F.col(_SALTS))).cast("int"))
+                   .drop(_SALTS))
+    copies = F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1)
+    salted_table = (table.join(salts, key, "left")
+                    .withColumn(_SALT, F.explode(copies))
+                    .drop(_SALTS))
+    return salted_rows.join(salted_table, [key, _SALT]).drop(_SALT)

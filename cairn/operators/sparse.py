@@ -66,7 +66,7 @@ def hot_endpoints(degrees: DataFrame, min_rows: int = skew.HOT_KEY_MIN_ROWS,
 
 def encode_pairs(df: DataFrame, index: DataFrame, hot_src: DataFrame | None = None,
                  hot_dst: DataFrame | None = None) -> DataFrame:
-    """``df`` (with ``src`` and ``dst``) plus ``src_id`` and ``dst_id``; hot endpoints looked up by broadcast."""
+    """``df`` (with ``src`` and ``dst``) plus ``src_id`` and ``dst_id``; hot endpoints are salted."""
     src_ids = index.select(F.col("node").alias("src"), F.col("id").alias("src_id"))
     dst_ids = index.select(F.col("node").alias("dst"), F.col("id").alias("dst_id"))
     return skew.lookup(skew.lookup(df, src_ids, "src", hot_src), dst_ids, "dst", hot_dst)

@@ -41,7 +41,7 @@ def encode_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def cells_from_graph(g: gr.LinkGraph, index: DataFrame) -> DataFrame:
     """``(row, col, value, tag)`` M, D and R cells of the standard ranking.
 
-    Link weights get their ids with hub endpoints resolved by broadcast (see
+    Link weights get their ids with hub endpoints salted (see
     :mod:`cairn.operators.skew`), so a page linked from everywhere is not
     gathered into one task.
     """

@@ -18,7 +18,8 @@ def test_lookup_with_hot_keys_equals_plain_join(spark):
     table = spark.createDataFrame([("hub", 10), ("a", 11), ("b", 12), ("unused", 13)], "k string, id int")
     counts = df.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
     hot = skew.hot_keys(counts, "k", "n", min_rows=5)
-    assert [r["k"] for r in hot.collect()] == ["hub"]
+    # 40 rows over salts of at most 5 rows each.
+    assert [(r["k"], r["salts"]) for r in hot.collect()] == [("hub", 8)]
     want = _rows(df.join(table, "k"), ["k", "v", "id"])
     got = _rows(skew.lookup(df, table, "k", hot), ["k", "v", "id"])
     assert got == want
@@ -64,3 +65,8 @@ def test_node_table_counts_in_degree(spark):
     )
     got = {r["node"]: (r["is_page"], r["out_degree"], r["in_degree"]) for r in gr.node_table(g).collect()}
     assert got == {"A": (True, 2, 0), "B": (True, 1, 2), "X": (False, 0, 1)}
+
+
+def test_salts_are_capped(spark):
+    counts = spark.createDataFrame([("k", 10 ** 12)], "k string, n long")
+    assert skew.hot_keys(counts, "k", "n", min_rows=1).first()["salts"] == skew.MAX_SALTS
