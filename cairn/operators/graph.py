@@ -148,17 +148,19 @@ def adjacency(g: LinkGraph) -> DataFrame:
 
 
 def transition_weights(edges: DataFrame, min_rows: int = skew.HOT_KEY_MIN_ROWS,
-                       max_keys: int = skew.MAX_HOT_KEYS) -> DataFrame:
+                       max_keys: int = skew.MAX_HOT_KEYS, hot: DataFrame | None = None) -> DataFrame:
     """``(src, dst, weight)``: the share of ``src``'s links that point to ``dst``.
 
     Repeated links raise the weight; each source's weights sum to 1. The
     out-degree is joined back per source; sources with ``min_rows`` or more
     links are salted (see :mod:`cairn.operators.skew`), so one huge out-list
-    never lands in one task.
+    never lands in one task. ``hot`` passes hot sources ``(src, salts)``
+    found elsewhere (for example from the node table) instead of finding them here.
     """
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
-    hot = skew.hot_keys(degree, "src", "out_degree", min_rows, max_keys)
+    if hot is None:
+        hot = skew.hot_keys(degree, "src", "out_degree", min_rows, max_keys)
     return (skew.lookup(pairs, degree, "src", hot)
             .select("src", "dst", (F.col("links") / F.col("out_degree")).alias("weight")))
 

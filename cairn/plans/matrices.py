@@ -49,7 +49,7 @@ def cells_from_graph(g: gr.LinkGraph, index: DataFrame) -> DataFrame:
     nodes = table.join(index, "node")
     n = index.count()
     hot_src, hot_dst = sp.hot_endpoints(table)
-    weights = gr.transition_weights(g.edges)
+    weights = gr.transition_weights(g.edges, hot=hot_src)
     m = (sp.encode_pairs(weights, index, hot_src, hot_dst)
          .select(F.col("dst_id").alias("row"), F.col("src_id").alias("col"),
                  F.col("weight").alias("value"), F.lit("M").alias("tag")))
