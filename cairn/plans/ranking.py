@@ -24,6 +24,18 @@ def _model(spark: SparkSession, data_dir: str) -> rk.StandardModel:
     return rk.StandardModel.from_graph(load_graph(spark, data_dir))
 
 
+def _ranked(model: rk.StandardModel, **options) -> rk.RankState:
+    """Run ``model`` and release its cached graph tables.
+
+    The final ranks are read from the rank store, so they no longer need
+    the cached weights; releasing them frees executor memory for later jobs.
+    """
+    try:
+        return model.run(**options)
+    finally:
+        model.release()
+
+
 def uniform_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start vector: 1/N on every node of V."""
     m = _model(spark, data_dir)
@@ -58,18 +70,18 @@ def dangling_mass(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranks after one standard step from the uniform start."""
-    return _model(spark, data_dir).run(steps=1).ranks.select("node", "rank")
+    return _ranked(_model(spark, data_dir), steps=1).ranks.select("node", "rank")
 
 
 def pagerank_standard(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
     """Ranks after ten mass-conserving steps over articles and dead links."""
-    return _model(spark, data_dir).run(steps=steps).ranks.select("node", "rank")
+    return _ranked(_model(spark, data_dir), steps=steps).ranks.select("node", "rank")
 
 
 def rank_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Ranks after each of the ten standard steps, stored by iteration."""
     rank_store = rk.RankStore(spark, store or work_dir(spark, "rank-history"))
-    _model(spark, data_dir).run(steps=10, store=rank_store)
+    _ranked(_model(spark, data_dir), steps=10, store=rank_store)
     return rank_store.history()
 
 
@@ -87,7 +99,7 @@ def run_standard_resumable(spark: SparkSession, data_dir: str, store: str, steps
     else:
         start, first = rank_store.load(done), done
     last = steps if stop_after is None else min(steps, stop_after)
-    return model.run(steps=last, start=start, store=rank_store, first_iteration=first).ranks
+    return _ranked(model, steps=last, start=start, store=rank_store, first_iteration=first).ranks
 
 
 def pagerank_resume(spark: SparkSession, data_dir: str, stop_after: int = 4) -> DataFrame:
@@ -99,7 +111,7 @@ def pagerank_resume(spark: SparkSession, data_dir: str, stop_after: int = 4) ->
 
 def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard ranking repeated until the L1 change is below 1e-10 (at most 200 steps)."""
-    state = _model(spark, data_dir).run(steps=MAX_STEPS, tolerance=CONVERGENCE_TOLERANCE)
+    state = _ranked(_model(spark, data_dir), steps=MAX_STEPS, tolerance=CONVERGENCE_TOLERANCE)
     return state.ranks.select("node", "rank", F.lit(state.iteration).cast("int").alias("steps"))
 
 
