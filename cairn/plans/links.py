@@ -105,11 +105,12 @@ def parse_adjacency_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_dump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each load rule drops and how many articles remain."""
     raw = read_dump_table(spark, table_path(data_dir, DUMP))
-    records = split_records(raw)
+    has_colon = F.col("line").contains(":")
+    name = F.split(F.col("line"), ":", 2)[0]
+    # Colon and name rules in one pass over the raw records.
     totals = raw.agg(F.count(F.lit(1)).alias("n_records"),
-                     F.count_if(~F.col("line").contains(":")).alias("n_no_colon"))
-    bad_name = (records.where((F.col("page") == "") | F.col("page").contains("~"))
-                .agg(F.count(F.lit(1)).alias("n_bad_name")))
+                     F.count_if(~has_colon).alias("n_no_colon"),
+                     F.count_if(has_colon & ((name == "") | name.contains("~"))).alias("n_bad_name"))
     parsed = parsed_pages(spark, data_dir)
     parse_counts = parsed.agg(
         F.count_if(~F.col("well_formed")).alias("n_ill_formed"),
@@ -117,8 +118,8 @@ def page_dump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("well_formed") & ~F.col("has_container")).alias("n_without_container"),
         F.count_distinct(F.when(F.col("well_formed"), links.strip_commas("page"))).alias("n_pages"),
     )
-    # Three one-row aggregates side by side.
-    row = {**totals.first().asDict(), **bad_name.first().asDict(), **parse_counts.first().asDict()}
+    # Two one-row aggregates side by side.
+    row = {**totals.first().asDict(), **parse_counts.first().asDict()}
     cols = ["n_records", "n_no_colon", "n_bad_name", "n_ill_formed", "n_kept", "n_without_container", "n_pages"]
     return spark.createDataFrame([tuple(int(row[c]) for c in cols)],
                                  ", ".join(f"{c} bigint" for c in cols))
