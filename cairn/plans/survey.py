@@ -141,22 +141,30 @@ def ensemble_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headers, repeated lines and label markers of the labeled file."""
-    lines = _lines(spark, data_dir, LABELED)
+    """Headers, repeated lines and label markers of the labeled file.
+
+    Lines are grouped once; every figure is a sum of group sizes, so the file
+    is scanned once and each distinct line is split only once.
+    """
+    grouped = _lines(spark, data_dir, LABELED).groupBy("line").agg(F.count(F.lit(1)).alias("c"))
     target = F.try_element_at(F.split(F.col("line"), ",", -1), F.lit(27))
     header = F.coalesce(target == "Agelaius_phoeniceus", F.lit(False))
-    flagged = lines.select("line", header.alias("header"), target.alias("target"))
+    flagged = grouped.select("c", header.alias("header"), target.alias("target"))
+    row_line = ~F.col("header")
+
+    def lines_where(cond, size=F.col("c")):
+        return F.coalesce(F.sum(F.when(cond, size)), F.lit(0)).cast("long")
+
     counts = flagged.agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if("header").alias("n_header"),
-        F.count_if(~F.col("header")).alias("n_rows"),
-        F.count_if(~F.col("header") & (F.col("target") == "?")).alias("n_target_unknown"),
-        F.count_if(~F.col("header") & (F.col("target") == "X")).alias("n_target_seen"),
-        F.count_if(~F.col("header") & (ens.clean_cell(F.col("target")) != 0)).alias("n_positive"),
+        lines_where(F.lit(True)).alias("n_lines"),
+        lines_where(F.col("header")).alias("n_header"),
+        lines_where(row_line).alias("n_rows"),
+        lines_where(row_line, F.col("c") - 1).alias("n_repeated"),
+        lines_where(row_line & (F.col("target") == "?")).alias("n_target_unknown"),
+        lines_where(row_line & (F.col("target") == "X")).alias("n_target_seen"),
+        lines_where(row_line & (ens.clean_cell(F.col("target")) != 0)).alias("n_positive"),
     )
-    repeats = (flagged.where(~F.col("header")).groupBy("line").agg(F.count(F.lit(1)).alias("c"))
-               .agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).cast("long").alias("n_repeated")))
-    row = {**counts.first().asDict(), **repeats.first().asDict()}
+    row = counts.first().asDict()
     cols = ["n_lines", "n_header", "n_rows", "n_repeated", "n_target_unknown", "n_target_seen", "n_positive"]
     return spark.createDataFrame([tuple(int(row[c]) for c in cols)], ", ".join(f"{c} bigint" for c in cols))
 
