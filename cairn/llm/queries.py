@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import line_chunks, quality, shards
+from cairn.llm import contamination, line_chunks, quality, shards
 from cairn.session import table_path
 
 
@@ -35,3 +35,8 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = shards.balanced_shards(docs, "doc_id", F.octet_length(text) + 8, 24, {"text_crc32": F.crc32(text)})
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark passages, with the items found and where."""
+    return contamination.overlaps(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
