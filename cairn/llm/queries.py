@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import contamination, line_chunks, quality, shards
+from cairn.llm import contamination, line_chunks, near_duplicates, quality, shards
 from cairn.session import table_path
 
 
@@ -40,3 +40,8 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark passages, with the items found and where."""
     return contamination.overlaps(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near duplicates and number of links for every document."""
+    return near_duplicates.near_duplicates(_read(spark, data_dir, "documents"))
