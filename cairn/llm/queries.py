@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import contamination, line_chunks, near_duplicates, quality, shards
-from cairn.session import table_path
+from cairn.llm import contamination, line_chunks, near_duplicates, packing, quality, records, shards
+from cairn.session import table_path, work_dir
+
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def _tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its repeated multi-line chunks removed."""
     cleaned = line_chunks.remove_repeated_chunks(_read(spark, data_dir, "documents"))
@@ -45,3 +53,17 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near duplicates and number of links for every document."""
     return near_duplicates.near_duplicates(_read(spark, data_dir, "documents"))
+
+
+def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as binary token records, read back through the offset index."""
+    folder = work_dir(spark, "token-records")
+    index = records.write_records(_read(spark, data_dir, "documents"), "doc_id", "text", _tokenizer_file(), folder)
+    return (records.read_records(index, folder)
+            .select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in sequences of up to 2048 tokens, related ones together."""
+    pieces = packing.pack(_read(spark, data_dir, "documents"), _tokenizer_file())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
