@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import contamination, line_chunks, near_duplicates, packing, quality, records, shards
+from cairn.llm import chat, contamination, line_chunks, near_duplicates, packing, quality, records, shards, warc
 from cairn.session import table_path, work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -67,3 +68,20 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in sequences of up to 2048 tokens, related ones together."""
     pieces = packing.pack(_read(spark, data_dir, "documents"), _tokenizer_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages as WARC records, read back through the index."""
+    folder = work_dir(spark, "archives")
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    index = warc.write_archives(_read(spark, data_dir, "pages"), folder, date)
+    return (warc.read_archives(index, folder)
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"))
+
+
+def chat_examples(conversations: DataFrame) -> DataFrame:
+    """Format conversations as training examples, store them, and check what was stored."""
+    spark = conversations.sparkSession
+    path = work_dir(spark, "chat-examples")
+    chat.format_turns(conversations).write.parquet(path)
+    return chat.digests(spark.read.parquet(path))
