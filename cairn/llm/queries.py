@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import chat, contamination, line_chunks, near_duplicates, packing, quality, records, shards, warc
+from cairn.llm import chat, contamination, line_chunks, near_duplicates, packing, quality, records, repeated_passages, shards, warc
 from cairn.session import table_path, work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -85,3 +85,8 @@ def chat_examples(conversations: DataFrame) -> DataFrame:
     path = work_dir(spark, "chat-examples")
     chat.format_turns(conversations).write.parquet(path)
     return chat.digests(spark.read.parquet(path))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages that a document with a smaller id holds."""
+    return repeated_passages.remove_repeated_passages(_read(spark, data_dir, "documents")).drop("kept")

@@ -43,11 +43,33 @@ _FORWARD = _powers(BASE, BLOCK_BYTES + 1)
 _BACK = _powers(pow(BASE, -1, 1 << 64), BLOCK_BYTES + 1)
 
 
+def _prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    n = len(data)
+    forward, back = (_FORWARD, _BACK) if n <= BLOCK_BYTES else (
+        _powers(BASE, n + 1), _powers(pow(BASE, -1, 1 << 64), n + 1))
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * forward[:n], out=sums[1:])
+    return sums, back
+
+
+def gram_hashes(data: np.ndarray, n: int) -> np.ndarray:
+    """The hash of the ``n`` bytes from each place on."""
+    sums, back = _prefix_sums(data)
+    return mix((sums[n:] - sums[:-n]) * back[:max(len(data) + 1 - n, 0)])
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each ``data[start:end]``."""
+    sums, back = _prefix_sums(data)
+    return mix((sums[ends] - sums[starts]) * back[starts])
+
+
 def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a string column (null: empty) and the offsets of its texts."""
+    """All bytes of a string or binary column (null: empty) and the offsets of its texts."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    texts = (pc.fill_null(texts, b"").cast(pa.large_binary()) if pa.types.is_binary(texts.type)
+             else pc.fill_null(texts, "").cast(pa.large_string()))
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     return (data[offsets[0]:offsets[-1]], offsets - offsets[0]) if len(texts) else (data[:0], np.zeros(1, np.int64))
@@ -74,13 +96,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, plain: bool = False) -> t
     closes = inside.copy()
     closes[:-1] &= ~inside[1:] | begins[1:]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
-    letters = (_LOWER[data] if plain else data).astype(np.uint64) + np.uint64(1)
-    n = len(data)
-    forward, back = (_FORWARD, _BACK) if n <= BLOCK_BYTES else (
-        _powers(BASE, n + 1), _powers(pow(BASE, -1, 1 << 64), n + 1))
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(letters * forward[:n], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * back[starts]), np.searchsorted(starts, offsets)
+    return span_hashes(_LOWER[data] if plain else data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def windows(hashes: np.ndarray, places: tuple[int, ...]) -> np.ndarray:
