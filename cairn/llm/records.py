@@ -4,7 +4,8 @@ A record is framed as
 
     length    8 bytes, little-endian, unsigned
     check     4 bytes, masked CRC-32 of the length bytes
-    ids       ``length`` bytes: little-endian unsigned 32-bit token ids
+    ids       ``length`` bytes: little-endian unsigned token ids, of 16 bits
+              if all ids of the vocabulary fit, else of 32
     check     4 bytes, masked CRC-32 of the ids
 
 A mask (rotate right by 15 bits, add a constant) keeps a checksum of bytes
@@ -65,19 +66,20 @@ def write_records(df: DataFrame, key: str, text: str, tokenizer_file: str, folde
     """Encode every text and write it to ``folder``; returns the stored index.
 
     Index columns: ``key``, ``part`` and ``number`` (global order), ``file``,
-    ``offset``, ``length`` (of the whole record) and ``n_tokens``.
+    ``offset``, ``length`` (of the whole record), ``n_tokens`` and ``id_bytes``.
     """
     end = np.array([end_id], ID).tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = None
         part, number, offset = TaskContext.get().partitionId(), 0, 0
+        width = encoder(tokenizer_file).stored_type()
         for batch in batches:
             if out is None:
                 file, out = files.writer(folder, f"part-{part:05d}", ".rec")
             for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 some = batch.slice(first, TEXTS_AT_ONCE)
-                payloads = [ids + end for ids in encoder(tokenizer_file).encode(some.column("text").to_pylist())]
+                payloads = [np.frombuffer(ids + end, ID).astype(width).tobytes() for ids in encoder(tokenizer_file).encode(some.column("text").to_pylist())]
                 records = [frame(p) for p in payloads]
                 out.write(b"".join(records))
                 lengths = np.array([len(r) for r in records])
@@ -86,8 +88,8 @@ def write_records(df: DataFrame, key: str, text: str, tokenizer_file: str, folde
                 yield pa.RecordBatch.from_arrays(
                     [some.column("key"), pa.array([part] * n, pa.int32()), pa.array(range(number, number + n), pa.int64()),
                      pa.array([file] * n), pa.array(starts), pa.array(lengths),
-                     pa.array([len(p) // ID.itemsize for p in payloads], pa.int64())],
-                    names=["key", "part", "number", "file", "offset", "length", "n_tokens"])
+                     pa.array([len(p) // width.itemsize for p in payloads], pa.int64()), pa.array([width.itemsize] * n, pa.int32())],
+                    names=["key", "part", "number", "file", "offset", "length", "n_tokens", "id_bytes"])
                 number, offset = number + n, offset + int(lengths.sum())
         if out is not None:
             out.close()
@@ -95,7 +97,7 @@ def write_records(df: DataFrame, key: str, text: str, tokenizer_file: str, folde
     spark = df.sparkSession
     (df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("place"))
      .repartitionByRange("key", "place").sortWithinPartitions("key", "place").select("key", "text")
-     .mapInArrow(write, "key long, part int, number long, file string, offset long, length long, n_tokens long")
+     .mapInArrow(write, "key long, part int, number long, file string, offset long, length long, n_tokens long, id_bytes int")
      .write.parquet(f"{folder}/index"))
     return read_index(spark, folder)
 
@@ -113,14 +115,14 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """``(key, start, n_tokens, ids)`` of the indexed records, ``ids`` as little-endian bytes.
+    """``(key, start, n_tokens, ids)`` of the indexed records, ``ids`` as little-endian 32-bit values.
 
     Any subset or order of the index may be given; each task sorts its
     records and reads neighbours together.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, offsets, lengths = (batch.column(c).to_pylist() for c in ("file", "offset", "length"))
+            names, offsets, lengths, widths = (batch.column(c).to_pylist() for c in ("file", "offset", "length", "id_bytes"))
             first = 0
             while first < len(names):
                 last, start = first, offsets[first]
@@ -130,11 +132,12 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 with files.reader(folder, names[first]) as file:
                     file.seek(start)
                     data = memoryview(file.read(offsets[last - 1] + lengths[last - 1] - start))
-                ids = [bytes(unframe(data[offsets[i] - start:offsets[i] - start + lengths[i]])) for i in range(first, last)]
+                ids = [np.frombuffer(unframe(data[offsets[i] - start:offsets[i] - start + lengths[i]]), f"<u{widths[i]}").astype(ID).tobytes()
+                       for i in range(first, last)]
                 some = batch.slice(first, last - first)
                 yield pa.RecordBatch.from_arrays([some.column("key"), some.column("start"),
                                                   pa.array([len(x) // ID.itemsize for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                                                  names=["key", "start", "n_tokens", "ids"])
                 first = last
-    return (index.select("key", "start", "file", "offset", "length").sortWithinPartitions("file", "offset")
+    return (index.select("key", "start", "file", "offset", "length", "id_bytes").sortWithinPartitions("file", "offset")
             .mapInArrow(read, "key long, start long, n_tokens long, ids binary"))

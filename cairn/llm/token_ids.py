@@ -32,6 +32,10 @@ class PieceEncoder:
         self._tokenizer.encode_special_tokens = True
         self._ids: dict[str, bytes] = {}
 
+    def stored_type(self) -> np.dtype:
+        """The narrowest type that holds every id of the vocabulary."""
+        return np.dtype("<u2") if self._tokenizer.get_vocab_size() <= 1 << 16 else ID
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, ID).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
