@@ -8,8 +8,11 @@ only as far as that length, most significant digit first:
    hash among the short grams inside its first ``LENGTH`` bytes. Neighbouring
    suffixes mostly agree in it, so whole runs of them are ordered as one row,
    and a digit seen in one document only is finished.
-2. The other digits are compared in the groups that are left. Suffixes that
-   are then equal are exactly the repeated strings.
+2. In the groups that are left, the runs are told apart by a hash of all their
+   bytes. A run that a smaller document has as well is settled.
+3. Only where a group still holds different runs, one of each is compared
+   suffix by suffix through the last digit. Suffixes that are then equal are
+   exactly the repeated strings.
 
 Rows that one task can already settle (an equal run in a smaller document of
 the same block of texts) are not sent to the group, so a passage that very
@@ -34,7 +37,7 @@ from pyspark.sql import functions as F
 from cairn.llm.word_hashes import blocks, gram_hashes, mix, span_hashes, utf8_buffer
 
 LENGTH = 50
-GRAM = 18
+GRAM = 16
 # Rows that are sorted and compared together, besides the rest of the last group.
 GROUP_BYTES = 2 << 20
 
@@ -101,8 +104,8 @@ def _digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared[:-1] |= ~new[1:]
         # One row of each digit goes to its group; the others are known to be shared.
         group = np.where(new, digits, mix(digits + owners.view(np.uint64)))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (group.view(np.int64), digits.view(np.int64), owners, shared)],
-                                         names=["group", "digit", "id", "shared"])
+        yield pa.RecordBatch.from_arrays([pa.array(group.view(np.int64)), pa.array(digits.view(np.int64), mask=~shared), pa.array(owners)],
+                                         names=["group", "digit", "id"])
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -131,30 +134,77 @@ def _shared_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         again = np.zeros(len(group), bool)
         again[1:] = group[1:] == group[:-1]
         again[:-1] |= again[1:].copy()
-        # Equal groups of one id come from texts that repeat it; they do no harm here.
-        yield from table.filter(pa.array(again | table["shared"].to_numpy())).select(["id", "digit"]).to_batches()
+        digit = pc.coalesce(table["digit"], table["group"])
+        shared = pa.array(again | pc.is_valid(table["digit"]).to_numpy())
+        yield from pa.table({"id": table["id"], "digit": digit}).filter(shared).to_batches()
 
 
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mark(digits: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    return mix(digits + mix(texts.astype(np.uint64) + np.uint64(1)))
+
+
+def _wanted_runs(some: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The runs whose digits the ``digits`` column lists for their text."""
+    wanted = some.column("digits")
+    sizes = pc.fill_null(pc.list_value_length(wanted), 0).to_numpy()
+    digits, texts, firsts, ends = runs(data, offsets)
+    own = np.repeat(np.arange(len(sizes)), sizes)
+    use = np.isin(_mark(digits, texts), _mark(wanted.flatten().to_numpy().view(np.uint64), own))
+    return digits[use], texts[use], firsts[use], ends[use]
+
+
+def _run_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for some, ids, data, offsets in _texts(batches):
-        wanted = some.column("digits")
-        sizes = pc.fill_null(pc.list_value_length(wanted), 0).to_numpy()
-        digits, texts, firsts, ends = runs(data, offsets)
-        own = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
-        mark = lambda digit, text: mix(digit + mix(text.astype(np.uint64) + np.uint64(1)))
-        use = np.isin(mark(digits, texts), mark(wanted.flatten().to_numpy().view(np.uint64), own))
-        digits, texts, firsts, ends = digits[use], texts[use], firsts[use], ends[use]
-        if not len(digits):
-            continue
+        digits, texts, firsts, ends = _wanted_runs(some, data, offsets)
         owners = ids[texts]
-        settled = _least_owner(span_hashes(data, firsts, ends), owners) < owners
+        hashes = span_hashes(data, firsts, ends)
+        settled = _least_owner(hashes, owners) < owners
         group = np.where(settled, mix(digits + owners.view(np.uint64)), digits)
-        sizes = np.where(settled, 0, ends - firsts)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(group.view(np.int64)), pa.array(hashes.view(np.int64), mask=settled), pa.array(owners),
+             pa.array((firsts - offsets[texts]).astype(np.int32)), pa.array((ends - firsts).astype(np.int32))],
+            names=["group", "run", "id", "first", "size"])
+
+
+def _compared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Settled runs with their place, and the digits under which a document's run is still open."""
+    for table in _whole_groups(batches):
+        group, owners, place, size = (table[name].to_numpy() for name in ("group", "id", "first", "size"))
+        settled = pc.is_null(table["run"]).to_numpy()
+        run = pc.fill_null(table["run"], 0).to_numpy()
+        rest = np.flatnonzero(~settled)
+        is_open = np.zeros(len(group), bool)
+        if len(rest):
+            least = _least_owner(_mark(run[rest].view(np.uint64), group[rest]), owners[rest])
+            start = np.flatnonzero(np.append(True, group[rest][1:] != group[rest][:-1]))
+            mixed = np.minimum.reduceat(run[rest], start) != np.maximum.reduceat(run[rest], start)
+            settled[rest] = least < owners[rest]
+            is_open[rest] = np.repeat(mixed, np.diff(np.append(start, len(rest)))) & ~settled[rest]
+        use = settled | is_open
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(owners[use]), pa.array(group[use], mask=settled[use]), pa.array(place[use], mask=is_open[use]),
+             pa.array((place + size)[use], mask=is_open[use])], names=["id", "digit", "first", "end"])
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of open runs, and the merged places of settled ones with no bytes."""
+    for some, ids, data, offsets in _texts(batches):
+        digits, texts, firsts, ends = _wanted_runs(some, data, offsets)
+        known = pc.fill_null(pc.list_value_length(some.column("firsts")), 0).to_numpy()
+        own = np.repeat(np.arange(len(known)), known)
+        # One free place between texts keeps their spans apart.
+        shift = offsets[own] + own
+        spans = merged(np.stack([some.column(name).flatten().to_numpy() + shift for name in ("firsts", "ends")], axis=1))
+        own = np.searchsorted(offsets[:-1] + np.arange(len(known)), spans[:, 0], "right") - 1
+        spans = spans - (offsets[own] + own)[:, None]
+        sizes = np.concatenate([ends - firsts, np.zeros(len(spans), np.int64)])
         bounds = np.concatenate([[0], np.cumsum(sizes)])
-        at = np.repeat(firsts - bounds[:-1], sizes) + np.arange(bounds[-1])
+        at = np.repeat(firsts - bounds[:len(firsts)], ends - firsts) + np.arange(bounds[-1])
         passages = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data[at])])
+        group = np.concatenate([digits, _mark(ids[own].view(np.uint64), spans[:, 0])])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(group.view(np.int64)), pa.array(owners), pa.array(firsts - offsets[texts]), pa.array(ends - offsets[texts]), passages],
+            [pa.array(group.view(np.int64)), pa.array(np.concatenate([ids[texts], ids[own]])),
+             pa.array(np.concatenate([firsts - offsets[texts], spans[:, 0]])), pa.array(np.concatenate([ends - offsets[texts], spans[:, 1]])), passages],
             names=["group", "id", "first", "end", "passage"])
 
 
@@ -183,6 +233,8 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def merged(spans: np.ndarray) -> np.ndarray:
     """Sorted, disjoint and separate ``(first, end)`` rows that cover the same bytes."""
+    if not len(spans):
+        return spans
     spans = spans[np.argsort(spans[:, 0], kind="stable")]
     reach = np.maximum.accumulate(spans[:, 1])
     new = np.ones(len(spans), bool)
@@ -212,13 +264,18 @@ def remove_repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "te
 
     ``kept`` holds the remaining bytes; a cut may fall inside a character.
     """
-    # Joined twice on the same key in the same way, so one shuffle of the texts serves both.
+    # Joined each time on the same key in the same way, so one shuffle of the texts serves all.
     docs = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    digits = (docs.mapInArrow(_digits, "group long, digit long, id long, shared boolean")
+    shared = (docs.mapInArrow(_digits, "group long, digit long, id long")
               .repartition("group").sortWithinPartitions("group")
               .mapInArrow(_shared_digits, "id long, digit long")
               .groupBy("id").agg(F.collect_list("digit").alias("digits")))
-    spans = (docs.join(digits, "id", "left")
+    compared = (docs.join(shared, "id", "left")
+                .mapInArrow(_run_hashes, "group long, run long, id long, first int, size int")
+                .repartition("group").sortWithinPartitions("group")
+                .mapInArrow(_compared_runs, "id long, digit long, first int, end int")
+                .groupBy("id").agg(*[F.collect_list(c).alias(f"{c}s") for c in ("digit", "first", "end")]))
+    spans = (docs.join(compared, "id", "left")
              .mapInArrow(_passages, "group long, id long, first long, end long, passage binary")
              .repartition("group").sortWithinPartitions("group")
              .mapInArrow(_repeats, "id long, first long, end long")
