@@ -6,10 +6,10 @@ only as far as that length, most significant digit first:
 
 1. The leading digit of a suffix is taken from its content: the smallest
    hash among the short grams inside its first ``LENGTH`` bytes. Neighbouring
-   suffixes mostly agree in it, so whole runs of them are ordered as one row,
-   and a digit seen in one document only is finished.
-2. In the groups that are left, the runs are told apart by a hash of all their
-   bytes. A run that a smaller document has as well is settled.
+   suffixes mostly agree in it, so whole runs of them are ordered as one row.
+2. Inside a digit's group, the runs are told apart by a hash of all their
+   bytes. A digit seen in one document only is finished, and so is a run that
+   a smaller document has as well.
 3. Only where a group still holds different runs, one of each is compared
    suffix by suffix through the last digit. Suffixes that are then equal are
    exactly the repeated strings.
@@ -38,6 +38,8 @@ from cairn.llm.word_hashes import blocks, gram_hashes, mix, span_hashes, utf8_bu
 
 LENGTH = 50
 GRAM = 16
+# Bits of the leading digit that decide a group; runs are told apart by more.
+DIGIT = np.uint64((1 << 40) - 1)
 # Rows that are sorted and compared together, besides the rest of the last group.
 GROUP_BYTES = 2 << 20
 
@@ -90,22 +92,26 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield some, some.column("id").to_numpy(), data[part[0]:part[-1]], part - part[0]
 
 
-def _digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mark(values: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    return mix(values + mix(texts.astype(np.uint64) + np.uint64(1)))
+
+
+def _ordered_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each run's group, its hash and document, and whether a smaller document is known to have it."""
     for _, ids, data, offsets in _texts(batches):
-        digits, texts, _, _ = runs(data, offsets)
-        owners = ids[texts]
-        pairs = np.unique(np.rec.fromarrays([digits, owners], names="digit,owner")) if len(digits) else None
-        if pairs is None:
-            continue
-        digits, owners = np.ascontiguousarray(pairs.digit), np.ascontiguousarray(pairs.owner)
-        new = np.ones(len(digits), bool)
-        new[1:] = digits[1:] != digits[:-1]
-        shared = ~new
-        shared[:-1] |= ~new[1:]
-        # One row of each digit goes to its group; the others are known to be shared.
-        group = np.where(new, digits, mix(digits + owners.view(np.uint64)))
-        yield pa.RecordBatch.from_arrays([pa.array(group.view(np.int64)), pa.array(digits.view(np.int64), mask=~shared), pa.array(owners)],
-                                         names=["group", "digit", "id"])
+        digits, texts, firsts, ends = runs(data, offsets)
+        owners, hashes = ids[texts], span_hashes(data, firsts, ends)
+        order = np.lexsort((owners, hashes))
+        digits, owners, hashes = digits[order], owners[order], hashes[order]
+        again = np.zeros(len(order), bool)
+        again[1:] = hashes[1:] == hashes[:-1]
+        new = ~again
+        new[1:] |= owners[1:] != owners[:-1]
+        settled = (_least_owner(hashes, owners) < owners)[new]
+        digits, owners, hashes = digits[new], owners[new], hashes[new]
+        group = np.where(settled, _mark(hashes, owners), digits & DIGIT)
+        yield pa.RecordBatch.from_arrays([pa.array(group.view(np.int64)), pa.array(hashes.view(np.int64)), pa.array(owners), pa.array(settled)],
+                                         names=["group", "run", "id", "settled"])
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -128,50 +134,11 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _shared_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in _whole_groups(batches):
-        group = table["group"].to_numpy()
-        again = np.zeros(len(group), bool)
-        again[1:] = group[1:] == group[:-1]
-        again[:-1] |= again[1:].copy()
-        digit = pc.coalesce(table["digit"], table["group"])
-        shared = pa.array(again | pc.is_valid(table["digit"]).to_numpy())
-        yield from pa.table({"id": table["id"], "digit": digit}).filter(shared).to_batches()
-
-
-def _mark(digits: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    return mix(digits + mix(texts.astype(np.uint64) + np.uint64(1)))
-
-
-def _wanted_runs(some: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The runs whose digits the ``digits`` column lists for their text."""
-    wanted = some.column("digits")
-    sizes = pc.fill_null(pc.list_value_length(wanted), 0).to_numpy()
-    digits, texts, firsts, ends = runs(data, offsets)
-    own = np.repeat(np.arange(len(sizes)), sizes)
-    use = np.isin(_mark(digits, texts), _mark(wanted.flatten().to_numpy().view(np.uint64), own))
-    return digits[use], texts[use], firsts[use], ends[use]
-
-
-def _run_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for some, ids, data, offsets in _texts(batches):
-        digits, texts, firsts, ends = _wanted_runs(some, data, offsets)
-        owners = ids[texts]
-        hashes = span_hashes(data, firsts, ends)
-        settled = _least_owner(hashes, owners) < owners
-        group = np.where(settled, mix(digits + owners.view(np.uint64)), digits)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(group.view(np.int64)), pa.array(hashes.view(np.int64), mask=settled), pa.array(owners),
-             pa.array((firsts - offsets[texts]).astype(np.int32)), pa.array((ends - firsts).astype(np.int32))],
-            names=["group", "run", "id", "first", "size"])
-
-
 def _compared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Settled runs with their place, and the digits under which a document's run is still open."""
+    """The settled runs of each document, and the groups in which it has a run that is still open."""
     for table in _whole_groups(batches):
-        group, owners, place, size = (table[name].to_numpy() for name in ("group", "id", "first", "size"))
-        settled = pc.is_null(table["run"]).to_numpy()
-        run = pc.fill_null(table["run"], 0).to_numpy()
+        group, run, owners, settled = (table[name].to_numpy() for name in ("group", "run", "id", "settled"))
+        settled = settled.copy()
         rest = np.flatnonzero(~settled)
         is_open = np.zeros(len(group), bool)
         if len(rest):
@@ -181,22 +148,28 @@ def _compared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             settled[rest] = least < owners[rest]
             is_open[rest] = np.repeat(mixed, np.diff(np.append(start, len(rest)))) & ~settled[rest]
         use = settled | is_open
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(owners[use]), pa.array(group[use], mask=settled[use]), pa.array(place[use], mask=is_open[use]),
-             pa.array((place + size)[use], mask=is_open[use])], names=["id", "digit", "first", "end"])
+        yield pa.RecordBatch.from_arrays([pa.array(owners[use]), pa.array(run[use], mask=is_open[use]), pa.array(group[use], mask=settled[use])],
+                                         names=["id", "run", "group"])
+
+
+def _listed(column: pa.Array, values: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Which ``(value, text)`` pairs stand in the list of their text."""
+    sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
+    own = np.repeat(np.arange(len(sizes)), sizes)
+    return np.isin(_mark(values, texts), _mark(column.flatten().to_numpy().view(np.uint64), own))
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of open runs, and the merged places of settled ones with no bytes."""
     for some, ids, data, offsets in _texts(batches):
-        digits, texts, firsts, ends = _wanted_runs(some, data, offsets)
-        known = pc.fill_null(pc.list_value_length(some.column("firsts")), 0).to_numpy()
-        own = np.repeat(np.arange(len(known)), known)
+        digits, texts, firsts, ends = runs(data, offsets)
+        settled = _listed(some.column("runs"), span_hashes(data, firsts, ends), texts)
         # One free place between texts keeps their spans apart.
-        shift = offsets[own] + own
-        spans = merged(np.stack([some.column(name).flatten().to_numpy() + shift for name in ("firsts", "ends")], axis=1))
-        own = np.searchsorted(offsets[:-1] + np.arange(len(known)), spans[:, 0], "right") - 1
+        spans = merged(np.stack([firsts + texts, ends + texts], axis=1)[settled])
+        own = np.searchsorted(offsets[:-1] + np.arange(len(ids)), spans[:, 0], "right") - 1
         spans = spans - (offsets[own] + own)[:, None]
+        use = _listed(some.column("groups"), digits & DIGIT, texts) & ~settled
+        digits, texts, firsts, ends = digits[use], texts[use], firsts[use], ends[use]
         sizes = np.concatenate([ends - firsts, np.zeros(len(spans), np.int64)])
         bounds = np.concatenate([[0], np.cumsum(sizes)])
         at = np.repeat(firsts - bounds[:len(firsts)], ends - firsts) + np.arange(bounds[-1])
@@ -266,15 +239,10 @@ def remove_repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "te
     """
     # Joined each time on the same key in the same way, so one shuffle of the texts serves all.
     docs = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    shared = (docs.mapInArrow(_digits, "group long, digit long, id long")
-              .repartition("group").sortWithinPartitions("group")
-              .mapInArrow(_shared_digits, "id long, digit long")
-              .groupBy("id").agg(F.collect_list("digit").alias("digits")))
-    compared = (docs.join(shared, "id", "left")
-                .mapInArrow(_run_hashes, "group long, run long, id long, first int, size int")
+    compared = (docs.mapInArrow(_ordered_runs, "group long, run long, id long, settled boolean")
                 .repartition("group").sortWithinPartitions("group")
-                .mapInArrow(_compared_runs, "id long, digit long, first int, end int")
-                .groupBy("id").agg(*[F.collect_list(c).alias(f"{c}s") for c in ("digit", "first", "end")]))
+                .mapInArrow(_compared_runs, "id long, run long, group long")
+                .groupBy("id").agg(F.collect_list("run").alias("runs"), F.collect_list("group").alias("groups")))
     spans = (docs.join(compared, "id", "left")
              .mapInArrow(_passages, "group long, id long, first long, end long, passage binary")
              .repartition("group").sortWithinPartitions("group")
