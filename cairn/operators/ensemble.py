@@ -22,8 +22,6 @@ SENTINELS = {"?": "0", "X": "1"}
 SPLIT_SEED = 11
 SHARD_SEED = 23
 MEMBERS = 10
-# Bound on the coefficient table the driver turns into expressions.
-MAX_MEMBERS = 1000
 # Target shard rows per partition while fitting: every optimizer iteration is
 # one pass over the shard, so small shards should not fan out into idle tasks.
 ROWS_PER_FIT_PARTITION = 200_000
@@ -57,6 +55,15 @@ def clean_cells(fields: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
+def clean_features(fields: DataFrame) -> DataFrame:
+    """``(line_no, sample_id, features, scorable)`` of every row, whatever its target holds.
+
+    A row with a feature that is not a number after cleaning is not scorable.
+    """
+    return (fields.select("line_no", "sample_id", F.transform("features", lambda c: clean_cell(c)).alias("features"))
+            .withColumn("scorable", F.forall("features", lambda x: x.isNotNull())))
+
+
 def presence_label(target: Column) -> Column:
     """1.0 when the cleaned count is non-zero, else 0.0."""
     return F.when(target != 0, F.lit(1.0)).otherwise(F.lit(0.0))
@@ -121,9 +128,8 @@ def train_ensemble(train: DataFrame, k: int = MEMBERS, max_iter: int = 100, reg_
 
 
 def _coefficients(ensemble: DataFrame) -> list[tuple[int, list[float], float]]:
-    rows = ensemble.select("member", "weights", "intercept").limit(MAX_MEMBERS + 1).collect()
-    if len(rows) > MAX_MEMBERS:
-        raise ValueError(f"an ensemble may have at most {MAX_MEMBERS} members")
+    # An ensemble is a handful of models, one row each.
+    rows = ensemble.select("member", "weights", "intercept").collect()
     return sorted((r["member"], list(r["weights"]), r["intercept"]) for r in rows)
 
 
@@ -157,6 +163,12 @@ def predict(df: DataFrame, ensemble: DataFrame, tie: float = 1.0) -> DataFrame:
     return scored.withColumn("prediction", majority_vote(F.col("votes"), F.col("n_members"), tie))
 
 
+def predict_all(cleaned: DataFrame, ensemble: DataFrame, tie: float = 1.0) -> DataFrame:
+    """``(line_no, sample_id, prediction)`` of every cleaned row; null where it cannot be scored."""
+    return predict(cleaned, ensemble, tie).select(
+        "line_no", "sample_id", F.when(F.col("scorable"), F.col("prediction")).alias("prediction"))
+
+
 def accuracy(predictions: DataFrame) -> DataFrame:
     """One row ``(n, correct, accuracy)`` comparing ``prediction`` with ``label``."""
     return predictions.agg(

@@ -148,7 +148,7 @@ def adjacency(g: LinkGraph) -> DataFrame:
 
 
 def transition_weights(edges: DataFrame, min_rows: int = skew.HOT_KEY_MIN_ROWS,
-                       max_keys: int = skew.MAX_HOT_KEYS, hot: DataFrame | None = None) -> DataFrame:
+                       hot: DataFrame | None = None) -> DataFrame:
     """``(src, dst, weight)``: the share of ``src``'s links that point to ``dst``.
 
     Repeated links raise the weight; each source's weights sum to 1. The
@@ -160,7 +160,7 @@ def transition_weights(edges: DataFrame, min_rows: int = skew.HOT_KEY_MIN_ROWS,
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
     if hot is None:
-        hot = skew.hot_keys(degree, "src", "out_degree", min_rows, max_keys)
+        hot = skew.hot_keys(degree, "src", "out_degree", min_rows)
     return (skew.lookup(pairs, degree, "src", hot)
             .select("src", "dst", (F.col("links") / F.col("out_degree")).alias("weight")))
 

@@ -19,7 +19,7 @@ CONTAINER_ID = "bodycontent"
 
 # A kept href, after URL decoding: relative, ending in ".html", with a
 # non-empty last path segment free of '~'; group 1 is the target name.
-ARTICLE_LINK_PATTERN = r"^\..*/([^~]+)\.html$"
+ARTICLE_LINK_PATTERN = r"^\..*/([^~/]+)\.html\z"
 
 PARSED_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType()),

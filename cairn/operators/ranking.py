@@ -273,10 +273,9 @@ def pagerank_linked(g: LinkGraph, steps: int = 10, damping: float = DAMPING,
     """
     nodes = node_table(g)
     flags = nodes.select("node", (F.col("is_page") & (F.col("out_degree") == 0)).alias("flag"))
+    flags = flags.persist(StorageLevel.MEMORY_AND_DISK)
     n = nodes.where("is_page").count()
-    weights = transition_weights(g.edges)
-    weights = persist_weights(
-        weights.join(flags.select(F.col("node").alias("dst"), F.col("flag").alias("dst_flag")), "dst"))
+    weights = persist_weights(transition_weights(g.edges))
     start = (nodes.where("is_page")
              .select("node", F.lit(1.0 / n).alias("rank"),
                      (F.col("out_degree") == 0).alias("flag"), F.lit(None).cast("double").alias("prev")))
@@ -287,8 +286,9 @@ def pagerank_linked(g: LinkGraph, steps: int = 10, damping: float = DAMPING,
         base = (1.0 - damping) / n + damping * m / n
         shares = (weights.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                   .groupBy(F.col("dst").alias("node"))
-                  .agg(F.sum(F.col("weight") * F.col("rank")).alias("inflow"),
-                       F.bool_or("dst_flag").alias("flag")))
+                  .agg(F.sum(F.col("weight") * F.col("rank")).alias("inflow"))
+                  # After the sum a hub page is one row.
+                  .join(flags, "node"))
         return shares.select("node", (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("rank"),
                              "flag", F.lit(None).cast("double").alias("prev"))
 
@@ -297,6 +297,7 @@ def pagerank_linked(g: LinkGraph, steps: int = 10, damping: float = DAMPING,
 
     state = iterate(start, step, steps, store, on_step=remember, on_start=remember)
     weights.unpersist()
+    flags.unpersist()
     return state.ranks.select("node", "rank")
 
 

@@ -11,7 +11,7 @@ over ``ceil(rows / min_rows)`` salts by a hash of the whole row, and its
 lookup row is repeated once per salt; every other key has the single salt
 0. One shuffled join on ``(key, salt)`` then gives each task at most about
 ``min_rows`` rows of any key, reads each side once, and moves only a few
-extra lookup rows (the salts of at most ``max_keys`` keys).
+extra lookup rows (one for each ``min_rows`` rows of a hot key).
 """
 
 from __future__ import annotations
@@ -21,27 +21,15 @@ from pyspark.sql import functions as F
 
 # A key with this many rows fills a shuffled partition on its own.
 HOT_KEY_MIN_ROWS = 1_000_000
-# Bound on the hot keys, which are broadcast with their salt counts. Keys
-# beyond it (only possible with more than max_keys x min_rows rows in hot
-# keys) are left to adaptive skew-join handling.
-MAX_HOT_KEYS = 10_000
-# Bound on the salts of one key, and so on the copies of its lookup row.
-MAX_SALTS = 4096
 
 _SALTS = "_lookup_salts"
 _SALT = "_lookup_salt"
 
 
-def hot_keys(counts: DataFrame, key: str, count_col: str, min_rows: int = HOT_KEY_MIN_ROWS,
-             max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """``(key, salts)`` for the at most ``max_keys`` keys with the most rows, among those with ``min_rows`` or more.
-
-    ``salts`` is ``ceil(rows / min_rows)``, capped at ``MAX_SALTS``.
-    """
-    salts = F.least(F.ceil(F.col(count_col) / F.lit(min_rows)), F.lit(MAX_SALTS)).cast("int")
+def hot_keys(counts: DataFrame, key: str, count_col: str, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """``(key, salts)`` for every key with ``min_rows`` rows or more; ``salts`` is ``ceil(rows / min_rows)``."""
+    salts = F.ceil(F.col(count_col) / F.lit(min_rows)).cast("int")
     return (counts.where(F.col(count_col) >= min_rows)
-            .orderBy(F.desc(count_col), F.asc(key))
-            .limit(max_keys)
             .select(key, salts.alias("salts")))
 
 
@@ -55,8 +43,7 @@ def lookup(df: DataFrame, table: DataFrame, key: str, hot: DataFrame | None = No
     """
     if hot is None:
         return df.join(table, key)
-    # At most max_keys rows: a fixed bound, so broadcasting is safe.
-    salts = F.broadcast(hot.select(key, F.col("salts").alias(_SALTS)))
+    salts = hot.select(key, F.col("salts").alias(_SALTS))
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
     salted_rows = (df.join(salts, key, "left")
                    .withColumn(_SALT, F.when(F.col(_SALTS).isNull(), F.lit(0))

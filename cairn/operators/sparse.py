@@ -18,10 +18,6 @@ from cairn.operators.graph import endpoint_degrees
 from cairn.operators.ranking import DAMPING, RankState, RankStore, iterate
 
 INDEX_BUCKETS = 1024
-# A broadcast vector must stay below this many bytes per task; beyond it the
-# replicated product falls back to the repartitioned one.
-MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-BYTES_PER_VECTOR_ENTRY = 48
 
 
 def node_index(names: DataFrame, col: str = "node", buckets: int = INDEX_BUCKETS) -> DataFrame:
@@ -54,13 +50,12 @@ def node_index(names: DataFrame, col: str = "node", buckets: int = INDEX_BUCKETS
             .select("node", (F.col("offset") + F.col("pos")).cast("long").alias("id")))
 
 
-def hot_endpoints(degrees: DataFrame, min_rows: int = skew.HOT_KEY_MIN_ROWS,
-                  max_keys: int = skew.MAX_HOT_KEYS) -> tuple[DataFrame, DataFrame]:
+def hot_endpoints(degrees: DataFrame, min_rows: int = skew.HOT_KEY_MIN_ROWS) -> tuple[DataFrame, DataFrame]:
     """Hot sources and hot targets ``(src)``, ``(dst)`` from ``(node, out_degree, in_degree)``."""
     hot_src = skew.hot_keys(degrees.select(F.col("node").alias("src"), "out_degree"),
-                            "src", "out_degree", min_rows, max_keys)
+                            "src", "out_degree", min_rows)
     hot_dst = skew.hot_keys(degrees.select(F.col("node").alias("dst"), "in_degree"),
-                            "dst", "in_degree", min_rows, max_keys)
+                            "dst", "in_degree", min_rows)
     return hot_src, hot_dst
 
 
@@ -72,14 +67,13 @@ def encode_pairs(df: DataFrame, index: DataFrame, hot_src: DataFrame | None = No
     return skew.lookup(skew.lookup(df, src_ids, "src", hot_src), dst_ids, "dst", hot_dst)
 
 
-def encode_edges(edges: DataFrame, index: DataFrame, min_rows: int = skew.HOT_KEY_MIN_ROWS,
-                 max_keys: int = skew.MAX_HOT_KEYS) -> DataFrame:
+def encode_edges(edges: DataFrame, index: DataFrame, min_rows: int = skew.HOT_KEY_MIN_ROWS) -> DataFrame:
     """``(src, dst, src_id, dst_id)`` for every edge, repeats kept.
 
-    Hub targets (and sources) with ``min_rows`` or more edges are resolved by
-    broadcast, so no task receives all edges of one hub.
+    Hub targets (and sources) with ``min_rows`` or more edges are spread over
+    salts, so no task receives all edges of one hub.
     """
-    hot_src, hot_dst = hot_endpoints(endpoint_degrees(edges), min_rows, max_keys)
+    hot_src, hot_dst = hot_endpoints(endpoint_degrees(edges), min_rows)
     return encode_pairs(edges.select("src", "dst"), index, hot_src, hot_dst).select(
         "src", "dst", "src_id", "dst_id")
 
@@ -108,25 +102,13 @@ def dangling_weights(cells: DataFrame) -> DataFrame:
             .groupBy("col").agg(F.sum("value").alias("value")))
 
 
-def _fits_broadcast(v: DataFrame, max_bytes: int) -> bool:
-    return v.count() * BYTES_PER_VECTOR_ENTRY <= max_bytes
-
-
-def matvec(m: DataFrame, v: DataFrame, strategy: str = "shuffle",
-           max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def matvec(m: DataFrame, v: DataFrame) -> DataFrame:
     """``M x v`` as ``(id, value)`` for rows with at least one matched cell.
 
-    ``shuffle`` repartitions both sides on the column id; ``broadcast``
-    replicates the vector to every task when its measured size is under
-    ``max_broadcast_bytes`` and otherwise falls back to ``shuffle``.
+    ``m`` may hold repeated cells, which add. Spark replicates the vector or
+    repartitions both sides, by the sizes it measures.
     """
     vec = v.select(F.col("id").alias("col"), F.col("value").alias("v"))
-    if strategy == "broadcast" and _fits_broadcast(v, max_broadcast_bytes):
-        vec = F.broadcast(vec)
-    elif strategy == "shuffle":
-        vec = vec.hint("shuffle_hash")
-    elif strategy != "broadcast":
-        raise ValueError(f"unknown strategy {strategy!r}")
     return (m.join(vec, "col")
             .groupBy(F.col("row").alias("id"))
             .agg(F.sum(F.col("value") * F.col("v")).alias("value")))
@@ -140,19 +122,13 @@ def dangling_product(d: DataFrame, v: DataFrame) -> DataFrame:
 
 
 def pagerank_cells(cells: DataFrame, steps: int = 10, damping: float = DAMPING,
-                   store: RankStore | None = None, strategy: str = "shuffle",
-                   max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> RankState:
+                   store: RankStore | None = None) -> RankState:
     """``steps`` ranking steps on id-keyed cells; ranks ``(node=id, rank, flag, prev)``.
 
     ``r'(i) = (1-d)/n + d*(sum_j M[i,j] r(j) + sum_j D[j] r(j))`` for every id
-    of R, with n the number of ids and r starting as R. ``strategy`` picks
-    the product as in :func:`matvec`: ``shuffle`` moves the ranks to the
-    matrix partitions (the matrix stays partitioned by column id), and
-    ``broadcast`` replicates the rank vector to every task while n ids fit
-    in ``max_broadcast_bytes``, else falls back to ``shuffle``.
+    of R, with n the number of ids and r starting as R. The matrix stays
+    partitioned by column id, and the ranks move to it.
     """
-    if strategy not in ("shuffle", "broadcast"):
-        raise ValueError(f"unknown strategy {strategy!r}")
     m = matrix(cells).select(F.col("col").alias("src"), F.col("row").alias("dst"), F.col("value").alias("weight"))
     m = m.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
     dw = dangling_weights(cells).select(F.col("col").alias("node"), F.col("value").alias("dw"))
@@ -162,7 +138,6 @@ def pagerank_cells(cells: DataFrame, steps: int = 10, damping: float = DAMPING,
                      F.lit(None).cast("double").alias("prev")))
     start = start.persist(StorageLevel.MEMORY_AND_DISK)
     n = start.count()
-    replicate = strategy == "broadcast" and n * BYTES_PER_VECTOR_ENTRY <= max_broadcast_bytes
     holder = {}
 
     def step(ranks: DataFrame, t: int) -> DataFrame:
@@ -170,8 +145,6 @@ def pagerank_cells(cells: DataFrame, steps: int = 10, damping: float = DAMPING,
         base = (1.0 - damping) / n + damping * holder["state"].flag_mass
         rows = ranks.select("node", F.lit(0.0).alias("c"), F.col("rank").alias("prev"), "dw")
         vec = ranks.select(F.col("node").alias("src"), "rank")
-        # Replicated only below the measured size bound checked above.
-        vec = F.broadcast(vec) if replicate else vec
         shares = (m.join(vec, "src")
                   .select(F.col("dst").alias("node"), (F.col("weight") * F.col("rank")).alias("c"),
                           F.lit(None).cast("double").alias("prev"), F.lit(None).cast("double").alias("dw")))

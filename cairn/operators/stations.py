@@ -80,6 +80,22 @@ def station_year_means(raw: DataFrame, missing=None) -> DataFrame:
     return _fill(out, ("mean_tmin", "mean_tmax"), missing)
 
 
+def year_coverage(raw: DataFrame) -> DataFrame:
+    """``(station_id, year, n_days, share)``: calendar days with both a TMIN and a TMAX reading.
+
+    A year with readings but no such day has share 0; dates that are no real
+    day count for none.
+    """
+    days = (raw.where(F.col("element").isin("TMIN", "TMAX") & F.col("value").isNotNull() & F.col("obs_date").rlike("^[0-9]{4}"))
+            .groupBy("station_id", "obs_date")
+            .agg((F.max(F.col("element") == "TMIN") & F.max(F.col("element") == "TMAX")).alias("both")))
+    year = observation_year()
+    length = F.when((F.col("year") % 4 == 0) & ((F.col("year") % 100 != 0) | (F.col("year") % 400 == 0)), 366).otherwise(365)
+    return (days.groupBy("station_id", year.alias("year"))
+            .agg(F.count_if(F.col("both") & parsed_date().isNotNull()).alias("n_days"))
+            .withColumn("share", F.col("n_days") / length))
+
+
 def station_series(raw: DataFrame, missing=None) -> DataFrame:
     """Each station's yearly means as one series in ascending year order.
 

@@ -73,13 +73,13 @@ def matrix_cells_from_dump(spark: SparkSession, data_dir: str, out: str | None =
 def matvec_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
     """M x R with both sides repartitioned on the column id."""
     cells = _cells(spark, data_dir)
-    return sp.matvec(sp.matrix(cells), sp.vector(cells), "shuffle")
+    return sp.matvec(cells.where("tag = 'M'"), sp.vector(cells))
 
 
 def matvec_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """M x R with R replicated to every task (when its size allows)."""
     cells = _cells(spark, data_dir)
-    return sp.matvec(sp.matrix(cells), sp.vector(cells), "broadcast")
+    return sp.matvec(cells.where("tag = 'M'"), sp.vector(cells))
 
 
 def dangling_product(spark: SparkSession, data_dir: str) -> DataFrame:

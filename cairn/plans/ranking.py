@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cairn.operators import graph as gr
 from cairn.operators import ranking as rk
 from cairn.operators import reports
-from cairn.plans.links import graph_of_dump, load_graph
+from cairn.plans.links import graph_of_dump, load_graph, wiki_link_extraction
 from cairn.session import work_dir
 from cairn.sources.text import write_lines
 
@@ -78,6 +78,19 @@ def pagerank_standard(spark: SparkSession, data_dir: str, steps: int = 10) -> Da
     return _ranked(_model(spark, data_dir), steps=steps).ranks.select("node", "rank")
 
 
+def rank_from_stored_links(spark: SparkSession, data_dir: str, links: str | None = None) -> DataFrame:
+    """The standard ranking from stored adjacency tables alone.
+
+    ``links`` names the folder that an earlier job wrote its ``(page,
+    outlinks)`` rows to. Without one, the dump is parsed once and stored.
+    """
+    if links is None:
+        links = work_dir(spark, "links")
+        wiki_link_extraction(spark, data_dir, links)
+    graph = gr.LinkGraph.from_adjacency(spark.read.parquet(links))
+    return _ranked(rk.StandardModel.from_graph(graph), steps=10).ranks.select("node", "rank")
+
+
 def rank_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Ranks after each of the ten standard steps, stored by iteration."""
     rank_store = rk.RankStore(spark, store or work_dir(spark, "rank-history"))
@@ -148,10 +161,14 @@ def pagerank_linked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_pages_absorbing(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Top 100 under the absorbing variant, written as ``node<TAB>rank`` lines."""
-    top = rk.top_k(rk.pagerank_absorbing(load_graph(spark, data_dir)), "rank", "node").cache()
-    write_lines(reports.tab_lines(top.orderBy("position"), "node", "rank"),
-                out or work_dir(spark, "top-pages-absorbing"), single_file=True)
+    """Top 100 under the absorbing variant, written as ``node<TAB>rank`` lines.
+
+    The adjacency table is written first, below ``adjacency``, and ranked from there.
+    """
+    out = out or work_dir(spark, "top-pages-absorbing")
+    graph = gr.LinkGraph.from_adjacency(wiki_link_extraction(spark, data_dir, f"{out}/adjacency"))
+    top = rk.top_k(rk.pagerank_absorbing(graph), "rank", "node").cache()
+    write_lines(reports.tab_lines(top.orderBy("position"), "node", "rank"), f"{out}/lines", single_file=True)
     return top
 
 

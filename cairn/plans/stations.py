@@ -76,6 +76,25 @@ def yearly_tmax_leaders(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     return stations.yearly_leaders(stations.station_year_means(tmax), "mean_tmax", k)
 
 
+def station_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each station's year with both temperature readings, to flag thin yearly means."""
+    return stations.year_coverage(_raw(spark, data_dir))
+
+
+STATION_YEAR_COVERAGE_SQL = """
+WITH days AS (
+  SELECT station_id, obs_date, CAST(substr(obs_date, 1, 4) AS INT) AS year,
+         bool_or(element = 'TMIN') AND bool_or(element = 'TMAX')
+           AND try_strptime(obs_date, '%Y%m%d') IS NOT NULL AND length(obs_date) = 8 AS counts
+  FROM weather_readings
+  WHERE element IN ('TMIN', 'TMAX') AND value IS NOT NULL AND regexp_matches(obs_date, '^[0-9]{4}')
+  GROUP BY ALL)
+SELECT station_id, year, count(*) FILTER (WHERE counts) AS n_days,
+       count(*) FILTER (WHERE counts) / (make_date(year + 1, 1, 1) - make_date(year, 1, 1)) AS share
+FROM days GROUP BY station_id, year
+"""
+
+
 def _yearly_inputs(data_dir: str) -> list[str]:
     # The delivery table is one input here; the reader accepts any number of yearly files.
     return [table_path(data_dir, READINGS)]

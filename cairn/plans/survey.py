@@ -46,8 +46,9 @@ def clean_survey_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def presence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binary presence label per checklist."""
-    clean = _clean(spark, data_dir, LABELED)
-    return clean.select("line_no", "sample_id", ens.presence_label(F.col("target")).alias("label"))
+    fields = survey_fields(_lines(spark, data_dir, LABELED))
+    target = ens.clean_cell(F.col("target"))
+    return fields.select("line_no", "sample_id", ens.presence_label(target).alias("label"))
 
 
 def survey_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,12 +119,18 @@ def ensemble_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_lines(spark: SparkSession, lines: DataFrame, model: DataFrame, out: str) -> DataFrame:
-    """Score unlabeled lines and write ``sample_id,prediction``; returns the predictions."""
-    clean, _ = ens.clean_cells(survey_fields(lines))
-    predicted = ens.predict(clean, model, tie=1.0).select("line_no", "sample_id", "prediction")
+    """Score unlabeled lines and write ``sample_id,prediction``; returns one prediction per line.
+
+    A line whose features are not all numbers has a null prediction. It is
+    left out of the text and stored under ``unscorable`` with the reason.
+    """
+    predicted = ens.predict_all(ens.clean_features(survey_fields(lines)), model)
     predicted.write.mode("overwrite").parquet(f"{out}/predictions")
     result = spark.read.parquet(f"{out}/predictions")
-    write_lines(reports.csv_pair_lines(result, "sample_id", "prediction"), f"{out}/lines")
+    unscorable = F.col("prediction").isNull()
+    (result.where(unscorable).select("line_no", "sample_id", F.lit("a feature is not a number").alias("reason"))
+     .write.mode("overwrite").parquet(f"{out}/unscorable"))
+    write_lines(reports.csv_pair_lines(result.where(~unscorable), "sample_id", "prediction"), f"{out}/lines")
     return result
 
 

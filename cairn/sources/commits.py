@@ -7,7 +7,6 @@ never happened as far as a restart is concerned, so it is redone once.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,11 +21,7 @@ def last_committed(spark: SparkSession, log_path: str) -> int | None:
     reads as "nothing committed" without issuing a query that fails.
     """
     spark.createDataFrame([], COMMIT_SCHEMA).write.mode("ignore").parquet(log_path)
-    try:
-        row = spark.read.schema(COMMIT_SCHEMA).parquet(log_path).agg(F.max("step")).first()
-    except AnalysisException:
-        return None
-    return None if row is None else row[0]
+    return spark.read.schema(COMMIT_SCHEMA).parquet(log_path).agg(F.max("step")).first()[0]
 
 
 def commit(spark: SparkSession, log_path: str, step: int) -> None:

@@ -50,8 +50,8 @@ def read_csv_readings(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def observation_year(obs_date: str = "obs_date"):
-    """Calendar year of a ``yyyyMMdd`` observation date, from its first four characters."""
-    return F.substring(F.col(obs_date), 1, 4).cast("int")
+    """Calendar year of a ``yyyyMMdd`` observation date, from its first four characters; null if they are no number."""
+    return F.substring(F.col(obs_date), 1, 4).try_cast("int")
 
 
 def parsed_date(obs_date: str = "obs_date"):

@@ -21,8 +21,8 @@ def start_prediction_stream(spark: SparkSession, source: str, model: DataFrame,
     lines = (spark.readStream.schema(LINES_SCHEMA)
              .option("maxFilesPerTrigger", files_per_batch)
              .parquet(source))
-    clean, _ = ens.clean_cells(survey_fields(lines))
-    predictions = ens.predict(clean, model, tie=1.0).select("line_no", "sample_id", "prediction")
+    # A line that cannot be scored stays in the output with a null prediction.
+    predictions = ens.predict_all(ens.clean_features(survey_fields(lines)), model)
     writer = (predictions.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint)
               .option("path", sink))

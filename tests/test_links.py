@@ -106,3 +106,9 @@ def test_edges_match_brute_force(spark, data_root, folder):
     parsed = links.extract_links(links.filter_pages(split_records(dump)))
     got = sorted(tuple(r) for r in links.normalize_links(parsed).collect())
     assert got == want
+
+
+def test_only_whole_links_with_a_name_are_kept(spark):
+    hrefs = ["../x/A.html", "../x/B.html%0A", "../x/.html", "../x/C~D.html", "/x/E.html", "../x/F.html"]
+    pages = spark.createDataFrame([(0, "P", hrefs)], "line_no long, page string, hrefs array<string>")
+    assert [r["dst"] for r in links.normalize_links(pages).orderBy("pos").collect()] == ["A", "F"]

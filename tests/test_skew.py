@@ -26,12 +26,6 @@ def test_lookup_with_hot_keys_equals_plain_join(spark):
     assert sum(want.values()) == 43
 
 
-def test_hot_keys_are_bounded_and_ordered(spark):
-    counts = spark.createDataFrame([("a", 9), ("b", 7), ("c", 7), ("d", 1)], "k string, n long")
-    hot = skew.hot_keys(counts, "k", "n", min_rows=2, max_keys=2)
-    assert [r["k"] for r in hot.collect()] == ["a", "b"]
-
-
 def test_lookup_when_every_key_is_hot(spark):
     df = spark.createDataFrame([("x", 1), ("x", 2), ("y", 3)], "k string, v int")
     table = spark.createDataFrame([("x", 7), ("y", 8)], "k string, id int")
@@ -65,8 +59,3 @@ def test_node_table_counts_in_degree(spark):
     )
     got = {r["node"]: (r["is_page"], r["out_degree"], r["in_degree"]) for r in gr.node_table(g).collect()}
     assert got == {"A": (True, 2, 0), "B": (True, 1, 2), "X": (False, 0, 1)}
-
-
-def test_salts_are_capped(spark):
-    counts = spark.createDataFrame([("k", 10 ** 12)], "k string, n long")
-    assert skew.hot_keys(counts, "k", "n", min_rows=1).first()["salts"] == skew.MAX_SALTS

@@ -31,18 +31,11 @@ def test_fixture_products_agree(spark):
         [(0, 1, 0.5, "M"), (0, 1, 0.5, "M"), (1, 0, 1.0, "M"), (0, 0, 0.25, "R"), (1, 0, 0.75, "R")],
         "row long, col long, value double, tag string")
     want = {0: 0.75, 1: 0.25}
-    for strategy in ("shuffle", "broadcast"):
-        got = {r["id"]: r["value"] for r in sp.matvec(sp.matrix(cells), sp.vector(cells), strategy).collect()}
-        assert got == pytest.approx(want)
+    got = {r["id"]: r["value"] for r in sp.matvec(sp.matrix(cells), sp.vector(cells)).collect()}
+    assert got == pytest.approx(want)
     assert sp.dangling_product(sp.dangling_weights(cells), sp.vector(cells)).first()["value"] == 0.0
 
 
-def test_broadcast_falls_back_beyond_size_bound(spark):
-    cells = spark.createDataFrame([(0, 0, 1.0, "M"), (0, 0, 2.0, "R")], "row long, col long, value double, tag string")
-    out = sp.matvec(sp.matrix(cells), sp.vector(cells), "broadcast", max_broadcast_bytes=1)
-    assert out.collect()[0]["value"] == 2.0
-
-
 def test_matrix_ranking_equals_name_ranking(spark, example, tmp_path):
     names = gr.node_universe(example)
     index = sp.node_index(names).cache()
@@ -66,21 +59,3 @@ def test_encode_edges_keeps_every_edge(spark, example):
         assert ids.setdefault(r["src"], r["src_id"]) == r["src_id"]
         assert ids.setdefault(r["dst"], r["dst_id"]) == r["dst_id"]
     assert len(set(ids.values())) == len(ids)
-
-
-def test_matrix_ranking_strategies_agree(spark, example, tmp_path):
-    index = sp.node_index(gr.node_universe(example)).cache()
-    write_matrix_cells(cells_from_graph(example, index), str(tmp_path / "cells"))
-    cells = read_matrix_cells(spark, str(tmp_path / "cells"))
-
-    def ranks(**kw):
-        return {r["node"]: r["rank"] for r in sp.pagerank_cells(cells, **kw).ranks.collect()}
-
-    shuffled = ranks(strategy="shuffle")
-    for kw in ({"strategy": "broadcast"}, {"strategy": "broadcast", "max_broadcast_bytes": 1}):
-        other = ranks(**kw)
-        assert other.keys() == shuffled.keys()
-        for k, v in shuffled.items():
-            assert other[k] == pytest.approx(v, abs=1e-15)
-    with pytest.raises(ValueError):
-        sp.pagerank_cells(cells, strategy="gather")

@@ -158,3 +158,13 @@ def test_station_extremes_match_sql(spark, data_root, folder):
     con.execute(f"CREATE VIEW weather_readings AS SELECT * FROM '{data_dir}/weather_readings.parquet'")
     want = sorted(con.execute(STATION_EXTREMES_SQL).fetchall())
     assert got == want
+
+
+def test_malformed_dates_stop_no_report(spark):
+    from cairn.operators import stations
+    rows = [("S", "20000101", "TMIN", 1), ("S", "20000101", "TMAX", 3), ("S", "20000102", "TMIN", 5),
+            ("S", "20001301", "TMIN", 1), ("S", "20001301", "TMAX", 1), ("S", "bad", "TMAX", 9), ("T", "19990101", "TMAX", None)]
+    raw = spark.createDataFrame(rows, "station_id string, obs_date string, element string, value int")
+    coverage = [tuple(r) for r in stations.year_coverage(raw).collect()]
+    assert coverage == [("S", 2000, 1, 1 / 366)]
+    assert {r["year"] for r in stations.station_year_means(raw).collect()} >= {2000}

@@ -101,3 +101,20 @@ def test_heldout_accuracy_beats_majority_rate(spark, data_root):
     majority = max(positives, acc["n"] - positives) / acc["n"]
     assert model.count() == 10
     assert acc["accuracy"] >= majority
+
+
+def test_bad_cells_cost_neither_labels_nor_lines(spark, tmp_path):
+    from cairn.plans import survey
+    # Made-up checklists: a bad feature, a bad target, a good one and a header.
+    rows = [(1, line("S1", "2", "abc")), (2, line("S2", "n/a")), (3, line("S3", "?")), (4, line("ID", "Agelaius_phoeniceus"))]
+    lines = spark.createDataFrame(rows, "line_no long, line string")
+    lines.write.parquet(str(tmp_path / "survey_labeled.parquet"))
+    labels = {r["line_no"]: r["label"] for r in survey.presence_labels(spark, str(tmp_path)).collect()}
+    assert labels.keys() == {1, 2, 3}
+    assert (labels[1], labels[3]) == (1.0, 0.0)
+    model = spark.createDataFrame([(0, [1.0] * 17, 0.0)], "member int, weights array<double>, intercept double")
+    out = str(tmp_path / "out")
+    got = {r["line_no"]: r["prediction"] for r in survey.predict_lines(spark, lines, model, out).collect()}
+    assert got == {1: None, 2: 1.0, 3: 1.0}
+    assert [r["sample_id"] for r in spark.read.parquet(f"{out}/unscorable").collect()] == ["S1"]
+    assert sorted(r[0] for r in spark.read.text(f"{out}/lines").collect()) == ["S2,1.0", "S3,1.0"]
