@@ -88,7 +88,7 @@ WITH days AS (
            AND try_strptime(obs_date, '%Y%m%d') IS NOT NULL AND length(obs_date) = 8 AS counts
   FROM weather_readings
   WHERE element IN ('TMIN', 'TMAX') AND value IS NOT NULL AND regexp_matches(obs_date, '^[0-9]{4}')
-  GROUP BY ALL)
+  GROUP BY station_id, obs_date)
 SELECT station_id, year, count(*) FILTER (WHERE counts) AS n_days,
        count(*) FILTER (WHERE counts) / (make_date(year + 1, 1, 1) - make_date(year, 1, 1)) AS share
 FROM days GROUP BY station_id, year
