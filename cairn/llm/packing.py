@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairn.llm.token_ids import ID, encoder
-from cairn.llm.word_hashes import utf8_buffer, word_hashes
+from cairn.llm.word_hashes import blocks, utf8_buffer, word_hashes
 
 WINDOW = 2048
 # Bounds of one index shard.
@@ -34,6 +34,18 @@ SHARD_DOCS, SHARD_BYTES = 2000, 16 << 20
 K1, B = 1.2, 0.75
 
 
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of all texts and where each text's begin, made block by block."""
+    data, offsets = utf8_buffer(texts)
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for first, last in blocks(offsets):
+        part = offsets[first:last + 1]
+        words, firsts = word_hashes(data[part[0]:part[-1]], part - part[0], plain=True)
+        hashes.append(words)
+        counts.append(np.diff(firsts))
+    return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
+
+
 class LexicalIndex:
     """BM25 scores between the documents of one shard, from an inverted index of their words."""
 
@@ -139,7 +151,7 @@ def pack(df: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "t
         for shard in shards(batches):
             ids = [x + end for x in encoder(tokenizer_file).encode(shard.column("text").to_pylist())]
             lengths = np.array([len(x) // ID.itemsize for x in ids])
-            index = LexicalIndex(*word_hashes(*utf8_buffer(shard.column("text")), plain=True))
+            index = LexicalIndex(*_words(shard.column("text")))
             keys = shard.column("key").to_pylist()
             rows = []
             for row in fill_windows(lengths, index, window):
@@ -156,7 +168,7 @@ def pack(df: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "t
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
     # The smallest word hash of a text: texts that share many words often share it too.
-    words = F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), "[\\x20\\x09-\\x0D]+")
+    words = F.split(F.coalesce(F.col(text), F.lit("")), " ")
     near = F.array_min(F.transform(words, lambda w: F.xxhash64(w)))
     return (df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), near.alias("near"),
                       F.xxhash64(key).alias("spread"))

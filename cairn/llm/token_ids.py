@@ -13,7 +13,7 @@ from collections.abc import Iterable
 import numpy as np
 
 ID = np.dtype("<u4")
-MAX_PIECES = 1_000_000
+MAX_PIECES = 600_000
 
 # A blank, newline, comma or full stop starts a piece of its own unless white
 # space or punctuation stands next to it; such texts are encoded whole.
