@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairn.llm.token_ids import ID, encoder
-from cairn.llm.word_hashes import blocks, utf8_buffer, word_hashes
 
 WINDOW = 2048
 # Bounds of one index shard.
@@ -34,31 +33,24 @@ SHARD_DOCS, SHARD_BYTES = 2000, 16 << 20
 K1, B = 1.2, 0.75
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The word hashes of all texts and where each text's begin, made block by block."""
-    data, offsets = utf8_buffer(texts)
-    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
-    for first, last in blocks(offsets):
-        part = offsets[first:last + 1]
-        words, firsts = word_hashes(data[part[0]:part[-1]], part - part[0], plain=True)
-        hashes.append(words)
-        counts.append(np.diff(firsts))
-    return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
-
-
 class LexicalIndex:
-    """BM25 scores between the documents of one shard, from an inverted index of their words."""
+    """BM25 scores between the documents of one shard, from an inverted index of their token ids."""
 
-    def __init__(self, words: np.ndarray, firsts: np.ndarray) -> None:
+    def __init__(self, tokens: np.ndarray, firsts: np.ndarray) -> None:
         self.n = len(firsts) - 1
         sizes = np.diff(firsts)
-        doc = np.repeat(np.arange(self.n), sizes)
-        _, term = np.unique(words, return_inverse=True)
-        pairs, often = np.unique(term.astype(np.int64) * self.n + doc, return_counts=True)
-        term, doc = pairs // max(self.n, 1), pairs % max(self.n, 1)
+        # Vocabulary and shard are small enough for one short number per pair, which sorts fast.
+        small = int(tokens.max(initial=0) + 1) * self.n < 1 << 32
+        pairs = tokens.astype(np.uint32 if small else np.uint64)
+        pairs *= pairs.dtype.type(self.n)
+        pairs += np.repeat(np.arange(self.n, dtype=pairs.dtype), sizes)
+        pairs.sort()
+        first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)])
+        often = np.diff(np.append(first, len(pairs)))
+        term, doc = (x.astype(np.int64) for x in np.divmod(pairs[first], pairs.dtype.type(max(self.n, 1))))
         frequency = np.bincount(term) if len(term) else np.zeros(0, np.int64)
         idf = np.log((self.n - frequency + 0.5) / (frequency + 0.5))
-        # Words in half of the documents or more do not tell them apart; those in one find no neighbour.
+        # Tokens in half of the documents or more do not tell them apart; those in one find no neighbour.
         useful = ((idf > 0) & (frequency > 1))[term]
         term, doc, often = term[useful], doc[useful], often[useful]
         length = sizes / max(sizes.mean(), 1) if self.n else sizes
@@ -69,7 +61,7 @@ class LexicalIndex:
         self.terms, self.term_bounds = term[order], np.searchsorted(doc[order], np.arange(self.n + 1))
 
     def neighbours(self, seed: int) -> np.ndarray:
-        """Documents that share useful words with ``seed``, best first, ties by position."""
+        """Documents that share useful tokens with ``seed``, best first, ties by position."""
         terms = self.terms[self.term_bounds[seed]:self.term_bounds[seed + 1]]
         if not len(terms):
             return terms
@@ -151,7 +143,7 @@ def pack(df: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "t
         for shard in shards(batches):
             ids = [x + end for x in encoder(tokenizer_file).encode(shard.column("text").to_pylist())]
             lengths = np.array([len(x) // ID.itemsize for x in ids])
-            index = LexicalIndex(*_words(shard.column("text")))
+            index = LexicalIndex(np.frombuffer(b"".join(ids), ID), np.concatenate([[0], np.cumsum(lengths)]))
             keys = shard.column("key").to_pylist()
             rows = []
             for row in fill_windows(lengths, index, window):
@@ -167,9 +159,8 @@ def pack(df: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "t
                 columns = zip(*rows[first:first + 2000], strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
-    # The smallest word hash of a text: texts that share many words often share it too.
-    words = F.split(F.coalesce(F.col(text), F.lit("")), " ")
-    near = F.array_min(F.transform(words, lambda w: F.xxhash64(w)))
+    # The last word of a text in sorting order: texts that share many words often share it too.
+    near = F.xxhash64(F.array_max(F.split(F.coalesce(F.col(text), F.lit("")), " ")))
     return (df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), near.alias("near"),
                       F.xxhash64(key).alias("spread"))
             .repartitionByRange("near", "spread").sortWithinPartitions("near", "spread").select("key", "text")

@@ -14,10 +14,13 @@ import numpy as np
 
 ID = np.dtype("<u4")
 MAX_PIECES = 600_000
+# Characters of the texts whose new pieces are encoded in one go.
+TOGETHER = 1 << 20
 
 # A blank, newline, comma or full stop starts a piece of its own unless white
 # space or punctuation stands next to it; such texts are encoded whole.
-_RUNS = re.compile(r"\s\s|[\W_][.,]")
+# (The looked-for character comes first, so the search skips all letters.)
+_RUNS = re.compile(r"[\s.,](?<=\s\s|[\W_][.,])")
 _encoders: dict[str, PieceEncoder] = {}
 
 
@@ -31,6 +34,10 @@ class PieceEncoder:
         # Strings of special tokens inside a text are ordinary text.
         self._tokenizer.encode_special_tokens = True
         self._ids: dict[str, bytes] = {}
+        # A byte-level vocabulary writes each byte of a token as one character.
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
+        self._bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self._bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def stored_type(self) -> np.dtype:
         """The narrowest type that holds every id of the vocabulary."""
@@ -39,22 +46,48 @@ class PieceEncoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, ID).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _remember(self, pieces: list[str]) -> None:
+        """Encode new pieces, most of them as one text whose ids are cut again by their bytes."""
+        joinable, rest = [], []
+        for piece in pieces:
+            (joinable if len(piece) > 1 and piece[0] == " " and not piece[-1].isspace() else rest).append(piece)
+        # A blank in front and none at the end keep neighbours from merging.
+        if joinable:
+            ids = self._encode(["".join(joinable)])[0]
+            ends = np.cumsum([len(piece.encode()) for piece in joinable])
+            reached = np.cumsum(self._bytes[np.frombuffer(ids, ID)])
+            at = np.searchsorted(reached, ends)
+            if reached[-1] != ends[-1] or (reached[at] != ends).any():
+                rest += joinable
+            else:
+                cuts = [0, *((at + 1) * ID.itemsize).tolist()]
+                self._ids.update(zip(joinable, map(ids.__getitem__, map(slice, cuts[:-1], cuts[1:])), strict=True))
+        self._ids.update(zip(rest, self._encode(rest), strict=True))
+
+    def _encode_together(self, texts: list[str]) -> list[bytes]:
+        split = [None if "\0" in text or _RUNS.search(text) else
+                 text.replace(" ", "\0 ").replace("\n", "\0\n\0").replace(",", "\0,").replace(".", "\0.").split("\0")
+                 for text in texts]
+        pieces = set().union(*filter(None, split))
+        new = pieces.difference(self._ids)
+        if len(self._ids) + len(new) > MAX_PIECES:
+            self._ids.clear()
+            new = pieces
+        if new:
+            self._remember(list(new))
+        whole = iter(self._encode([text for text, parts in zip(texts, split, strict=True) if parts is None]))
+        return [next(whole) if parts is None else b"".join(map(self._ids.__getitem__, parts)) for parts in split]
+
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as bytes; none for null."""
-        out = []
+        out, held, size = [], [], 0
         for text in texts:
-            text = text or ""
-            if "\0" in text or _RUNS.search(text):
-                out += self._encode([text])
-                continue
-            pieces = (text.replace(" ", "\0 ").replace("\n", "\0\n\0").replace(",", "\0,").replace(".", "\0.")).split("\0")
-            new = [piece for piece in dict.fromkeys(pieces) if piece not in self._ids]
-            if len(self._ids) + len(new) > MAX_PIECES:
-                self._ids.clear()
-                new = list(dict.fromkeys(pieces))
-            self._ids.update(zip(new, self._encode(new), strict=True))
-            out.append(b"".join(map(self._ids.__getitem__, pieces)))
-        return out
+            held.append(text or "")
+            size += len(held[-1])
+            if size >= TOGETHER:
+                out += self._encode_together(held)
+                held, size = [], 0
+        return out + self._encode_together(held)
 
 
 def encoder(tokenizer_file: str) -> PieceEncoder:
