@@ -109,9 +109,10 @@ def _ordered_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         new[1:] |= owners[1:] != owners[:-1]
         settled = (_least_owner(hashes, owners) < owners)[new]
         digits, owners, hashes = digits[new], owners[new], hashes[new]
-        group = np.where(settled, _mark(hashes, owners), digits & DIGIT)
-        yield pa.RecordBatch.from_arrays([pa.array(group.view(np.int64)), pa.array(hashes.view(np.int64)), pa.array(owners), pa.array(settled)],
-                                         names=["group", "run", "id", "settled"])
+        # Settled runs gather by document. Columns that repeat stand side by side, so shuffled rows compress well.
+        group = np.where(settled, mix(owners.view(np.uint64)), digits & DIGIT)
+        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(group.view(np.int64)), pa.array(owners), pa.array(settled)],
+                                         names=["run", "group", "id", "settled"])
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -174,7 +175,7 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = np.concatenate([[0], np.cumsum(sizes)])
         at = np.repeat(firsts - bounds[:len(firsts)], ends - firsts) + np.arange(bounds[-1])
         passages = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data[at])])
-        group = np.concatenate([digits, _mark(ids[own].view(np.uint64), spans[:, 0])])
+        group = np.concatenate([digits, mix(ids[own].view(np.uint64))])
         yield pa.RecordBatch.from_arrays(
             [pa.array(group.view(np.int64)), pa.array(np.concatenate([ids[texts], ids[own]])),
              pa.array(np.concatenate([firsts - offsets[texts], spans[:, 0]])), pa.array(np.concatenate([ends - offsets[texts], spans[:, 1]])), passages],
@@ -239,7 +240,7 @@ def remove_repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "te
     """
     # Joined each time on the same key in the same way, so one shuffle of the texts serves all.
     docs = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    compared = (docs.mapInArrow(_ordered_runs, "group long, run long, id long, settled boolean")
+    compared = (docs.mapInArrow(_ordered_runs, "run long, group long, id long, settled boolean")
                 .repartition("group").sortWithinPartitions("group")
                 .mapInArrow(_compared_runs, "id long, run long, group long")
                 .groupBy("id").agg(F.collect_list("run").alias("runs"), F.collect_list("group").alias("groups")))
