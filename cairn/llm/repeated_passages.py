@@ -102,13 +102,16 @@ def _ordered_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         digits, texts, firsts, ends = runs(data, offsets)
         owners, hashes = ids[texts], span_hashes(data, firsts, ends)
         order = np.lexsort((owners, hashes))
-        digits, owners, hashes = digits[order], owners[order], hashes[order]
-        again = np.zeros(len(order), bool)
-        again[1:] = hashes[1:] == hashes[:-1]
-        new = ~again
-        new[1:] |= owners[1:] != owners[:-1]
-        settled = (_least_owner(hashes, owners) < owners)[new]
-        digits, owners, hashes = digits[new], owners[new], hashes[new]
+        by_hash, by_owner = hashes[order], owners[order]
+        start = np.ones(len(order), bool)
+        start[1:] = by_hash[1:] != by_hash[:-1]
+        settled = np.zeros(len(order), bool)
+        settled[order] = by_owner[start][np.cumsum(start) - 1] < by_owner
+        new = start.copy()
+        new[1:] |= by_owner[1:] != by_owner[:-1]
+        # One row per run and document, in the order of the texts.
+        keep = np.sort(order[new])
+        digits, owners, hashes, settled = digits[keep], owners[keep], hashes[keep], settled[keep]
         # Settled runs gather by document. Columns that repeat stand side by side, so shuffled rows compress well.
         group = np.where(settled, mix(owners.view(np.uint64)), digits & DIGIT)
         yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(group.view(np.int64)), pa.array(owners), pa.array(settled)],
