@@ -54,21 +54,20 @@ class LexicalIndex:
         useful = ((idf > 0) & (frequency > 1))[term]
         term, doc, often = term[useful], doc[useful], often[useful]
         length = sizes / max(sizes.mean(), 1) if self.n else sizes
-        self.weight = (idf[term] * often * (K1 + 1) / (often + K1 * (1 - B + B * length[doc]))).astype(np.float32)
+        self.weight = idf[term] * often * (K1 + 1) / (often + K1 * (1 - B + B * length[doc]))
         self.doc = doc
         self.bounds = np.searchsorted(term, np.arange(len(frequency) + 1))
         order = np.argsort(doc, kind="stable")
         self.terms, self.term_bounds = term[order], np.searchsorted(doc[order], np.arange(self.n + 1))
 
-    def neighbours(self, seed: int) -> np.ndarray:
-        """Documents that share useful tokens with ``seed``, best first, ties by position."""
+    def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
+        """The unused documents that share useful tokens with ``seed``, best first, ties by position."""
         terms = self.terms[self.term_bounds[seed]:self.term_bounds[seed + 1]]
         if not len(terms):
             return terms
-        begins, counts = self.bounds[terms], self.bounds[terms + 1] - self.bounds[terms]
-        at = np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        scores = np.bincount(self.doc[at], self.weight[at], minlength=self.n)
-        found = np.flatnonzero(scores > 0)
+        postings = list(map(slice, self.bounds[terms].tolist(), self.bounds[terms + 1].tolist()))
+        scores = np.bincount(np.concatenate([self.doc[p] for p in postings]), np.concatenate([self.weight[p] for p in postings]), self.n)
+        found = np.flatnonzero((scores > 0) & unused)
         return found[np.argsort(-scores[found], kind="stable")]
 
 
@@ -98,9 +97,8 @@ def fill_windows(lengths: np.ndarray, index: LexicalIndex, window: int = WINDOW)
             continue
         take(seed)
         if free and len(index.doc):
-            for doc in index.neighbours(seed):
-                if left[doc]:
-                    take(doc)
+            for doc in index.neighbours(seed, left > 0):
+                take(doc)
                 if not free:
                     break
         # Without further neighbours, the next seed goes on in this window.
@@ -131,7 +129,7 @@ def pack(df: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "t
             for first in range(0, batch.num_rows, 200):
                 some = batch.slice(first, 200)
                 held.append(some)
-                size += some.nbytes if some.num_rows == batch.num_rows else sum(map(len, filter(None, some.column("text").to_pylist())))
+                size += some.nbytes
                 if sum(b.num_rows for b in held) >= SHARD_DOCS or size >= SHARD_BYTES:
                     yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
                     held, size = [], 0
