@@ -1,15 +1,16 @@
-"""Removal of repeated multi-line chunks with content-defined boundaries.
-
-A text's lines are hashed, and a rolling hash over neighbouring line hashes
-decides where a chunk ends. A boundary depends on the lines around it only,
-so an inserted line moves no other boundary and shared passages give equal
-chunks wherever they stand. Chunks of two or more lines that occur again in
-the corpus are compared byte by byte; the first one stays (smallest document
-id, then position) and the others are removed with their lines.
-
-Defined results: null texts stay null and empty ones empty; single-line
-chunks are never removed; rows equal in id and text count as one document
-and keep the same lines; a null id comes before all others.
+"""Removal of repeated multi-line passages, up to their first and last line.
+
+Every two neighbouring lines are looked up in the whole corpus. Where the
+same two lines stand together again, the first place stays (smallest document
+id, then position) and both lines go from the others. A shared passage of any
+length is a chain of such pairs, so it goes as a whole, whatever stands
+around it. Pairs are found by their hash and then compared byte by byte.
+
+Defined results: null texts stay null and empty ones empty; single repeated
+lines stay; blank lines are no neighbours, those between two removed lines go
+with them; pairs that overlap their own first place stay; rows equal in id
+and text count as one document and keep the same lines; a null id comes
+before all others.
 """
 
 from __future__ import annotations
@@ -17,72 +18,68 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cairn.operators.skew import hot_keys, lookup
 from cairn.session import work_dir
 
-ROLLING_LINES = 2
-LINES_PER_CHUNK = 4
 
+def line_pairs(text: Column) -> Column:
+    """Array of ``(first, last, pair)``: 0-based numbers of two neighbouring lines, and the lines."""
+    numbered = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("no"), line.alias("line")))
 
-def chunk_ends(lines: Column) -> Column:
-    """1-based numbers of the lines that end a chunk; the last line always does."""
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-
-    def ends(h: Column) -> Column:
-        rolling = lambda i: F.xxhash64(F.slice(h, F.greatest(i - (ROLLING_LINES - 1), F.lit(1)), ROLLING_LINES))
-        return F.filter(F.sequence(F.lit(1), F.size(h)),
-                        lambda i: (i == F.size(h)) | (F.pmod(rolling(i), F.lit(LINES_PER_CHUNK)) == 0))
-    return F.transform(F.array(hashes), ends)[0]
-
-
-def text_chunks(text: Column) -> Column:
-    """Array of ``(lines, chunk)`` structs that join to ``text`` with newlines."""
-    def cut(lines: Column) -> Column:
-        def parts(ends: Column) -> Column:
-            def part(end: Column, i: Column) -> Column:
-                length = end - F.coalesce(F.get(ends, i - 1), F.lit(0))
-                return F.struct(length.alias("lines"),
-                                F.array_join(F.slice(lines, end - length + 1, length), "\n").alias("chunk"))
-            return F.transform(ends, part)
-        return F.transform(F.array(chunk_ends(lines)), parts)[0]
-    return F.transform(F.array(F.split(text, "\n")), cut)[0]
+    def pairs(lines: Column) -> Column:
+        def pair(line: Column, i: Column) -> Column:
+            before = F.get(lines, i)
+            return F.struct(before.no.alias("first"), line.no.alias("last"),
+                            F.concat_ws("\n", before.line, line.line).alias("pair"))
+        return F.transform(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), pair)
+    return F.transform(F.array(F.filter(numbered, lambda x: x.line.rlike(r"\S"))), pairs)[0]
 
 
 def remove_repeated_chunks(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``df`` with repeated chunks cut from ``text``, and a last struct column ``line_dedup``.
+    """``df`` with repeated passages cut from ``text``, and a last struct column ``line_dedup``.
 
     ``line_dedup`` holds ``lines`` (of the input text) and ``removed`` (lines cut).
     """
     spark = df.sparkSession
-    mark = F.xxhash64(F.col(text))
-    chunks = (df.select(F.col(key).alias("id"), mark.alias("mark"), F.posexplode(text_chunks(F.col(text))).alias("no", "part"))
-              .where(F.col("part.lines") >= 2)
-              .select("id", "mark", "no", F.col("part.chunk").alias("chunk"), F.xxhash64("part.chunk").alias("hash")))
-    repeated = chunks.groupBy("hash").count().where("count >= 2").select("hash")
-    path = work_dir(spark, "repeated-chunks")
-    (chunks.join(repeated, "hash").groupBy("hash", "chunk", "id", "mark").agg(F.sort_array(F.collect_set("no")).alias("places"))
-     .write.parquet(path))
-    candidates = spark.read.parquet(path)
-    # Grouping and joining on the chunk itself compares its bytes.
-    first = (candidates.groupBy("hash", "chunk")
-             .agg(F.min("id").alias("first_id"), F.max(F.col("id").isNull()).alias("null_first")))
-    copies = ((F.col("null_first") & F.col("id").isNotNull()) | (~F.col("null_first") & (F.col("id") > F.col("first_id"))))
-    cuts = (candidates.join(first, ["hash", "chunk"])
-            .select("id", "mark", F.when(copies, F.col("places")).otherwise(F.slice("places", F.lit(2), F.size("places"))).alias("places"))
-            .where(F.size("places") > 0)
-            .groupBy("id", "mark").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("cut")))
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        path = work_dir(spark, name)
+        table.write.parquet(path)
+        return spark.read.parquet(path)
 
     names = df.columns
-    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.col(key).alias("row_id"), mark.alias("row_mark"))
-    joined = rows.join(cuts, F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_mark") == F.col("mark")), "left")
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.col(key).alias("row_id"),
+                     F.xxhash64(F.col(text)).alias("row_mark"))
     old = F.col("row").getField(text)
-    n_lines = F.size(F.split(F.coalesce(old, F.lit("")), "\n"))
 
-    def kept(cut: Column) -> Column:
-        return F.filter(text_chunks(old), lambda _, i: ~F.array_contains(cut, i))
-    pieces = F.transform(F.array("cut"), kept)[0]
-    new = F.when(F.col("cut").isNull(), old).otherwise(F.array_join(F.transform(pieces, lambda p: p.chunk), "\n"))
-    left = F.when(F.col("cut").isNull(), n_lines).otherwise(
-        F.aggregate(pieces, F.lit(0), lambda total, p: total + p.lines))
-    return joined.select(
+    def with_documents(places: DataFrame, how: str) -> DataFrame:
+        return rows.join(places, F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_mark") == F.col("mark")), how)
+
+    # Only hashes are sent for all pairs; texts follow for those that occur again.
+    hashes = rows.select(F.col("row_id").alias("id"), F.col("row_mark").alias("mark"),
+                         F.posexplode(F.transform(line_pairs(old), lambda p: F.xxhash64(p.pair))).alias("no", "hash"))
+    repeated = stored(hashes.groupBy("hash").count().where("count >= 2"), "repeated-hashes")
+    numbers = (lookup(hashes, repeated.select("hash"), "hash", hot_keys(repeated, "hash", "count"))
+               .groupBy("id", "mark").agg(F.collect_set("no").alias("numbers")))
+    found = F.transform(F.array(line_pairs(old)), lambda pairs: F.transform("numbers", lambda i: F.get(pairs, i)))[0]
+    candidates = stored(with_documents(numbers, "inner").select("id", "mark", F.explode(found).alias("p"))
+                        .groupBy("p.pair", "id", "mark").agg(F.sort_array(F.collect_set(F.struct("p.first", "p.last"))).alias("places")),
+                        "repeated-pairs")
+    # Grouping and joining on the pair itself compares its bytes.
+    first = stored(candidates.groupBy("pair")
+                   .agg(F.min("id").alias("first_id"), F.max(F.col("id").isNull()).alias("null_first"), F.count("*").alias("count")),
+                   "first-pairs")
+    copies = ((F.col("null_first") & F.col("id").isNotNull()) | (~F.col("null_first") & (F.col("id") > F.col("first_id"))))
+    later = F.filter("places", lambda p: p.first > F.col("places")[0].last)
+    cuts = (lookup(candidates, first.drop("count"), "pair", hot_keys(first, "pair", "count"))
+            .select("id", "mark", F.explode(F.when(copies, F.col("places")).otherwise(later)).alias("p"))
+            .groupBy("id", "mark").agg(F.flatten(F.collect_set(F.sequence("p.first", "p.last"))).alias("cut")))
+
+    n_lines = F.size(F.split(F.coalesce(old, F.lit("")), "\n"))
+    left = F.array_except(F.sequence(F.lit(0), n_lines - 1), F.coalesce("cut", F.array().cast("array<int>")))
+    lines = F.transform(F.array(F.split(old, "\n")), lambda all_lines: F.transform(left, lambda i: F.get(all_lines, i)))[0]
+    new = F.when(F.col("cut").isNull(), old).otherwise(F.array_join(lines, "\n"))
+    n_left = F.when(F.col("cut").isNull(), n_lines).otherwise(F.size(left))
+    return with_documents(cuts, "left").select(
         *[new.alias(c) if c == text else F.col("row").getField(c).alias(c) for c in names],
-        F.struct(n_lines.cast("long").alias("lines"), (n_lines - left).cast("long").alias("removed")).alias("line_dedup"))
+        F.struct(n_lines.cast("long").alias("lines"), (n_lines - n_left).cast("long").alias("removed")).alias("line_dedup"))

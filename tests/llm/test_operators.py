@@ -88,6 +88,21 @@ def test_repeated_chunks_go_and_other_lines_stay(docs, texts):
     assert found[10]["line_dedup"]["removed"] == 61 - len(left) > 30
 
 
+def test_short_shared_passages_go_up_to_their_ends(spark):
+    rows, want = [], {}
+    for n in range(2, 9):
+        shared = [sentence(1000 * n + i, 8) for i in range(n)]
+        for copy in range(3):
+            own = [sentence(50_000 + 100 * n + 10 * copy + i, 8) for i in range(3)]
+            # A blank line inside the passage does not hide it; the single line "again" stays everywhere.
+            rows.append((10 * n + copy, "\n".join([own[0], "again", own[1], shared[0], "", *shared[1:], own[2]]), "en", "s", 0))
+            want[10 * n + copy] = rows[-1][1] if copy == 0 else "\n".join([own[0], "again", own[1], own[2]])
+    rows += [(200, "x\nx\nx", "en", "s", 0), (201, "a\nb\nc\na\nb", "en", "s", 0)]
+    want |= {200: "x\nx\nx", 201: "a\nb\nc"}
+    found = line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == want
+
+
 def test_near_duplicates_equal_all_pairs(docs, texts):
     sets = {}
     for i, text in enumerate(texts):
