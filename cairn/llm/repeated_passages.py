@@ -16,7 +16,11 @@ only as far as that length, most significant digit first:
 
 Rows that one task can already settle (an equal run in a smaller document of
 the same block of texts) are not sent to the group, so a passage that very
-many documents share does not gather in one task.
+many documents share does not gather in one task. At its edges the runs also
+hold each document's own text and all differ. A digit with many different runs
+is therefore wide: its suffixes are dealt out one by one by a hash of their
+``LENGTH`` bytes, and a block sends one row for its runs and one document's
+row for each of these strings.
 
 Defined results: texts are UTF-8 bytes and null ones empty; matches never
 cross documents; repeats inside one document stay, as do rows that repeat an
@@ -42,6 +46,11 @@ GRAM = 16
 DIGIT = np.uint64((1 << 40) - 1)
 # Rows that are sorted and compared together, besides the rest of the last group.
 GROUP_BYTES = 2 << 20
+# A digit is wide with so many open runs in one block of texts, or in its whole group.
+BLOCK_RUNS, GROUP_RUNS = 32, 10_000
+WIDE = np.uint64(1 << 40)
+# Kinds of rows sent for the runs: to the group, to the document, to the document as wide, and to the group as a sign that it is wide.
+OPEN, SETTLED, SPREAD, SIGN = range(4)
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -97,7 +106,7 @@ def _mark(values: np.ndarray, texts: np.ndarray) -> np.ndarray:
 
 
 def _ordered_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each run's group, its hash and document, and whether a smaller document is known to have it."""
+    """Each run's group, its hash and document, and what is known about it already."""
     for _, ids, data, offsets in _texts(batches):
         digits, texts, firsts, ends = runs(data, offsets)
         owners, hashes = ids[texts], span_hashes(data, firsts, ends)
@@ -112,10 +121,18 @@ def _ordered_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         # One row per run and document, in the order of the texts.
         keep = np.sort(order[new])
         digits, owners, hashes, settled = digits[keep], owners[keep], hashes[keep], settled[keep]
-        # Settled runs gather by document. Columns that repeat stand side by side, so shuffled rows compress well.
-        group = np.where(settled, mix(owners.view(np.uint64)), digits & DIGIT)
-        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(group.view(np.int64)), pa.array(owners), pa.array(settled)],
-                                         names=["run", "group", "id", "settled"])
+        digits &= DIGIT
+        kind = np.where(settled, SETTLED, OPEN).astype(np.int8)
+        values, which, often = np.unique(digits[~settled], return_inverse=True, return_counts=True)
+        kind[~settled] = np.where(often[which] >= BLOCK_RUNS, SPREAD, OPEN)
+        signs = values[often >= BLOCK_RUNS]
+        # Only open runs gather by digit. Columns that repeat stand side by side, so shuffled rows compress well.
+        group = np.concatenate([np.where(kind == OPEN, digits, mix(owners.view(np.uint64))), signs])
+        run = np.concatenate([np.where(kind == SPREAD, digits | WIDE, hashes), np.zeros(len(signs), np.uint64)])
+        owners = np.concatenate([owners, np.full(len(signs), np.iinfo(np.int64).max)])
+        kind = np.concatenate([kind, np.full(len(signs), SIGN, np.int8)])
+        yield pa.RecordBatch.from_arrays([pa.array(run.view(np.int64)), pa.array(group.view(np.int64)), pa.array(owners), pa.array(kind)],
+                                         names=["run", "group", "id", "kind"])
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -141,18 +158,21 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _compared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The settled runs of each document, and the groups in which it has a run that is still open."""
     for table in _whole_groups(batches):
-        group, run, owners, settled = (table[name].to_numpy() for name in ("group", "run", "id", "settled"))
-        settled = settled.copy()
-        rest = np.flatnonzero(~settled)
-        is_open = np.zeros(len(group), bool)
+        group, run, owners, kind = (table[name].to_numpy() for name in ("group", "run", "id", "kind"))
+        settled, is_open = kind == SETTLED, kind == SPREAD
+        found = np.where(is_open, run, group)
+        rest = np.flatnonzero((kind == OPEN) | (kind == SIGN))
         if len(rest):
             least = _least_owner(_mark(run[rest].view(np.uint64), group[rest]), owners[rest])
             start = np.flatnonzero(np.append(True, group[rest][1:] != group[rest][:-1]))
+            sizes = np.diff(np.append(start, len(rest)))
             mixed = np.minimum.reduceat(run[rest], start) != np.maximum.reduceat(run[rest], start)
-            settled[rest] = least < owners[rest]
-            is_open[rest] = np.repeat(mixed, np.diff(np.append(start, len(rest)))) & ~settled[rest]
+            wide = np.logical_or.reduceat(kind[rest] == SIGN, start) | (sizes > GROUP_RUNS)
+            settled[rest] = (least < owners[rest]) & (kind[rest] == OPEN)
+            is_open[rest] = np.repeat(mixed | wide, sizes) & ~settled[rest] & (kind[rest] == OPEN)
+            found[rest] |= np.where(np.repeat(wide, sizes), WIDE.astype(np.int64), 0)
         use = settled | is_open
-        yield pa.RecordBatch.from_arrays([pa.array(owners[use]), pa.array(run[use], mask=is_open[use]), pa.array(group[use], mask=settled[use])],
+        yield pa.RecordBatch.from_arrays([pa.array(owners[use]), pa.array(run[use], mask=is_open[use]), pa.array(found[use], mask=settled[use])],
                                          names=["id", "run", "group"])
 
 
@@ -164,24 +184,36 @@ def _listed(column: pa.Array, values: np.ndarray, texts: np.ndarray) -> np.ndarr
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of open runs, and the merged places of settled ones with no bytes."""
+    """The bytes of open runs, the merged places of settled ones with no bytes, and the strings of wide digits with null."""
     for some, ids, data, offsets in _texts(batches):
         digits, texts, firsts, ends = runs(data, offsets)
         settled = _listed(some.column("runs"), span_hashes(data, firsts, ends), texts)
+        digits &= DIGIT
+        wide = _listed(some.column("groups"), digits | WIDE, texts) & ~settled
+        counts = (ends - firsts)[wide] - LENGTH + 1
+        strings = np.repeat(firsts[wide] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        holders = np.repeat(texts[wide], counts)
+        hashes = gram_hashes(data, LENGTH)[strings] if len(strings) else np.zeros(0, np.uint64)
+        known = _least_owner(hashes, ids[holders]) < ids[holders]
         # One free place between texts keeps their spans apart.
-        spans = merged(np.stack([firsts + texts, ends + texts], axis=1)[settled])
+        places = np.concatenate([(firsts + texts)[settled], (strings + holders)[known]])
+        spans = merged(np.stack([places, np.concatenate([(ends + texts)[settled], places[settled.sum():] + LENGTH])], axis=1))
+        strings, holders, hashes = strings[~known], holders[~known], hashes[~known]
         own = np.searchsorted(offsets[:-1] + np.arange(len(ids)), spans[:, 0], "right") - 1
         spans = spans - (offsets[own] + own)[:, None]
-        use = _listed(some.column("groups"), digits & DIGIT, texts) & ~settled
+        use = _listed(some.column("groups"), digits, texts) & ~settled
         digits, texts, firsts, ends = digits[use], texts[use], firsts[use], ends[use]
         sizes = np.concatenate([ends - firsts, np.zeros(len(spans), np.int64)])
         bounds = np.concatenate([[0], np.cumsum(sizes)])
         at = np.repeat(firsts - bounds[:len(firsts)], ends - firsts) + np.arange(bounds[-1])
         passages = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data[at])])
-        group = np.concatenate([digits, mix(ids[own].view(np.uint64))])
+        group = np.concatenate([digits, mix(ids[own].view(np.uint64)), hashes])
+        at = strings - offsets[holders]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(group.view(np.int64)), pa.array(np.concatenate([ids[texts], ids[own]])),
-             pa.array(np.concatenate([firsts - offsets[texts], spans[:, 0]])), pa.array(np.concatenate([ends - offsets[texts], spans[:, 1]])), passages],
+            [pa.array(group.view(np.int64)), pa.array(np.concatenate([ids[texts], ids[own], ids[holders]])),
+             pa.array(np.concatenate([firsts - offsets[texts], spans[:, 0], at])),
+             pa.array(np.concatenate([ends - offsets[texts], spans[:, 1], at + LENGTH])),
+             pa.concat_arrays([passages, pa.nulls(len(at), pa.binary())])],
             names=["group", "id", "first", "end", "passage"])
 
 
@@ -189,8 +221,10 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in _whole_groups(batches):
         owners, place, end = (table[name].to_numpy() for name in ("id", "first", "end"))
         data, offsets = utf8_buffer(table["passage"])
-        settled = np.diff(offsets) == 0
-        found = [(owners[settled], place[settled], end[settled])]
+        single = table["passage"].is_null().to_numpy()
+        gone = (np.diff(offsets) == 0) & ~single
+        gone[single] = _least_owner(table["group"].to_numpy()[single], owners[single]) < owners[single]
+        found = [(owners[gone], place[gone], end[gone])]
         if len(data) >= LENGTH:
             texts = np.repeat(np.arange(len(owners)), np.diff(offsets))
             starts = np.flatnonzero(texts[:len(data) - LENGTH + 1] == texts[LENGTH - 1:])
@@ -243,7 +277,7 @@ def remove_repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "te
     """
     # Joined each time on the same key in the same way, so one shuffle of the texts serves all.
     docs = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    compared = (docs.mapInArrow(_ordered_runs, "run long, group long, id long, settled boolean")
+    compared = (docs.mapInArrow(_ordered_runs, "run long, group long, id long, kind byte")
                 .repartition("group").sortWithinPartitions("group")
                 .mapInArrow(_compared_runs, "id long, run long, group long")
                 .groupBy("id").agg(F.collect_list("run").alias("runs"), F.collect_list("group").alias("groups")))

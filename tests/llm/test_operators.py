@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,6 +149,22 @@ def test_repeated_passages_equal_brute_force(docs, texts):
     assert all(r["kept_sha256"] == hashlib.sha256(want[r["doc_id"]]).hexdigest() for r in rows)
 
 
+def test_passage_in_many_contexts_does_not_gather_in_one_group(spark):
+    shared = sentence(1, 50)
+    rows = [(i, f"{sentence(10_000 + i, 30)} {shared} {sentence(20_000 + i, 30)}") for i in range(1500)]
+    batch = pa.RecordBatch.from_pylist([{"id": i, "text": text} for i, text in rows])
+    groups = Counter(g for b in repeated_passages._ordered_runs(iter([batch])) for g in b.column("group").to_pylist())
+    assert max(groups.values()) < 100
+    seen, want = set(), {}
+    for i, text in rows:
+        grams = [text[k:k + 50] for k in range(len(text) - 49)]
+        gone = {k + j for k, gram in enumerate(grams) if gram in seen for j in range(50)}
+        seen |= set(grams)
+        want[i] = "".join(c for k, c in enumerate(text) if k not in gone)
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert {r["doc_id"]: bytes(r["kept"]).decode() for r in repeated_passages.remove_repeated_passages(df).collect()} == want
+
+
 def test_pieces_give_the_ids_of_whole_texts(tokenizer_file, texts):
     letters = random.Random(3)
     odd = ["".join(letters.choice("ab .,\n\t'_-1é<") for _ in range(15)) for _ in range(3000)]
