@@ -8,11 +8,33 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import chat, contamination, line_chunks, near_duplicates, packing, quality, records, repeated_passages, shards, warc
+from cairn.llm import (
+    centroids,
+    chat,
+    contamination,
+    fill_in_middle,
+    line_chunks,
+    near_duplicates,
+    packing,
+    quality,
+    records,
+    repeated_passages,
+    shards,
+    url_filter,
+    warc,
+)
 from cairn.session import table_path, work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
 
+URL_RULES = (
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+)
+
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
@@ -90,3 +112,22 @@ def chat_examples(conversations: DataFrame) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the passages that a document with a smaller id holds."""
     return repeated_passages.remove_repeated_passages(_read(spark, data_dir, "documents")).drop("kept")
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as fill-in-the-middle texts, and digests of the documents rebuilt from them."""
+    arranged = fill_in_middle.fill_in_middle(_read(spark, data_dir, "documents"))
+    return (fill_in_middle.restore(arranged)
+            .select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings in 40 clusters, with the distance to their centroid."""
+    clustered = centroids.k_means(_read(spark, data_dir, "embeddings"))
+    return clustered.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                            F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def url_verdicts(pages: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Allow or block every page by the host rules and a list of blocked URLs."""
+    return url_filter.judge(pages, blocked, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "listed")
