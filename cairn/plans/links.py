@@ -1,4 +1,4 @@
-"""Link-extraction jobs over a data folder holding ``page_dump``.
+"""Link-extraction jobs over a data folder holding ``page_dump`` or ``pages``.
 
 The XHTML parse is the expensive step, so whole-graph jobs run it once and
 write the parsed link lists below the shared checkpoint root; every graph
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import graph as gr
-from cairn.operators import links
+from cairn.operators import html_links, links
 from cairn.session import table_path, work_dir
 from cairn.sources import exchange
 from cairn.sources.dump import read_dump_table, split_records
@@ -102,6 +102,11 @@ def parse_adjacency_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return exchange.read_adjacency(spark, out)
 
 
+def html_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every link of the ordinary web pages in ``pages``, with the address it leads to."""
+    return html_links.page_links(spark.read.parquet(table_path(data_dir, "pages")))
+
+
 def page_dump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each load rule drops and how many articles remain."""
     raw = read_dump_table(spark, table_path(data_dir, DUMP))
