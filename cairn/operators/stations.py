@@ -96,6 +96,26 @@ def year_coverage(raw: DataFrame) -> DataFrame:
             .withColumn("share", F.col("n_days") / length))
 
 
+def yearly_departures(raw: DataFrame) -> DataFrame:
+    """``(year, element, n_stations, mean_departure)``: how far each year lies from the stations' own normals.
+
+    A normal is a station's mean of one element and calendar month over all
+    years. Departures are averaged per station and year first, so that each
+    station weighs the same. Readings are summed once by month; everything
+    else follows from those sums, of which a station has twelve a year.
+    """
+    day = parsed_date()
+    monthly = (kept_readings(raw).where(day.isNotNull())
+               .groupBy("station_id", "element", F.year(day).alias("year"), F.month(day).alias("month"))
+               .agg(F.sum(F.col("value").cast("long")).alias("total"), F.count("*").alias("n")))
+    all_years = Window.partitionBy("station_id", "element", "month")
+    normal = F.sum("total").over(all_years) / F.sum("n").over(all_years)
+    stations = (monthly.withColumn("departure", F.col("total") - F.col("n") * normal)
+                .groupBy("station_id", "element", "year").agg((F.sum("departure") / F.sum("n")).alias("departure")))
+    return (stations.groupBy("year", "element")
+            .agg(F.count("*").alias("n_stations"), F.avg("departure").alias("mean_departure")))
+
+
 def station_series(raw: DataFrame, missing=None) -> DataFrame:
     """Each station's yearly means as one series in ascending year order.
 

@@ -7,6 +7,8 @@ shared checkpoint root and return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,6 +102,20 @@ def _yearly_inputs(data_dir: str) -> list[str]:
     return [table_path(data_dir, READINGS)]
 
 
+def yearly_temperature_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's mean departure from the stations' monthly normals, for TMIN and TMAX."""
+    return stations.yearly_departures(_raw(spark, data_dir))
+
+
+def current_readings(spark: SparkSession, deliveries: Sequence[str], out: str | None = None) -> DataFrame:
+    """Read all yearly CSV deliveries in one run and store the latest value of every reading.
+
+    Rows without a real date or a value are stored apart, with the reason.
+    """
+    raw = src.read_csv_readings(spark, *deliveries)
+    return src.load_current_readings(raw, out or work_dir(spark, "current-readings"))[0]
+
+
 def station_means_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station means report, written as text and read back."""
     out = work_dir(spark, "station-means-lines")
@@ -263,3 +279,25 @@ SELECT b.batch_id, b.n_rows, b.n_null_value, b.n_late,
        b.n_quality_flagged
 FROM basic b LEFT JOIN rep r USING (batch_id) LEFT JOIN redel d USING (batch_id)
 """
+
+YEARLY_DEPARTURES_SQL = f"""
+WITH kept AS (
+  SELECT station_id, element, value, CAST(try_strptime(obs_date, '%Y%m%d') AS DATE) AS day
+  FROM weather_readings WHERE {KEPT} AND regexp_full_match(obs_date, '[0-9]{{8}}')),
+departures AS (
+  SELECT station_id, element, year(day) AS year,
+         value - avg(value) OVER (PARTITION BY station_id, element, month(day)) AS departure
+  FROM kept WHERE day IS NOT NULL),
+by_station AS (
+  SELECT station_id, element, year, avg(departure) AS departure FROM departures GROUP BY ALL)
+SELECT year, element, count(*) AS n_stations, avg(departure) AS mean_departure FROM by_station GROUP BY year, element
+"""
+
+CURRENT_READINGS_SQL = """
+SELECT station_id, CAST(try_strptime(obs_date, '%Y%m%d') AS DATE) AS obs_date, element,
+       CAST(value AS DOUBLE) AS value, batch_id
+FROM weather_readings
+WHERE regexp_full_match(obs_date, '[0-9]{8}') AND try_strptime(obs_date, '%Y%m%d') IS NOT NULL AND value IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY station_id, obs_date, element
+                           ORDER BY batch_id DESC, loaded_at DESC, value DESC) = 1
+"""

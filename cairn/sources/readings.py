@@ -25,8 +25,15 @@ RAW_READINGS_SCHEMA = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
 ])
 
-# Headerless CSV deliveries carry the same columns in this order, minus load metadata.
-CSV_READINGS_SCHEMA = T.StructType(RAW_READINGS_SCHEMA.fields[:8])
+# Headerless CSV deliveries carry the same columns in this order. Older ones end
+# after obs_time; their rows have no load metadata.
+CSV_OPTIONS = {
+    "header": "false",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 TYPED_READINGS_SCHEMA = T.StructType([
     T.StructField("station_id", T.StringType()),
@@ -42,11 +49,8 @@ def read_raw_readings(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def read_csv_readings(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read headerless CSV deliveries; fields past the known columns are ignored."""
-    return (spark.read.schema(CSV_READINGS_SCHEMA)
-            .option("header", "false")
-            .option("mode", "PERMISSIVE")
-            .csv(list(paths)))
+    """Read any number of headerless CSV deliveries as one table; a cell that can't be read is null."""
+    return spark.read.schema(RAW_READINGS_SCHEMA).options(mode="PERMISSIVE", **CSV_OPTIONS).csv(list(paths))
 
 
 def observation_year(obs_date: str = "obs_date"):
@@ -95,3 +99,30 @@ def load_readings(raw: DataFrame, readings_path: str, quarantine_path: str) -> t
     spark = raw.sparkSession
     return (spark.read.schema(TYPED_READINGS_SCHEMA).parquet(readings_path),
             spark.read.parquet(quarantine_path))
+
+
+def latest_readings(usable: DataFrame) -> DataFrame:
+    """``(station_id, obs_date, element, value, batch_id)``: each reading as last delivered.
+
+    The latest batch wins, then the latest load, then the greatest value, so
+    neither the order of rows nor repeated deliveries matter. A reading is
+    the maximum of a struct, which tasks combine before the exchange;
+    a reading delivered very often is no burden on one task.
+    """
+    last = F.max(F.struct("batch_id", "loaded_at", "value"))
+    return (usable.groupBy("station_id", parsed_date().alias("obs_date"), "element").agg(last.alias("last"))
+            .select("station_id", "obs_date", "element", F.col("last.value").cast("double").alias("value"), "last.batch_id"))
+
+
+def load_current_readings(raw: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Store the current readings and the unusable rows; returns both as read back.
+
+    The deliveries are parsed once, into ``out/landed``. Its part
+    ``usable=false`` is the quarantine: the raw rows and why they were refused.
+    """
+    spark = raw.sparkSession
+    landed = raw.withColumn("reason", rejection_reason())
+    landed.withColumn("usable", F.col("reason").isNull()).write.partitionBy("usable").parquet(f"{out}/landed")
+    landed = spark.read.schema(landed.schema.add("usable", "boolean")).parquet(f"{out}/landed")
+    latest_readings(landed.where("usable")).write.parquet(f"{out}/current")
+    return spark.read.parquet(f"{out}/current"), landed.where("not usable").drop("usable")
