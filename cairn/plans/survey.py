@@ -3,15 +3,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import ensemble as ens
-from cairn.operators import reports
+from cairn.operators import reports, taxa
 from cairn.session import table_path, work_dir
 from cairn.sources import exchange
-from cairn.sources.survey import read_survey_lines, survey_fields
+from cairn.sources.survey import read_survey_lines, read_survey_text, survey_fields
 from cairn.sources.text import write_lines
 
 LABELED = "survey_labeled"
@@ -176,6 +178,17 @@ def survey_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([tuple(int(row[c]) for c in cols)], ", ".join(f"{c} bigint" for c in cols))
 
 
+def taxon_month_frequency(spark: SparkSession, files: Sequence[str], out: str | None = None) -> DataFrame:
+    """Share of checklists that report each taxon in each month, from plain or compressed text files.
+
+    Checklists without a usable month are stored apart, with the reason.
+    """
+    out = out or work_dir(spark, "taxon-frequencies")
+    checklists, headers, _ = taxa.land_checklists(read_survey_text(spark, *files), f"{out}/landed")
+    taxa.month_frequencies(checklists, headers).write.parquet(f"{out}/frequencies")
+    return spark.read.parquet(f"{out}/frequencies")
+
+
 def train_and_predict(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Train a fresh ensemble on labeled checklists, then predict the unlabeled ones with it."""
     base = out or work_dir(spark, "train-and-predict")
@@ -245,3 +258,16 @@ SELECT (SELECT count(*) FROM f) AS n_lines,
        (SELECT count(*) FROM rows
          WHERE TRY_CAST(CASE t WHEN '?' THEN '0' WHEN 'X' THEN '1' ELSE t END AS DOUBLE) <> 0) AS n_positive
 """
+
+TAXON_FREQUENCY_SQL = """
+WITH f AS (SELECT string_split(line, ',') AS c FROM survey_labeled),
+p AS (SELECT CAST(unnest(range(19, 955)) AS INTEGER) AS position),
+names AS (SELECT position, min(c[position + 1]) AS taxon FROM f, p WHERE c[27] = 'Agelaius_phoeniceus' GROUP BY position),
+cells AS (
+  SELECT CAST(c[6] AS INTEGER) AS month, position,
+         TRY_CAST(CASE c[position + 1] WHEN '?' THEN '0' WHEN 'X' THEN '1' ELSE c[position + 1] END AS DOUBLE) AS n
+  FROM f, p WHERE c[27] IS DISTINCT FROM 'Agelaius_phoeniceus' AND regexp_full_match(c[6], '[+-]?[0-9]+'))
+SELECT month, position, taxon, count(n) AS n_checklists, count(*) FILTER (WHERE n <> 0) AS n_present,
+       count(*) FILTER (WHERE n <> 0) / count(n) AS frequency
+FROM cells LEFT JOIN names USING (position) GROUP BY month, position, taxon HAVING count(n) > 0
+"""

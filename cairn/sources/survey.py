@@ -17,6 +17,9 @@ ID_FIELD = 0
 TARGET_FIELD = 26
 # Field 26 holds this taxon name on header lines.
 HEADER_TOKEN = "Agelaius_phoeniceus"
+# Counts of all taxa, one field each.
+TAXON_FIELDS = range(19, 955)
+MONTH_FIELD = 5
 # Feature cells, in model order: position, longitude-latitude-time fields and cover values.
 FEATURE_FIELDS = (2, 3, 4, 5, 6, 7, 960, 963, 966, 967, 956, 955, 957, 958, 837, 493, 959)
 
@@ -26,12 +29,18 @@ def read_survey_lines(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.schema(LINES_SCHEMA).parquet(*paths)
 
 
+def read_survey_text(spark: SparkSession, *paths: str) -> DataFrame:
+    """``(line)`` of checklist files in plain or compressed text; large bz2 files are read by many tasks."""
+    return spark.read.text(list(paths)).withColumnRenamed("value", "line")
+
+
 def _field(fields, position: int):
     # Lines shorter than the position give NULL rather than failing the job.
     return F.try_element_at(fields, F.lit(position + 1))
 
 
 def is_header(line_col: str = "line", target: int = TARGET_FIELD, token: str = HEADER_TOKEN):
+    """Whether the line holds column names."""
     fields = F.split(F.col(line_col), ",", -1)
     return F.coalesce(_field(fields, target) == token, F.lit(False))
 
