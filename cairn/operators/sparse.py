@@ -18,6 +18,8 @@ from cairn.operators.graph import endpoint_degrees
 from cairn.operators.ranking import DAMPING, RankState, RankStore, iterate
 
 INDEX_BUCKETS = 1024
+# Entries of a vector that travel together: half a megabyte.
+VECTOR_BLOCK = 1 << 16
 
 
 def node_index(names: DataFrame, col: str = "node", buckets: int = INDEX_BUCKETS) -> DataFrame:
@@ -105,8 +107,8 @@ def dangling_weights(cells: DataFrame) -> DataFrame:
 def matvec(m: DataFrame, v: DataFrame) -> DataFrame:
     """``M x v`` as ``(id, value)`` for rows with at least one matched cell.
 
-    ``m`` may hold repeated cells, which add. Spark replicates the vector or
-    repartitions both sides, by the sizes it measures.
+    ``m`` may hold repeated cells, which add. Each cell is paired with its
+    vector entry, one row each.
     """
     vec = v.select(F.col("id").alias("col"), F.col("value").alias("v"))
     return (m.join(vec, "col")
@@ -114,6 +116,35 @@ def matvec(m: DataFrame, v: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("value") * F.col("v")).alias("value")))
 
 
+def vector_blocks(v: DataFrame, size: int = VECTOR_BLOCK) -> DataFrame:
+    """``(block, values)``: the entries ``block * size`` and following of ``v`` as one array, null where it has none."""
+    entries = v.select(F.floor(F.col("id") / size).alias("block"), F.pmod("id", F.lit(size)).cast("int").alias("place"), "value")
+    # Every place of a touched block gets a row, so that an entry's place is its index.
+    places = entries.select("block").distinct().select(
+        "block", F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("place"), F.lit(None).cast("double").alias("value"))
+    return (entries.unionByName(places).repartition("block")
+            .groupBy("block", "place").agg(F.sum("value").alias("value"))
+            .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "value"))).alias("entries"))
+            .select("block", F.transform("entries", lambda e: e["value"]).alias("values")))
+
+
+def matvec_replicated(m: DataFrame, v: DataFrame, size: int = VECTOR_BLOCK,
+                      min_rows: int = skew.HOT_KEY_MIN_ROWS) -> DataFrame:
+    """``M x v`` like :func:`matvec`, with copies of the vector sent to the matrix.
+
+    The vector is cut into blocks of ``size`` entries and the matrix into
+    stripes of as many columns. Each task of a stripe gets a copy of its
+    block, and stripes with more than ``min_rows`` cells have several tasks.
+    However long the vector is, a task works with one block at a time.
+    """
+    cells = m.select("row", F.floor(F.col("col") / size).alias("block"), F.pmod("col", F.lit(size)).cast("int").alias("place"), "value")
+    hot = skew.hot_keys(cells.groupBy("block").count(), "block", "count", min_rows)
+    product = F.col("value") * F.get("values", F.col("place"))
+    return (skew.lookup(cells, vector_blocks(v, size), "block", hot)
+            .select(F.col("row").alias("id"), product.alias("value")).where("value is not null")
+            .groupBy("id").agg(F.sum("value").alias("value")))
+
+
 def dangling_product(d: DataFrame, v: DataFrame) -> DataFrame:
     """One row ``value``: sum over D cells of weight x v(col); 0.0 without D cells."""
     vec = v.select(F.col("id").alias("col"), F.col("value").alias("v"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import graph as gr
-from cairn.operators import html_links, links
+from cairn.operators import html_links, links, paths
 from cairn.session import table_path, work_dir
 from cairn.sources import exchange
 from cairn.sources.dump import read_dump_table, split_records
@@ -96,10 +96,10 @@ def adjacency_text_lines(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def parse_adjacency_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adjacency lines written for the dump, read back into a typed table."""
+    """Adjacency lines written for the dump, read back into a typed table without losing any name."""
     out = work_dir(spark, "adjacency-lines")
-    exchange.write_adjacency(gr.adjacency(load_graph(spark, data_dir)), out)
-    return exchange.read_adjacency(spark, out)
+    exchange.write_adjacency(gr.adjacency(load_graph(spark, data_dir)), out, escape=True)
+    return exchange.read_adjacency(spark, out, escape=True)
 
 
 def html_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +150,11 @@ def approx_graph_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return gr.approx_graph_counts(load_graph(spark, data_dir))
 
 
+def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks from the most linked article to every node; null where no chain of links leads."""
+    return paths.click_depth(load_graph(spark, data_dir), work_dir(spark, "click-depth"))
+
+
 def hub_pages(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The 100 most linked-to nodes of the dump's graph, with their share of all links."""
     return gr.hub_pages(load_graph(spark, data_dir), k)

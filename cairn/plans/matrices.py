@@ -71,15 +71,15 @@ def matrix_cells_from_dump(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def matvec_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """M x R with both sides repartitioned on the column id."""
+    """M x R with every cell paired with its vector entry by column id."""
     cells = _cells(spark, data_dir)
     return sp.matvec(cells.where("tag = 'M'"), sp.vector(cells))
 
 
 def matvec_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """M x R with R replicated to every task (when its size allows)."""
+    """M x R with blocks of R copied to the parts of the matrix that need them."""
     cells = _cells(spark, data_dir)
-    return sp.matvec(cells.where("tag = 'M'"), sp.vector(cells))
+    return sp.matvec_replicated(cells.where("tag = 'M'"), sp.vector(cells))
 
 
 def dangling_product(spark: SparkSession, data_dir: str) -> DataFrame:

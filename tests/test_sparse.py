@@ -59,3 +59,16 @@ def test_encode_edges_keeps_every_edge(spark, example):
         assert ids.setdefault(r["src"], r["src_id"]) == r["src_id"]
         assert ids.setdefault(r["dst"], r["dst_id"]) == r["dst_id"]
     assert len(set(ids.values())) == len(ids)
+
+
+def test_replicated_product_equals_the_repartitioned_one(spark):
+    # Column 7 holds a third of the cells; some ids have no vector entry, and whole blocks are missing.
+    m = spark.range(900).selectExpr("id % 50 as row", "case when id % 3 = 0 then 7 else (id * 37) % 400 end as col", "id / 7.0 as value")
+    v = spark.range(0, 400, 3).where("id < 100 or id > 200").selectExpr("id + 1 as id", "1.0D / (id + 1) as value")
+    want = {r["id"]: r["value"] for r in sp.matvec(m, v).collect()}
+    for size, min_rows in ((1, 10), (16, 20), (1000, 100)):
+        assert {r["id"]: r["value"] for r in sp.matvec_replicated(m, v, size, min_rows).collect()} == pytest.approx(want)
+    blocks = {r["block"]: r["values"] for r in sp.vector_blocks(v, 16).collect()}
+    assert set(map(len, blocks.values())) == {16}
+    assert (blocks[0][0], blocks[0][1], blocks[0][4]) == (None, 1.0, 0.25)
+    assert sp.matvec_replicated(m, v.limit(0)).count() == 0
