@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import graph as gr
-from cairn.operators import html_links, links, paths
+from cairn.operators import html_links, links, paths, related
 from cairn.session import table_path, work_dir
 from cairn.sources import exchange
 from cairn.sources.dump import read_dump_table, split_records
@@ -155,6 +155,11 @@ def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.click_depth(load_graph(spark, data_dir), work_dir(spark, "click-depth"))
 
 
+def related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every article, the ten others that most often are linked from the same pages."""
+    return related.related_pages(load_graph(spark, data_dir), work_dir(spark, "related-pages"))
+
+
 def hub_pages(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The 100 most linked-to nodes of the dump's graph, with their share of all links."""
     return gr.hub_pages(load_graph(spark, data_dir), k)
