@@ -65,8 +65,8 @@ def clean_features(fields: DataFrame) -> DataFrame:
 
 
 def presence_label(target: Column) -> Column:
-    """1.0 when the cleaned count is non-zero, else 0.0."""
-    return F.when(target != 0, F.lit(1.0)).otherwise(F.lit(0.0))
+    """1.0 when the cleaned count is non-zero, 0.0 when it is zero, null when it can't be read."""
+    return (target != 0).cast("double")
 
 
 def examples(clean: DataFrame) -> DataFrame:

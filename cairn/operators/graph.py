@@ -49,6 +49,14 @@ class LinkGraph:
         ).select("line_no", F.col("pos").cast("int").alias("pos"), "src", "dst")
         return cls(pages, edges)
 
+    def stored(self, path: str) -> "LinkGraph":
+        """The same graph read from tables below ``path``, for jobs that use its edges several times."""
+        for name, table in (("pages", self.pages), ("edges", self.edges)):
+            table.write.mode("overwrite").parquet(f"{path}/{name}")
+        read = self.edges.sparkSession.read
+        return LinkGraph(read.schema(self.pages.schema).parquet(f"{path}/pages"),
+                         read.schema(self.edges.schema).parquet(f"{path}/edges"))
+
 
 def node_table(g: LinkGraph) -> DataFrame:
     """``(node, is_page boolean, out_degree long, in_degree long)`` for every node of V."""
@@ -148,17 +156,18 @@ def adjacency(g: LinkGraph) -> DataFrame:
 
 
 def transition_weights(edges: DataFrame, min_rows: int = skew.HOT_KEY_MIN_ROWS,
-                       hot: DataFrame | None = None) -> DataFrame:
+                       hot: DataFrame | None = None, degree: DataFrame | None = None) -> DataFrame:
     """``(src, dst, weight)``: the share of ``src``'s links that point to ``dst``.
 
     Repeated links raise the weight; each source's weights sum to 1. The
     out-degree is joined back per source; sources with ``min_rows`` or more
     links are salted (see :mod:`cairn.operators.skew`), so one huge out-list
-    never lands in one task. ``hot`` passes hot sources ``(src, salts)``
-    found elsewhere (for example from the node table) instead of finding them here.
+    never lands in one task. ``hot`` and ``degree`` pass hot sources ``(src,
+    salts)`` and out-degrees ``(src, out_degree)`` known from the node table.
     """
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
-    degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+    if degree is None:
+        degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
     if hot is None:
         hot = skew.hot_keys(degree, "src", "out_degree", min_rows)
     return (skew.lookup(pairs, degree, "src", hot)
@@ -168,7 +177,7 @@ def transition_weights(edges: DataFrame, min_rows: int = skew.HOT_KEY_MIN_ROWS,
 def dangling_vector(g: LinkGraph, n: int | None = None) -> DataFrame:
     """``(node, kind, weight)`` for link-less pages ('page') and dead links ('dead'), weight 1/N."""
     nodes = node_table(g)
-    n = n if n is not None else nodes.count()
+    n = max(n if n is not None else nodes.count(), 1)
     return (nodes.where(F.col("out_degree") == 0)
             .select("node",
                     F.when(F.col("is_page"), F.lit("page")).otherwise(F.lit("dead")).alias("kind"),

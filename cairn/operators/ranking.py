@@ -9,7 +9,8 @@ Every step is one join and one grouped aggregation:
 * both unioned and summed per node. Partial aggregation combines the shares
   sent to a heavily linked target inside each task before the shuffle.
 
-The weights are computed once and persisted partitioned by ``src``. The
+The weights are computed once and kept partitioned by ``src``, with heavily
+linking sources split (:class:`cairn.operators.skew.KeptRows`). The
 scalars a step needs (dangling mass, change since the last step) are
 observed while the new ranks are written and travel back as literals. Each
 step's ranks are written to a rank store below the shared checkpoint root
@@ -28,6 +29,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cairn.operators import skew
 from cairn.operators.graph import LinkGraph, node_table, transition_weights
 from cairn.session import work_dir
 from cairn.sources.commits import commit, last_committed
@@ -45,15 +47,16 @@ class RankState:
     change: float
 
 
-def _contributions(weights: DataFrame, ranks: DataFrame) -> DataFrame:
-    return (weights.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+def contributions(weights: skew.KeptRows, ranks: DataFrame) -> DataFrame:
+    """``(node, c)``: the share of its source's rank that each link passes on."""
+    return (weights.lookup(ranks.select(F.col("node").alias("src"), "rank"))
             .select(F.col("dst").alias("node"), (F.col("weight") * F.col("rank")).alias("c")))
 
 
-def _inflow_table(weights: DataFrame, ranks: DataFrame) -> DataFrame:
+def _inflow_table(weights: skew.KeptRows, ranks: DataFrame) -> DataFrame:
     """``(node, inflow, prev, flag)`` for every node of ``ranks``."""
     base = ranks.select("node", F.lit(0.0).alias("c"), F.col("rank").alias("prev"), "flag")
-    shares = _contributions(weights, ranks).select(
+    shares = contributions(weights, ranks).select(
         "node", "c", F.lit(None).cast("double").alias("prev"), F.lit(None).cast("boolean").alias("flag"))
     return (base.unionByName(shares)
             .groupBy("node")
@@ -94,7 +97,8 @@ class RankStore:
         ranks.write.mode("overwrite").parquet(target)
         if self.log:
             commit(self.spark, f"{self.path}/_commits", iteration)
-        return self.load(iteration)
+        # With its schema, the table is read without a job that looks for one.
+        return self.spark.read.schema(ranks.schema).parquet(target)
 
     def save_measured(self, ranks: DataFrame, iteration: int) -> tuple[DataFrame, float, float]:
         """Save a step and return it with its ``(mass, change)``.
@@ -131,9 +135,15 @@ def _cut(ranks: DataFrame, iteration: int, store: RankStore) -> tuple[DataFrame,
     return store.save_measured(ranks, iteration)
 
 
-def persist_weights(weights: DataFrame) -> DataFrame:
-    """Weights partitioned by ``src`` and kept for the whole iteration."""
-    return weights.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+def link_weights(g: LinkGraph, nodes: DataFrame) -> skew.KeptRows:
+    """Transition weights ``(src, dst, weight)`` kept by source for the whole iteration.
+
+    ``nodes`` is the graph's node table. A source with very many links stays
+    split over several partitions in every step.
+    """
+    degree = nodes.select(F.col("node").alias("src"), "out_degree").where("out_degree > 0")
+    hot = skew.hot_keys(degree, "src", "out_degree")
+    return skew.KeptRows(transition_weights(g.edges, hot=hot, degree=degree), "src", hot)
 
 
 def iterate(
@@ -177,17 +187,18 @@ def iterate(
 class StandardModel:
     """Inputs of the mass-conserving recurrence over V."""
 
-    nodes: DataFrame      # (node, flag = dangling)
-    weights: DataFrame    # (src, dst, weight), persisted by src
+    nodes: DataFrame          # (node, out_degree, flag = dangling)
+    weights: skew.KeptRows    # (src, dst, weight)
     n: int
     damping: float = DAMPING
 
     @classmethod
     def from_graph(cls, g: LinkGraph, damping: float = DAMPING) -> "StandardModel":
-        nodes = node_table(g).select("node", (F.col("out_degree") == 0).alias("flag"))
+        nodes = node_table(g).select("node", "out_degree", (F.col("out_degree") == 0).alias("flag"))
         nodes = nodes.persist(StorageLevel.MEMORY_AND_DISK)
-        n = nodes.count()
-        return cls(nodes, persist_weights(transition_weights(g.edges)), n, damping)
+        # Without nodes no row is ever divided by their number.
+        n = max(nodes.count(), 1)
+        return cls(nodes, link_weights(g, nodes), n, damping)
 
     def uniform(self) -> DataFrame:
         return self.nodes.select("node", F.lit(1.0 / self.n).alias("rank"), "flag",
@@ -240,9 +251,9 @@ def pagerank_absorbing(g: LinkGraph, steps: int = 11, damping: float = DAMPING,
     Pages start at 1/N and dead links at 0, with N = |P|. A page gets
     ``(1-d)/N + d*in(v)``; a dead link gets ``(1-d)/N + d*(in(v) + r(v))``.
     """
-    nodes = node_table(g).select("node", (~F.col("is_page")).alias("flag")).persist(StorageLevel.MEMORY_AND_DISK)
-    n = nodes.where(~F.col("flag")).count()
-    weights = persist_weights(transition_weights(g.edges))
+    nodes = node_table(g).select("node", "out_degree", (~F.col("is_page")).alias("flag")).persist(StorageLevel.MEMORY_AND_DISK)
+    n = max(nodes.where(~F.col("flag")).count(), 1)
+    weights = link_weights(g, nodes)
     start = nodes.select("node", F.when(F.col("flag"), F.lit(0.0)).otherwise(F.lit(1.0 / n)).alias("rank"),
                          "flag", F.lit(None).cast("double").alias("prev"))
     base = (1.0 - damping) / n
@@ -271,11 +282,10 @@ def pagerank_linked(g: LinkGraph, steps: int = 10, damping: float = DAMPING,
     ``r_t(v) = (1-d)/N + d*(in(v) + m_t/N)`` where ``m_1 = 0`` and ``m_t`` is
     the rank held by link-less pages of S(t-2) after step t-2.
     """
-    nodes = node_table(g)
+    nodes = node_table(g).persist(StorageLevel.MEMORY_AND_DISK)
     flags = nodes.select("node", (F.col("is_page") & (F.col("out_degree") == 0)).alias("flag"))
-    flags = flags.persist(StorageLevel.MEMORY_AND_DISK)
-    n = nodes.where("is_page").count()
-    weights = persist_weights(transition_weights(g.edges))
+    n = max(nodes.where("is_page").count(), 1)
+    weights = link_weights(g, nodes)
     start = (nodes.where("is_page")
              .select("node", F.lit(1.0 / n).alias("rank"),
                      (F.col("out_degree") == 0).alias("flag"), F.lit(None).cast("double").alias("prev")))
@@ -284,9 +294,7 @@ def pagerank_linked(g: LinkGraph, steps: int = 10, damping: float = DAMPING,
     def step(ranks: DataFrame, t: int) -> DataFrame:
         m = 0.0 if t == 1 else masses[t - 2]
         base = (1.0 - damping) / n + damping * m / n
-        shares = (weights.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                  .groupBy(F.col("dst").alias("node"))
-                  .agg(F.sum(F.col("weight") * F.col("rank")).alias("inflow"))
+        shares = (contributions(weights, ranks).groupBy("node").agg(F.sum("c").alias("inflow"))
                   # After the sum a hub page is one row.
                   .join(flags, "node"))
         return shares.select("node", (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("rank"),
@@ -297,7 +305,7 @@ def pagerank_linked(g: LinkGraph, steps: int = 10, damping: float = DAMPING,
 
     state = iterate(start, step, steps, store, on_step=remember, on_start=remember)
     weights.unpersist()
-    flags.unpersist()
+    nodes.unpersist()
     return state.ranks.select("node", "rank")
 
 

@@ -16,6 +16,7 @@ extra lookup rows (one for each ``min_rows`` rows of a hot key).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,14 +44,47 @@ def lookup(df: DataFrame, table: DataFrame, key: str, hot: DataFrame | None = No
     """
     if hot is None:
         return df.join(table, key)
-    salts = hot.select(key, F.col("salts").alias(_SALTS))
+    return _split(df, key, hot).join(_copied(table, key, hot), [key, _SALT]).drop(_SALT)
+
+
+def _split(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """``df`` with a salt per row, which spreads the rows of each hot key."""
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    salted_rows = (df.join(salts, key, "left")
-                   .withColumn(_SALT, F.when(F.col(_SALTS).isNull(), F.lit(0))
-                               .otherwise(F.pmod(row_hash, F.col(_SALTS))).cast("int"))
-                   .drop(_SALTS))
+    return (df.join(hot.select(key, F.col("salts").alias(_SALTS)), key, "left")
+            .withColumn(_SALT, F.when(F.col(_SALTS).isNull(), F.lit(0))
+                        .otherwise(F.pmod(row_hash, F.col(_SALTS))).cast("int"))
+            .drop(_SALTS))
+
+
+def _copied(table: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """``table`` with each hot key's row repeated once per salt."""
     copies = F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1)
-    salted_table = (table.join(salts, key, "left")
-                    .withColumn(_SALT, F.explode(copies))
-                    .drop(_SALTS))
-    return salted_rows.join(salted_table, [key, _SALT]).drop(_SALT)
+    return (table.join(hot.select(key, F.col("salts").alias(_SALTS)), key, "left")
+            .withColumn(_SALT, F.explode(copies))
+            .drop(_SALTS))
+
+
+class KeptRows:
+    """Rows that stay partitioned by their key while many tables are looked up in turn.
+
+    The rows of a hot key lie in several partitions, in every lookup. They are
+    sorted once, so that a merge join need not sort them again.
+    """
+
+    def __init__(self, df: DataFrame, key: str, hot: DataFrame) -> None:
+        self.key = key
+        self._hot = hot.persist(StorageLevel.MEMORY_AND_DISK)
+        self._any_hot = not self._hot.isEmpty()
+        keys = [key, _SALT] if self._any_hot else [key]
+        rows = _split(df, key, self._hot) if self._any_hot else df
+        self.rows = rows.repartition(*keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def lookup(self, table: DataFrame) -> DataFrame:
+        """The rows joined to the one row that their key has in ``table``."""
+        if not self._any_hot:
+            return self.rows.join(table, self.key)
+        return self.rows.join(_copied(table, self.key, self._hot), [self.key, _SALT]).drop(_SALT)
+
+    def unpersist(self) -> None:
+        self.rows.unpersist()
+        self._hot.unpersist()

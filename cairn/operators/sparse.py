@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cairn.functions.hashing import bucket_hash
 from cairn.operators import skew
 from cairn.operators.graph import endpoint_degrees
-from cairn.operators.ranking import DAMPING, RankState, RankStore, iterate
+from cairn.operators.ranking import DAMPING, RankState, RankStore, contributions, iterate
 
 INDEX_BUCKETS = 1024
 # Entries of a vector that travel together: half a megabyte.
@@ -158,26 +158,25 @@ def pagerank_cells(cells: DataFrame, steps: int = 10, damping: float = DAMPING,
 
     ``r'(i) = (1-d)/n + d*(sum_j M[i,j] r(j) + sum_j D[j] r(j))`` for every id
     of R, with n the number of ids and r starting as R. The matrix stays
-    partitioned by column id, and the ranks move to it.
+    partitioned by column id, very long columns in parts, and the ranks move to it.
     """
     m = matrix(cells).select(F.col("col").alias("src"), F.col("row").alias("dst"), F.col("value").alias("weight"))
-    m = m.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    m = skew.KeptRows(m, "src", skew.hot_keys(m.groupBy("src").count(), "src", "count"))
     dw = dangling_weights(cells).select(F.col("col").alias("node"), F.col("value").alias("dw"))
     start = (vector(cells).select(F.col("id").alias("node"), F.col("value").alias("rank"))
              .join(dw, "node", "left")
              .select("node", "rank", F.coalesce("dw", F.lit(0.0)).alias("dw"),
                      F.lit(None).cast("double").alias("prev")))
     start = start.persist(StorageLevel.MEMORY_AND_DISK)
-    n = start.count()
+    n = max(start.count(), 1)
     holder = {}
 
     def step(ranks: DataFrame, t: int) -> DataFrame:
         # The dangling product D.r of the input ranks is the mass the loop measured.
         base = (1.0 - damping) / n + damping * holder["state"].flag_mass
         rows = ranks.select("node", F.lit(0.0).alias("c"), F.col("rank").alias("prev"), "dw")
-        vec = ranks.select(F.col("node").alias("src"), "rank")
-        shares = (m.join(vec, "src")
-                  .select(F.col("dst").alias("node"), (F.col("weight") * F.col("rank")).alias("c"),
+        shares = (contributions(m, ranks)
+                  .select("node", "c",
                           F.lit(None).cast("double").alias("prev"), F.lit(None).cast("double").alias("dw")))
         summed = (rows.unionByName(shares).groupBy("node")
                   .agg(F.sum("c").alias("inflow"), F.max("prev").alias("prev"), F.max("dw").alias("dw"))

@@ -80,6 +80,11 @@ def load_graph(spark: SparkSession, data_dir: str) -> gr.LinkGraph:
     return gr.LinkGraph.from_links(link_lists(spark, data_dir))
 
 
+def stored_graph(spark: SparkSession, data_dir: str) -> gr.LinkGraph:
+    """:func:`load_graph` with its links decoded once, for jobs that read them several times."""
+    return load_graph(spark, data_dir).stored(work_dir(spark, "graph"))
+
+
 def wiki_link_extraction(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Adjacency table ``(page, outlinks, dangling)``, also written as Parquet."""
     adj = gr.adjacency(load_graph(spark, data_dir))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cairn.operators import graph as gr
 from cairn.operators import ranking as rk
-from cairn.operators import reports
+from cairn.operators import reports, skew
 from cairn.operators import sparse as sp
-from cairn.plans.links import load_graph
+from cairn.plans.links import load_graph, stored_graph
 from cairn.session import table_path, work_dir
 from cairn.sources import exchange
 from cairn.sources.text import write_lines
@@ -33,26 +33,32 @@ def node_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges with both endpoints replaced by ids of an index built in the same run."""
-    g = load_graph(spark, data_dir)
+    g = stored_graph(spark, data_dir)
     index = _written_index(spark, g, work_dir(spark, "node-index"))
     return sp.encode_edges(g.edges, index)
 
 
-def cells_from_graph(g: gr.LinkGraph, index: DataFrame) -> DataFrame:
+def numbered_nodes(g: gr.LinkGraph, index: DataFrame) -> DataFrame:
+    """The graph's node table with each node's id."""
+    return gr.node_table(g).join(index, "node")
+
+
+def cells_from_graph(g: gr.LinkGraph, index: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``(row, col, value, tag)`` M, D and R cells of the standard ranking.
 
     Link weights get their ids with hub endpoints salted (see
     :mod:`cairn.operators.skew`), so a page linked from everywhere is not
-    gathered into one task.
+    gathered into one task. ``nodes`` passes stored :func:`numbered_nodes`.
     """
-    table = gr.node_table(g)
-    nodes = table.join(index, "node")
-    n = index.count()
-    hot_src, hot_dst = sp.hot_endpoints(table)
-    weights = gr.transition_weights(g.edges, hot=hot_src)
-    m = (sp.encode_pairs(weights, index, hot_src, hot_dst)
-         .select(F.col("dst_id").alias("row"), F.col("src_id").alias("col"),
-                 F.col("weight").alias("value"), F.lit("M").alias("tag")))
+    nodes = numbered_nodes(g, index) if nodes is None else nodes
+    n = max(nodes.count(), 1)
+    hot_src, hot_dst = sp.hot_endpoints(nodes)
+    pairs = g.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
+    # A source's id and number of links are looked up together.
+    sources = nodes.where("out_degree > 0").select(F.col("node").alias("src"), F.col("id").alias("col"), "out_degree")
+    targets = nodes.where("in_degree > 0").select(F.col("node").alias("dst"), F.col("id").alias("row"))
+    m = (skew.lookup(skew.lookup(pairs, sources, "src", hot_src), targets, "dst", hot_dst)
+         .select("row", "col", (F.col("links") / F.col("out_degree")).alias("value"), F.lit("M").alias("tag")))
     d = (nodes.where(F.col("out_degree") == 0)
          .select(F.lit(0).cast("long").alias("row"), F.col("id").alias("col"),
                  F.lit(1.0 / n).alias("value"), F.lit("D").alias("tag")))
@@ -61,13 +67,19 @@ def cells_from_graph(g: gr.LinkGraph, index: DataFrame) -> DataFrame:
     return m.unionByName(d).unionByName(r)
 
 
+def _written_cells(spark: SparkSession, data_dir: str, base: str) -> tuple[DataFrame, DataFrame]:
+    """``(index, cells)`` of the dump's graph, both written below ``base``."""
+    g = load_graph(spark, data_dir).stored(f"{base}/graph")
+    index = _written_index(spark, g, f"{base}/index")
+    numbered_nodes(g, index).write.mode("overwrite").parquet(f"{base}/nodes")
+    cells = cells_from_graph(g, index, spark.read.parquet(f"{base}/nodes"))
+    exchange.write_matrix_cells(cells, f"{base}/cells")
+    return index, exchange.read_matrix_cells(spark, f"{base}/cells")
+
+
 def matrix_cells_from_dump(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the node index and the M, D and R cells of the dump's graph; return the cells."""
-    base = out or work_dir(spark, "matrix-cells")
-    g = load_graph(spark, data_dir)
-    index = _written_index(spark, g, f"{base}/index")
-    exchange.write_matrix_cells(cells_from_graph(g, index), f"{base}/cells")
-    return exchange.read_matrix_cells(spark, f"{base}/cells")
+    return _written_cells(spark, data_dir, out or work_dir(spark, "matrix-cells"))[1]
 
 
 def matvec_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,10 +122,7 @@ def top_pages(spark: SparkSession, data_dir: str, out: str | None = None, k: int
     restores names on the top ids only, and writes ``node<TAB>rank`` lines.
     """
     base = out or work_dir(spark, "top-pages")
-    g = load_graph(spark, data_dir)
-    index = _written_index(spark, g, f"{base}/index")
-    exchange.write_matrix_cells(cells_from_graph(g, index), f"{base}/cells")
-    cells = exchange.read_matrix_cells(spark, f"{base}/cells")
+    index, cells = _written_cells(spark, data_dir, base)
     state = sp.pagerank_cells(cells, store=rk.RankStore(spark, f"{base}/ranks"))
     top_ids = rk.top_k(state.ranks.select(F.col("node").alias("id"), "rank"), "rank", "id", k)
     # At most k rows, so the broadcast side has a fixed bound.

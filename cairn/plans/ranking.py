@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cairn.operators import graph as gr
 from cairn.operators import ranking as rk
 from cairn.operators import reports
-from cairn.plans.links import graph_of_dump, load_graph, wiki_link_extraction
+from cairn.plans.links import graph_of_dump, load_graph, stored_graph, wiki_link_extraction
 from cairn.session import work_dir
 from cairn.sources.text import write_lines
 
@@ -21,7 +21,7 @@ MAX_STEPS = 200
 
 
 def _model(spark: SparkSession, data_dir: str) -> rk.StandardModel:
-    return rk.StandardModel.from_graph(load_graph(spark, data_dir))
+    return rk.StandardModel.from_graph(stored_graph(spark, data_dir))
 
 
 def _ranked(model: rk.StandardModel, **options) -> rk.RankState:
@@ -56,7 +56,7 @@ def rank_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank flowing into each linked-to node from the uniform start."""
     m = _model(spark, data_dir)
     start = m.uniform()
-    return (rk._contributions(m.weights, start)
+    return (rk.contributions(m.weights, start)
             .groupBy("node").agg(F.sum("c").alias("inflow")))
 
 
@@ -152,12 +152,12 @@ def refresh_ranks(dump: DataFrame, out: str, previous: str | None = None) -> Dat
 
 def pagerank_absorbing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eleven absorbing steps: N = |P|, dead links keep their rank."""
-    return rk.pagerank_absorbing(load_graph(spark, data_dir))
+    return rk.pagerank_absorbing(stored_graph(spark, data_dir))
 
 
 def pagerank_linked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten linked steps: only nodes receiving rank survive, dangling mass lags."""
-    return rk.pagerank_linked(load_graph(spark, data_dir))
+    return rk.pagerank_linked(stored_graph(spark, data_dir))
 
 
 def top_pages_absorbing(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -174,7 +174,7 @@ def top_pages_absorbing(spark: SparkSession, data_dir: str, out: str | None = No
 
 def top_pages_linked(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Top 100 under the linked variant, written as ``(node,rank)`` lines."""
-    top = rk.top_k(rk.pagerank_linked(load_graph(spark, data_dir)), "rank", "node").cache()
+    top = rk.top_k(rk.pagerank_linked(stored_graph(spark, data_dir)), "rank", "node").cache()
     write_lines(reports.tuple_lines(top.orderBy("position"), "node", "rank"),
                 out or work_dir(spark, "top-pages-linked"), single_file=True)
     return top

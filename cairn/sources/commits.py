@@ -26,4 +26,4 @@ def last_committed(spark: SparkSession, log_path: str) -> int | None:
 
 def commit(spark: SparkSession, log_path: str, step: int) -> None:
     """Record ``step`` as complete."""
-    spark.createDataFrame([(int(step),)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+    spark.range(1).select(F.lit(int(step)).alias("step")).coalesce(1).write.mode("append").parquet(log_path)

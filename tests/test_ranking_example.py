@@ -107,3 +107,12 @@ def test_top_k_orders_ties_by_key(spark):
     df = spark.createDataFrame([("b", 0.5), ("a", 0.5), ("c", 0.9), ("d", 0.1)], "node string, rank double")
     rows = [tuple(r) for r in rk.top_k(df, "rank", "node", 3).orderBy("position").collect()]
     assert rows == [(1, "c", 0.9), (2, "a", 0.5), (3, "b", 0.5)]
+
+
+def test_an_empty_graph_has_no_ranks(spark, example):
+    from cairn.operators.sparse import pagerank_cells
+    empty = gr.LinkGraph(example.pages.limit(0), example.edges.limit(0))
+    cells = spark.createDataFrame([], "row long, col long, value double, tag string")
+    for ranks in (rk.StandardModel.from_graph(empty).run(steps=2).ranks, rk.pagerank_absorbing(empty, 2),
+                  rk.pagerank_linked(empty, 2), pagerank_cells(cells, 2).ranks, gr.dangling_vector(empty)):
+        assert ranks.count() == 0

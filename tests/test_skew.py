@@ -59,3 +59,16 @@ def test_node_table_counts_in_degree(spark):
     )
     got = {r["node"]: (r["is_page"], r["out_degree"], r["in_degree"]) for r in gr.node_table(g).collect()}
     assert got == {"A": (True, 2, 0), "B": (True, 1, 2), "X": (False, 0, 1)}
+
+
+def test_kept_rows_look_up_like_a_join_with_and_without_hot_keys(spark):
+    rows = spark.createDataFrame([("hub", i) for i in range(40)] + [("a", 1), ("b", 2), (None, 3)], "k string, v int")
+    tables = [spark.createDataFrame([("hub", x), ("a", x + 1), ("c", 0)], "k string, id int") for x in (5, 6)]
+    for min_rows in (3, 1000):
+        kept = skew.KeptRows(rows, "k", skew.hot_keys(rows.groupBy("k").count(), "k", "count", min_rows))
+        for table in tables:
+            assert _rows(kept.lookup(table), ["k", "v", "id"]) == _rows(rows.join(table, "k"), ["k", "v", "id"])
+        if min_rows == 3:
+            parts = kept.rows.where("k = 'hub'").groupBy("_lookup_salt").count().collect()
+            assert len(parts) > 10
+        kept.unpersist()

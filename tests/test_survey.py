@@ -110,8 +110,8 @@ def test_bad_cells_cost_neither_labels_nor_lines(spark, tmp_path):
     lines = spark.createDataFrame(rows, "line_no long, line string")
     lines.write.parquet(str(tmp_path / "survey_labeled.parquet"))
     labels = {r["line_no"]: r["label"] for r in survey.presence_labels(spark, str(tmp_path)).collect()}
-    assert labels.keys() == {1, 2, 3}
-    assert (labels[1], labels[3]) == (1.0, 0.0)
+    # An unreadable count is no absence.
+    assert labels == {1: 1.0, 2: None, 3: 0.0}
     model = spark.createDataFrame([(0, [1.0] * 17, 0.0)], "member int, weights array<double>, intercept double")
     out = str(tmp_path / "out")
     got = {r["line_no"]: r["prediction"] for r in survey.predict_lines(spark, lines, model, out).collect()}
