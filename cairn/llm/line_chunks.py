@@ -1,16 +1,17 @@
 """Removal of repeated multi-line passages, up to their first and last line.
 
 Every two neighbouring lines are looked up in the whole corpus. Where the
-same two lines stand together again, the first place stays (smallest document
-id, then position) and both lines go from the others. A shared passage of any
-length is a chain of such pairs, so it goes as a whole, whatever stands
-around it. Pairs are found by their hash and then compared byte by byte.
+same two lines stand together again, the first place stays whole (smallest
+document id, then position) and both lines go from the others, unless they are
+also the first place of another pair. So every pair that the corpus holds is
+still there afterwards. A shared passage of any length is a chain of such
+pairs, so it goes up to its ends, whatever stands around it. Pairs are found by their hash and then compared byte by byte.
 
 Defined results: null texts stay null and empty ones empty; single repeated
 lines stay; blank lines are no neighbours, those between two removed lines go
 with them; pairs that overlap their own first place stay; rows equal in id
 and text count as one document and keep the same lines; a null id comes
-before all others.
+before all others; an input column named ``line_dedup`` is replaced.
 """
 
 from __future__ import annotations
@@ -40,6 +41,9 @@ def remove_repeated_chunks(df: DataFrame, key: str = "doc_id", text: str = "text
 
     ``line_dedup`` holds ``lines`` (of the input text) and ``removed`` (lines cut).
     """
+    if "line_dedup" in df.columns:
+        # Left by an earlier run, whose figures this one replaces.
+        df = df.drop("line_dedup")
     spark = df.sparkSession
 
     def stored(table: DataFrame, name: str) -> DataFrame:
@@ -71,9 +75,16 @@ def remove_repeated_chunks(df: DataFrame, key: str = "doc_id", text: str = "text
                    "first-pairs")
     copies = ((F.col("null_first") & F.col("id").isNotNull()) | (~F.col("null_first") & (F.col("id") > F.col("first_id"))))
     later = F.filter("places", lambda p: p.first > F.col("places")[0].last)
+
+    def lines_of(places: Column) -> Column:
+        return F.flatten(F.transform(places, lambda p: F.sequence(p.first, p.last)))
+
+    # A first place stays whole, also where one of its lines belongs to a copy of another pair.
     cuts = (lookup(candidates, first.drop("count"), "pair", hot_keys(first, "pair", "count"))
-            .select("id", "mark", F.explode(F.when(copies, F.col("places")).otherwise(later)).alias("p"))
-            .groupBy("id", "mark").agg(F.flatten(F.collect_set(F.sequence("p.first", "p.last"))).alias("cut")))
+            .select("id", "mark", lines_of(F.when(copies, F.col("places")).otherwise(later)).alias("copied"),
+                    F.when(~copies, lines_of(F.slice("places", 1, 1))).alias("held"))
+            .groupBy("id", "mark").agg(F.flatten(F.collect_set("copied")).alias("copied"), F.flatten(F.collect_set("held")).alias("held"))
+            .select("id", "mark", F.array_except("copied", "held").alias("cut")))
 
     n_lines = F.size(F.split(F.coalesce(old, F.lit("")), "\n"))
     left = F.array_except(F.sequence(F.lit(0), n_lines - 1), F.coalesce("cut", F.array().cast("array<int>")))
