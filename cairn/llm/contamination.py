@@ -10,7 +10,8 @@ A filter of fixed size, built from the benchmark's seeds, lets the scan of
 the corpus pass on only the seeds that may match; the join then decides.
 
 Defined results: null, empty and very short texts contain nothing; a
-benchmark item shorter than a seed window cannot be found; repeated rows are
+benchmark item shorter than a seed window cannot be found, and one of up to ten
+words only when copied word for word; repeated rows are
 reported once per id; an empty benchmark gives an empty result.
 """
 
@@ -115,7 +116,9 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, doc_key: str = "doc_id", ite
     best = F.transform(F.array(equal), lambda e: F.array_max(F.transform(
         F.sequence(F.lit(REACH + SPAN - VERIFY_WORDS + 1), F.lit(REACH + 1)),
         lambda i: F.aggregate(F.slice(e, i, VERIFY_WORDS), F.lit(0), lambda total, x: total + x))))[0]
-    hits = seeds(docs, doc_key, text, allowed).join(items, "seed").where(best >= MIN_EQUAL)
+    # Of an item with fewer words than that, all must agree; its surroundings hold it whole.
+    needed = F.least(F.lit(MIN_EQUAL), F.size(F.filter("there", lambda word: word != 0)))
+    hits = seeds(docs, doc_key, text, allowed).join(items, "seed").where(best >= needed)
     return (hits.select("id", F.explode("items").alias("item"), "place").distinct()
             .groupBy(F.col("id").alias(doc_key))
             .agg(F.sort_array(F.collect_set("item")).alias("items"), F.sort_array(F.collect_set("place")).alias("places")))
