@@ -116,6 +116,19 @@ def current_readings(spark: SparkSession, deliveries: Sequence[str], out: str |
     return src.load_current_readings(raw, out or work_dir(spark, "current-readings"))[0]
 
 
+def corrected_readings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the change log to the delivered readings and store what is valid now.
+
+    Changes that can't be applied are stored under ``refused``, with the reason.
+    """
+    out = out or work_dir(spark, "corrected-readings")
+    changes = spark.read.schema(src.CHANGES_SCHEMA).parquet(table_path(data_dir, "reading_changes"))
+    reason = src.change_rejection()
+    changes.withColumn("reason", reason).where("reason is not null").write.parquet(f"{out}/refused")
+    current = src.latest_readings(_raw(spark, data_dir).where(src.rejection_reason().isNull()))
+    return _stored(src.corrected(current, changes.where(reason.isNull())), f"{out}/readings")
+
+
 def station_means_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station means report, written as text and read back."""
     out = work_dir(spark, "station-means-lines")
@@ -301,3 +314,17 @@ WHERE regexp_full_match(obs_date, '[0-9]{8}') AND try_strptime(obs_date, '%Y%m%d
 QUALIFY row_number() OVER (PARTITION BY station_id, obs_date, element
                            ORDER BY batch_id DESC, loaded_at DESC, value DESC) = 1
 """
+
+CORRECTED_READINGS_SQL = f"""
+WITH current AS ({CURRENT_READINGS_SQL}),
+last AS (
+  SELECT station_id, CAST(try_strptime(obs_date, '%Y%m%d') AS DATE) AS obs_date, element, change_id, kind, value
+  FROM reading_changes
+  WHERE regexp_full_match(obs_date, '[0-9]{{8}}') AND try_strptime(obs_date, '%Y%m%d') IS NOT NULL
+    AND (kind = 'delete' OR kind IN ('insert', 'update') AND value IS NOT NULL)
+  QUALIFY row_number() OVER (PARTITION BY station_id, obs_date, element ORDER BY change_id DESC) = 1)
+SELECT station_id, obs_date, element,
+       CASE WHEN last.kind IS NULL THEN current.value ELSE CAST(last.value AS DOUBLE) END AS value, change_id
+FROM current FULL JOIN last USING (station_id, obs_date, element)
+WHERE last.kind IS DISTINCT FROM 'delete'
+"""

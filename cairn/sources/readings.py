@@ -126,3 +126,28 @@ def load_current_readings(raw: DataFrame, out: str) -> tuple[DataFrame, DataFram
     landed = spark.read.schema(landed.schema.add("usable", "boolean")).parquet(f"{out}/landed")
     latest_readings(landed.where("usable")).write.parquet(f"{out}/current")
     return spark.read.parquet(f"{out}/current"), landed.where("not usable").drop("usable")
+
+
+CHANGES_SCHEMA = "change_id long, kind string, station_id string, element string, obs_date string, value int"
+
+
+def change_rejection():
+    """Why a change can't be applied; null when it can. A delete needs no value."""
+    return (F.when(~F.coalesce(F.col("kind").isin("insert", "update", "delete"), F.lit(False)), F.lit("bad_kind"))
+            .when(parsed_date().isNull(), F.lit("bad_date"))
+            .when((F.col("kind") != "delete") & F.col("value").isNull(), F.lit("null_value")))
+
+
+def corrected(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """``(station_id, obs_date, element, value, change_id)``: current readings after all usable ``changes``.
+
+    Of the changes to one reading only the last one shows, whatever stood
+    there before. So each side has one row per reading, and they meet once.
+    """
+    key = ["station_id", "obs_date", "element"]
+    last = (changes.groupBy("station_id", parsed_date().alias("obs_date"), "element")
+            .agg(F.max(F.struct("change_id", "kind", "value")).alias("last")))
+    value = F.when(F.col("last").isNull(), F.col("value")).otherwise(F.col("last.value").cast("double"))
+    return (current.select(*key, "value").join(last, key, "full")
+            .where(F.coalesce(F.col("last.kind") != "delete", F.lit(True)))
+            .select(*key, value.alias("value"), "last.change_id"))
