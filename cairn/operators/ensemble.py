@@ -169,6 +169,29 @@ def predict_all(cleaned: DataFrame, ensemble: DataFrame, tie: float = 1.0) -> Da
         "line_no", "sample_id", F.when(F.col("scorable"), F.col("prediction")).alias("prediction"))
 
 
+def located(fields: DataFrame, latitude: int, longitude: int, month: int) -> DataFrame:
+    """``(line_no, sample_id, lat_cell, lon_cell, month, features)`` of the rows with a place and a month.
+
+    The three numbers say which features hold them. Cells are whole degrees,
+    rounded down. Unlike in a feature, ``?`` is no place.
+    """
+    def number(feature: int, pattern: str) -> Column:
+        text = F.col("features")[feature]
+        return F.when(text.rlike(pattern), F.floor(text.try_cast("double"))).try_cast("int")
+
+    degrees, whole = r"^[+-]?([0-9]+[.]?|[0-9]*[.][0-9]+)$", r"^[+-]?[0-9]+$"
+    return (fields.select("line_no", "sample_id", number(latitude, degrees).alias("lat_cell"), number(longitude, degrees).alias("lon_cell"),
+                          number(month, whole).alias("month"), F.transform("features", lambda c: clean_cell(c)).alias("features"))
+            .where("lat_cell is not null and lon_cell is not null and month is not null"))
+
+
+def presence_by_cell(predictions: DataFrame) -> DataFrame:
+    """``(lat_cell, lon_cell, month, n_checklists, n_present, share)`` of located predictions."""
+    return (predictions.groupBy("lat_cell", "lon_cell", "month")
+            .agg(F.count("*").alias("n_checklists"), F.count_if(F.col("prediction") == 1.0).alias("n_present"))
+            .withColumn("share", F.col("n_present") / F.col("n_checklists")))
+
+
 def accuracy(predictions: DataFrame) -> DataFrame:
     """One row ``(n, correct, accuracy)`` comparing ``prediction`` with ``label``."""
     return predictions.agg(

@@ -13,7 +13,7 @@ from cairn.operators import ensemble as ens
 from cairn.operators import reports, taxa
 from cairn.session import table_path, work_dir
 from cairn.sources import exchange
-from cairn.sources.survey import read_survey_lines, read_survey_text, survey_fields
+from cairn.sources.survey import FEATURE_FIELDS, read_survey_lines, read_survey_text, survey_fields
 from cairn.sources.text import write_lines
 
 LABELED = "survey_labeled"
@@ -142,6 +142,19 @@ def predict_bird_presence(spark: SparkSession, data_dir: str, out: str | None =
     return predict_lines(spark, _lines(spark, data_dir, UNLABELED), model, out or work_dir(spark, "predictions"))
 
 
+def presence_map(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Predicted presence per map cell of one degree and month, from the saved ensemble.
+
+    Checklists that have a place but can't be scored are stored under ``unscorable``.
+    """
+    out = out or work_dir(spark, "presence-map")
+    latitude, longitude, month = (FEATURE_FIELDS.index(field) for field in (2, 3, 5))
+    placed = ens.located(survey_fields(_lines(spark, data_dir, UNLABELED)), latitude, longitude, month)
+    scorable = F.forall("features", lambda x: x.isNotNull())
+    placed.where(~scorable).withColumn("reason", F.lit("a feature is not a number")).write.parquet(f"{out}/unscorable")
+    return ens.presence_by_cell(ens.predict(placed.where(scorable), _saved_ensemble(spark, data_dir)))
+
+
 def ensemble_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the ensemble and load it back as another job would."""
     out = work_dir(spark, "ensemble-copy")
@@ -271,3 +284,16 @@ SELECT month, position, taxon, count(n) AS n_checklists, count(*) FILTER (WHERE
        count(*) FILTER (WHERE n <> 0) / count(n) AS frequency
 FROM cells LEFT JOIN names USING (position) GROUP BY month, position, taxon HAVING count(n) > 0
 """
+
+PRESENCE_MAP_SQL = _FIELDS_CTE.format(table="survey_unlabeled") + """
+, places AS (
+  SELECT line_no, CAST(floor(TRY_CAST(c[3] AS DOUBLE)) AS INTEGER) AS lat_cell,
+         CAST(floor(TRY_CAST(c[4] AS DOUBLE)) AS INTEGER) AS lon_cell,
+         CASE WHEN regexp_full_match(c[6], '[+-]?[0-9]+') THEN CAST(c[6] AS INTEGER) END AS month
+  FROM f)
+SELECT lat_cell, lon_cell, month, count(*) AS n_checklists, count(*) FILTER (WHERE 2 * votes >= n_members) AS n_present,
+       count(*) FILTER (WHERE 2 * votes >= n_members) / count(*) AS share
+FROM votes JOIN places USING (line_no)
+WHERE lat_cell IS NOT NULL AND lon_cell IS NOT NULL AND month IS NOT NULL
+GROUP BY lat_cell, lon_cell, month
+"""

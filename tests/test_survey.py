@@ -118,3 +118,23 @@ def test_bad_cells_cost_neither_labels_nor_lines(spark, tmp_path):
     assert got == {1: None, 2: 1.0, 3: 1.0}
     assert [r["sample_id"] for r in spark.read.parquet(f"{out}/unscorable").collect()] == ["S1"]
     assert sorted(r[0] for r in spark.read.text(f"{out}/lines").collect()) == ["S2,1.0", "S3,1.0"]
+
+
+def test_presence_is_mapped_by_whole_degrees(spark, tmp_path):
+    from cairn.plans import survey
+
+    def placed(number, latitude, longitude, month, year="1"):
+        cells = line(f"S{number}", "?").split(",")
+        cells[2:6] = [latitude, longitude, year, month]
+        return number, ",".join(cells)
+
+    # Made-up checklists; the model predicts presence where the latitude is positive.
+    rows = [placed(1, "42.9", "-93.4", "5"), placed(2, "42", "-93.01", "5"), placed(3, "-0.5", "0", "12"), placed(3, "-0.5", "0", "12"),
+            placed(4, "?", "1", "5"), placed(5, "1", "1", "?"), placed(6, "1", "1", "5.5"), placed(7, "1", "1", "5", "abc"),
+            (8, line("ID", "Agelaius_phoeniceus"))]
+    spark.createDataFrame(rows, "line_no long, line string").write.parquet(str(tmp_path / "survey_unlabeled.parquet"))
+    (spark.createDataFrame([(0, [1.0] + [0.0] * 16, 0.0)], "member int, weights array<double>, intercept double")
+     .write.parquet(str(tmp_path / "ensemble_members.parquet")))
+    found = survey.presence_map(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert {tuple(r) for r in found} == {(42, -94, 5, 2, 2, 1.0), (-1, 0, 12, 2, 0, 0.0)}
+    assert [r["sample_id"] for r in spark.read.parquet(str(tmp_path / "out" / "unscorable")).collect()] == ["S7"]
