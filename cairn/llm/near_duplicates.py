@@ -2,15 +2,17 @@
 
 Each text becomes its set of five-word shingles. Documents with equal sets
 form one class and are represented by one of them. Every representative gets
-several sorted labels of MinHash values, one per tree of the forest. Two
-documents meet where their labels share a prefix; the prefix is shortened
-from the full label until pairs at the wanted similarity meet in at least
-one tree with the target recall.
-
-Documents that meet are gathered into groups, and inside a group the exact
-similarity is computed for all pairs, block by block. A task returns only
-each document's number of links and a spanning set of them, so large groups
-of near copies never turn into a table of pairs.
+several labels of MinHash values, one per tree of the forest. Two documents
+meet where their labels share a prefix; the prefix is shortened from the full
+label until every pair at the wanted similarity meets in at least one tree
+with the target recall, so its length is the same for all documents.
+
+Documents that meet are gathered into groups, and groups are cut into cells of
+bounded size that keep documents with equal prefixes together. The exact
+similarity is computed within cells, and between two cells for the documents
+that met one of the other cell, so a long chain of near copies takes work in
+proportion to its length. A task returns only each document's number of links
+and a spanning set of them, never a table of pairs.
 
 Defined results: a text of one to four words has a single shingle of all of
 its words; null and empty texts, and null ids, have no shingles and stand
@@ -37,8 +39,10 @@ SIMILARITY = 0.8
 TREES = 16
 DEPTH = 8
 RECALL = 0.99
-# Shingles of one block; a task compares the documents of two blocks.
-BLOCK_SHINGLES = 1_500_000
+# Shingles of one cell; a task compares the documents of two cells at most.
+CELL_SHINGLES = 1_500_000
+# What a document adds to its cell besides its shingles, so that short texts do not crowd one.
+DOCUMENT_SHINGLES = 100
 # Shared shingles that are looked up at once.
 LOOKUP = 4_000_000
 
@@ -92,38 +96,63 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = utf8_buffer(batch.column("text"))
         sets = [s.view(np.int64) for s in shingle_sets(data, offsets)]
-        rest = [batch.column(name) for name in ("id", "copies", "component", "blocks")]
-        yield pa.RecordBatch.from_arrays([*rest, pa.array(sets, pa.list_(pa.int64()))],
-                                         names=["id", "copies", "component", "blocks", "shingles"])
+        names = ["id", "copies", "cell", "others"]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(sets, pa.list_(pa.int64()))], names=[*names, "shingles"])
+
+
+class SharedShingles:
+    """Counts the shingles that one document shares with each document of a task.
+
+    A shingle leads to the documents that hold it or, if most hold it, to those
+    that lack it. So near copies cost as much as they differ.
+    """
+
+    def __init__(self, sets: list[np.ndarray]) -> None:
+        self.n = len(sets)
+        sizes = np.array([len(s) for s in sets])
+        owner = np.repeat(np.arange(self.n), sizes)
+        _, term = np.unique(np.concatenate(sets), return_inverse=True)
+        self.terms = np.split(term, np.cumsum(sizes)[:-1])
+        self.common = np.bincount(term) * 2 > self.n
+        often = self.common[term]
+        held = np.zeros((self.common.sum(), self.n), bool)
+        held[(np.cumsum(self.common) - 1)[term[often]], owner[often]] = True
+        lacked, lacking = np.nonzero(~held)
+        listed = np.concatenate([term[~often], np.flatnonzero(self.common)[lacked]])
+        self.documents = np.concatenate([owner[~often], lacking])[np.argsort(listed, kind="stable")]
+        self.bounds = np.concatenate([[0], np.cumsum(np.bincount(listed, minlength=len(self.common)))])
+
+    def _listed(self, terms: np.ndarray) -> np.ndarray:
+        found = np.zeros(self.n, np.int64)
+        begins, counts = self.bounds[terms], self.bounds[terms + 1] - self.bounds[terms]
+        total = np.cumsum(counts)
+        for some in np.split(np.arange(len(terms)), np.searchsorted(total, np.arange(LOOKUP, total[-1], LOOKUP)) if len(terms) else []):
+            n = counts[some]
+            at = np.repeat(begins[some] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            found += np.bincount(self.documents[at], minlength=self.n)
+        return found
+
+    def with_each(self, i: int) -> np.ndarray:
+        """How many shingles of document ``i`` each document holds."""
+        often = self.common[self.terms[i]]
+        return self._listed(self.terms[i][~often]) + often.sum() - self._listed(self.terms[i][often])
 
 
 def _compare(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
-    """Links of one pair of blocks: counts per document, and edges that span them."""
+    """Links within a cell or between two cells: counts per document, and edges that span them."""
     group = group.drop_duplicates("id").reset_index(drop=True)
     sizes = group["shingles"].map(len).to_numpy()
-    owner = np.repeat(np.arange(len(group)), sizes)
-    _, term = np.unique(np.concatenate(group["shingles"].to_list()), return_inverse=True)
-    order = np.argsort(term, kind="stable")
-    postings, bounds = owner[order], np.concatenate([[0], np.cumsum(np.bincount(term))])
-    ends = np.cumsum(sizes)
-    side, copies, ids = group["block"].to_numpy(), group["copies"].to_numpy(), group["id"].to_numpy()
-    across = side.min() != side.max() or group["pair_low"].iat[0] != group["pair_high"].iat[0]
+    index = SharedShingles(group["shingles"].to_list())
+    cell, copies, ids = group["cell"].to_numpy(), group["copies"].to_numpy(), group["id"].to_numpy()
+    across = group["pair_low"].iat[0] != group["pair_high"].iat[0]
     links, root = np.zeros(len(group), np.int64), np.arange(len(group))
     edges = set()
     for i in range(len(group)):
-        terms = term[ends[i] - sizes[i]:ends[i]]
-        shared = np.zeros(len(group), np.int64)
-        counts, begins = bounds[terms + 1] - bounds[terms], bounds[terms]
-        total = np.cumsum(counts)
-        for some in np.split(np.arange(len(terms)), np.searchsorted(total, np.arange(LOOKUP, total[-1], LOOKUP))):
-            if len(some):
-                n = counts[some]
-                at = np.repeat(begins[some] - np.cumsum(n) + n, n) + np.arange(n.sum())
-                shared += np.bincount(postings[at], minlength=len(group))
+        shared = index.with_each(i)
         near = shared >= similarity * (sizes + sizes[i] - shared) - 1e-9
         near[i] = False
         if across:
-            near &= side != side[i]
+            near &= cell != cell[i]
         found = np.flatnonzero(near)
         links[i] = copies[found].sum()
         # Joining labels as links are found leaves fewer edges than documents.
@@ -141,7 +170,33 @@ def _compare(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
     return out.assign(linked=out["other"].to_numpy() != -1)
 
 
-def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+def comparison_cells(meetings: DataFrame, members: DataFrame, cell_shingles: int = CELL_SHINGLES) -> DataFrame:
+    """``(id, copies, cell, others)``: each document's cell, and the other cells that hold documents it met.
+
+    ``meetings(id, prefix)`` has the prefixes that documents share, and
+    ``members(id, component, size, copies)`` the group of each document.
+    """
+    # Documents with many common prefixes mostly agree in the least of them.
+    members = members.join(meetings.groupBy("id").agg(F.min("prefix").alias("home")), "id")
+    homes = members.groupBy("component", "home").agg(F.sum(F.col("size") + DOCUMENT_SHINGLES).alias("home_size"))
+    sizes = homes.groupBy("component").agg(F.sum("home_size").alias("group_size"))
+    parts, cells = F.ceil(F.col("home_size") / cell_shingles), F.ceil(F.col("group_size") / cell_shingles)
+    cell = (F.when(parts > 1, F.xxhash64("home", F.pmod(F.xxhash64("id"), parts)))
+            .otherwise(F.xxhash64("component", F.pmod(F.xxhash64("home"), cells))))
+    placed = (members.join(homes.join(sizes, "component"), ["component", "home"])
+              .select("id", "copies", cell.alias("cell"), (cells > 1).alias("divided")))
+    path = work_dir(members.sparkSession, "comparison-cells")
+    placed.write.parquet(path)
+    placed = members.sparkSession.read.parquet(path)
+
+    apart = meetings.join(placed.where("divided").select("id", "cell"), "id")
+    others = (apart.join(apart.select("prefix", F.col("cell").alias("other")).distinct(), "prefix").where("cell != other")
+              .groupBy("id").agg(F.collect_set("other").alias("others")))
+    return placed.drop("divided").join(others, "id", "left").withColumn("others", F.coalesce("others", F.array().cast("array<long>")))
+
+
+def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
+                    cell_shingles: int = CELL_SHINGLES) -> DataFrame:
     """``(key, class_id, n_links)`` for each document.
 
     ``class_id`` is the smallest id that a chain of links leads to, and
@@ -160,18 +215,18 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", simi
     classes = spark.read.parquet(f"{path}/classes")
 
     met = labels.join(classes, ["digest", "id"], "left_semi").select("id", F.explode("prefixes").alias("prefix"))
-    first = met.groupBy("prefix").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last").drop("last")
-    groups = connected_components(met.join(first, "prefix").select(F.col("id").alias("a"), "b"))
-
-    members = groups.join(classes, F.col("node") == F.col("id"))
-    sizes = members.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = members.join(sizes, "component").select("id", "copies", "component", "blocks")
-    shingled = (docs.join(members, "id")
-                .mapInArrow(_shingled, "id long, copies long, component long, blocks int, shingles array<long>")
-                .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-                .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                .withColumn("pair_low", F.least("block", "with")).withColumn("pair_high", F.greatest("block", "with")))
-    (shingled.groupBy("component", "pair_low", "pair_high")
+    first = met.groupBy("prefix").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
+    met.join(first, "prefix").write.parquet(f"{path}/meetings")
+    meetings = spark.read.parquet(f"{path}/meetings")
+    groups = connected_components(meetings.select(F.col("id").alias("a"), F.col("first").alias("b")))
+
+    members = groups.join(classes, F.col("node") == F.col("id")).select("id", "component", "size", "copies")
+    cells = comparison_cells(meetings.select("id", "prefix"), members, cell_shingles)
+    shingled = (docs.join(cells, "id")
+                .mapInArrow(_shingled, "id long, copies long, cell long, others array<long>, shingles array<long>")
+                .withColumn("with", F.explode(F.array_append("others", F.col("cell")))).drop("others")
+                .withColumn("pair_low", F.least("cell", "with")).withColumn("pair_high", F.greatest("cell", "with")))
+    (shingled.groupBy("pair_low", "pair_high")
      .applyInPandas(lambda g: _compare(g, similarity), "id long, links long, other long, linked boolean")
      .write.parquet(f"{path}/links"))
     found = spark.read.parquet(f"{path}/links")
