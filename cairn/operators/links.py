@@ -1,22 +1,27 @@
 """From dump records to page-to-page edges.
 
-Parsing runs in Arrow batches on the executors (``mapInPandas``) with the
-standard library's expat parser. Spark's built-in ``xpath`` cannot be used:
-it fails the whole query on one malformed page and tries to fetch external
-DTDs. Everything before and after the parse is JVM-side expressions.
+Parsing runs in Arrow batches on the executors (``mapInArrow``) with the
+standard library's expat parser. A task holds the links of a few pages at a
+time, so its memory does not grow with the number of pages. Spark's built-in
+``xpath`` cannot be used: it fails the whole query on one malformed page and
+tries to fetch external DTDs. Everything before and after the parse is
+JVM-side expressions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CONTAINER_ID = "bodycontent"
 
+# Pages whose links a task collects before it passes them on.
+PARSED_AT_ONCE = 256
+
 # A kept href, after URL decoding: relative, ending in ".html", with a
 # non-empty last path segment free of '~'; group 1 is the target name.
 ARTICLE_LINK_PATTERN = r"^\..*/([^~/]+)\.html\z"
@@ -90,21 +95,26 @@ def parse_body_links(html: str | None, container_id: str = CONTAINER_ID) -> tupl
     return True, collector.found, collector.hrefs
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        parsed = [parse_body_links(h) for h in pdf["html"]]
-        yield pd.DataFrame({
-            "line_no": pdf["line_no"],
-            "page": pdf["page"],
-            "hrefs": [p[2] for p in parsed],
-            "well_formed": [p[0] for p in parsed],
-            "has_container": [p[1] for p in parsed],
-        })
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"line_no": pa.int64(), "page": pa.string(), "hrefs": pa.list_(pa.string()),
+                        "well_formed": pa.bool_(), "has_container": pa.bool_()})
+    for batch in batches:
+        for start in range(0, batch.num_rows, PARSED_AT_ONCE):
+            part = batch.slice(start, PARSED_AT_ONCE)
+            # One page at a time becomes a Python string.
+            parsed = [parse_body_links(html.as_py()) for html in part.column("html")]
+            yield pa.RecordBatch.from_arrays([
+                part.column("line_no"),
+                part.column("page").cast(pa.string()),
+                pa.array([p[2] for p in parsed], pa.list_(pa.string())),
+                pa.array([p[0] for p in parsed], pa.bool_()),
+                pa.array([p[1] for p in parsed], pa.bool_()),
+            ], schema=schema)
 
 
 def parse_pages(records: DataFrame) -> DataFrame:
     """Parse every ``(line_no, page, html)`` record; ill-formed pages are flagged, not dropped."""
-    return records.select("line_no", "page", "html").mapInPandas(_parse_batches, PARSED_SCHEMA)
+    return records.select("line_no", "page", "html").mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
 def extract_links(records: DataFrame) -> DataFrame:

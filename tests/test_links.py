@@ -5,6 +5,7 @@ import re
 from urllib.parse import unquote_plus
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from cairn.operators import graph as gr
@@ -112,3 +113,15 @@ def test_only_whole_links_with_a_name_are_kept(spark):
     hrefs = ["../x/A.html", "../x/B.html%0A", "../x/.html", "../x/C~D.html", "/x/E.html", "../x/F.html"]
     pages = spark.createDataFrame([(0, "P", hrefs)], "line_no long, page string, hrefs array<string>")
     assert [r["dst"] for r in links.normalize_links(pages).orderBy("pos").collect()] == ["A", "F"]
+
+
+def test_parsing_passes_on_a_few_pages_at_a_time():
+    # Made-up pages with one link each; all of them arrive in one batch.
+    n = 3 * links.PARSED_AT_ONCE + 1
+    html = [f'<div id="bodyContent"><a href="../x/P{i}.html"/></div>' for i in range(n - 1)] + ["<p>"]
+    batch = pa.RecordBatch.from_pydict({"line_no": list(range(n)), "page": [f"n{i}" for i in range(n)], "html": html})
+    parts = list(links._parse_batches(iter([batch])))
+    assert max(part.num_rows for part in parts) <= links.PARSED_AT_ONCE
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert [row["hrefs"] for row in rows] == [[f"../x/P{i}.html"] for i in range(n - 1)] + [[]]
+    assert [row["well_formed"] for row in rows] == [True] * (n - 1) + [False]
