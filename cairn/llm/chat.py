@@ -6,9 +6,8 @@ already have backslashes there get one more, so the original text can always
 be restored.
 
 An assistant turn makes an example of its own: its context is the formatted
-conversation before it, and only its text is trained on. All examples of a
-conversation share that prefix, so the turns are stored once, each with its
-offset; ``expand`` gives the full text of every example.
+conversation before it, and only its text is trained on. ``format_turns``
+formats each turn once, and ``expand`` builds the examples from them.
 
 Defined results: turns are ordered by number, then role and text; null roles
 and texts are empty; repeated rows are turns of their own; a null id is one
@@ -64,65 +63,71 @@ def _in_order(turns: DataFrame, key: str) -> DataFrame:
     return turns.withColumnRenamed(key, "id").repartition("id").sortWithinPartitions("id", "place")
 
 
-def expand(turns: DataFrame, key: str = "conv_id") -> DataFrame:
+def expand(turns: DataFrame, key: str = "conv_id", rest: bool = False) -> DataFrame:
     """``(key, example, text, loss_start, loss_end)``: every example in full.
 
     Examples repeat their context, so the output grows with the square of a
-    conversation's length.
+    conversation's length. With ``rest``, a conversation that does not end
+    with a reply has one more row, which is context only.
     """
+    def row_of(*values: object) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([dict(zip(schema.names, values, strict=True))], schema=schema)
+
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, context, number = object(), "", 0
+        now, context, number, open_end = object(), "", 0, False
         for batch in batches:
             for row in batch.to_pylist():
                 if row["id"] != now:
+                    if rest and open_end:
+                        yield row_of(now, number, context, None, None)
                     now, context, number = row["id"], "", 0
                 before, context = len(context), context + row["formatted"]
-                if row["loss_start"] is not None:
-                    yield pa.RecordBatch.from_pylist([{"id": now, "example": number, "text": context, "loss_start": before + row["loss_start"],
-                                                       "loss_end": before + row["loss_end"]}], schema=schema)
+                open_end = row["loss_start"] is None
+                if not open_end:
+                    yield row_of(now, number, context, before + row["loss_start"], before + row["loss_end"])
                     number += 1
+        if rest and open_end:
+            yield row_of(now, number, context, None, None)
     schema = pa.schema({"id": pa.int64(), "example": pa.int64(), "text": pa.string(), "loss_start": pa.int64(), "loss_end": pa.int64()})
     return (_in_order(turns, key).mapInArrow(examples, "id long, example long, text string, loss_start long, loss_end long")
             .withColumnRenamed("id", key))
 
 
-def digests(turns: DataFrame, key: str = "conv_id") -> DataFrame:
-    """Sizes and checksums of each conversation, restored from its formatted turns.
+def example_digests(examples: DataFrame, key: str = "conv_id") -> DataFrame:
+    """Sizes and checksums of each conversation, restored from its examples.
 
-    Turns are read one after the other, so a conversation of any length
-    needs little memory.
+    ``examples`` come from :func:`expand` with ``rest``. The last one of a
+    conversation holds all turns. ``formatted_chars`` counts the text of all
+    examples.
     """
-    turn = re.compile(re.escape(BEGIN) + "(.*?)" + re.escape(TEXT) + "(.*)" + re.escape(END), re.DOTALL)
-    schema = pa.schema({"id": pa.int64(), "n_turns": pa.int64(), "turns_sha256": pa.string(), "loss_chars": pa.int64(),
-                        "loss_sha256": pa.string(), "formatted_chars": pa.int64()})
+    turn = re.compile(re.escape(BEGIN) + "(.*?)" + re.escape(TEXT) + "(.*?)" + re.escape(END), re.DOTALL)
+    schema = pa.schema({"id": pa.int64(), "example": pa.int64(), "chars": pa.int64(), "n_turns": pa.int64(),
+                        "turns_sha256": pa.string(), "trained": pa.string()})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row, everything, loss, done = None, None, None, []
-
-        def finish() -> None:
-            if row is not None:
-                done.append(row | {"turns_sha256": everything.hexdigest(), "loss_sha256": loss.hexdigest()})
         for batch in batches:
-            for part in batch.to_pylist():
-                if row is None or part["id"] != row["id"]:
-                    finish()
-                    row = {"id": part["id"], "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
-                    everything, loss = hashlib.sha256(), hashlib.sha256()
-                formatted = part["formatted"]
-                role, text = map(restored, turn.fullmatch(formatted).groups())
-                everything.update(f"{role}\n{text}\n".encode())
-                row["n_turns"] += 1
-                row["formatted_chars"] += len(formatted)
-                if part["loss_start"] is not None:
-                    trained = restored(formatted[part["loss_start"]:part["loss_end"]])
-                    loss.update(trained.encode())
-                    row["loss_chars"] += len(trained)
-            if done:
-                yield pa.RecordBatch.from_pylist(done, schema=schema)
-                done.clear()
-        finish()
-        if done:
-            yield pa.RecordBatch.from_pylist(done, schema=schema)
-    return (_in_order(turns, key).select("id", "formatted", "loss_start", "loss_end")
-            .mapInArrow(read, "id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
-            .withColumnRenamed("id", key))
+            rows = []
+            for place in range(batch.num_rows):
+                # One example at a time becomes a Python string.
+                row = batch.slice(place, 1).to_pylist()[0]
+                text, everything, n_turns = row["text"], hashlib.sha256(), 0
+                for found in turn.finditer(text):
+                    everything.update("{}\n{}\n".format(*map(restored, found.groups())).encode())
+                    n_turns += 1
+                trained = None if row["loss_start"] is None else restored(text[row["loss_start"]:row["loss_end"]])
+                rows.append({"id": row["id"], "example": row["example"], "chars": len(text), "n_turns": n_turns,
+                             "turns_sha256": everything.hexdigest(), "trained": trained})
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+    replies = F.sort_array(F.collect_list(F.when(F.col("trained").isNotNull(), F.struct("example", "trained"))))
+    return (examples.withColumnRenamed(key, "id").select("id", "example", "text", "loss_start", "loss_end")
+            .mapInArrow(read, "id long, example long, chars long, n_turns long, turns_sha256 string, trained string")
+            .groupBy("id").agg(F.max_by("n_turns", "example").alias("n_turns"), F.max_by("turns_sha256", "example").alias("turns_sha256"),
+                               F.array_join(F.transform(replies, lambda r: r["trained"]), "").alias("loss"),
+                               F.sum("chars").alias("formatted_chars"))
+            .select(F.col("id").alias(key), "n_turns", "turns_sha256", F.length("loss").cast("long").alias("loss_chars"),
+                    F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars"))
+
+
+def digests(turns: DataFrame, key: str = "conv_id") -> DataFrame:
+    """:func:`example_digests` of the examples that ``turns`` make."""
+    return example_digests(expand(turns, key, rest=True), key)

@@ -105,8 +105,8 @@ def chat_examples(conversations: DataFrame) -> DataFrame:
     """Format conversations as training examples, store them, and check what was stored."""
     spark = conversations.sparkSession
     path = work_dir(spark, "chat-examples")
-    chat.format_turns(conversations).write.parquet(path)
-    return chat.digests(spark.read.parquet(path))
+    chat.expand(chat.format_turns(conversations), rest=True).write.parquet(path)
+    return chat.example_digests(spark.read.parquet(path))
 
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cairn.llm import chat, contamination, line_chunks, near_duplicates, packing, quality, records, repeated_passages, shards, warc
+from cairn.llm import chat, contamination, line_chunks, near_duplicates, packing, quality, queries, records, repeated_passages, shards, warc
 from cairn.llm.token_ids import PieceEncoder
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -241,5 +241,16 @@ def test_chat_examples_train_on_one_reply_each(spark):
     assert (digests[3]["n_turns"], digests[3]["loss_chars"]) == (1, 0)
 
 
+def test_stored_chat_examples_hold_their_context(spark):
+    # Made-up turns; the last one has no reply.
+    turns = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, 2, "user", "c"), (1, 3, "assistant", "d"), (1, 4, "user", "e")]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    user, reply = len("<s>user[INST]a</s>"), len("<s>assistant[INST]b</s>")
+    found = queries.chat_examples(df).first()
+    # Two examples and the whole conversation.
+    assert found["formatted_chars"] == (user + reply) + 2 * (user + reply) + (3 * user + 2 * reply)
+    assert (found["n_turns"], found["loss_chars"], found["loss_sha256"]) == (5, 2, hashlib.sha256(b"bd").hexdigest())
+
+
 def test_checksums_are_masked_crc32():
     assert records.masked(zlib.crc32(b"")) == 0xA282EAD8
