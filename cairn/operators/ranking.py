@@ -35,6 +35,8 @@ from cairn.session import work_dir
 from cairn.sources.commits import commit, last_committed
 
 DAMPING = 0.85
+# Links that one task of a step works on.
+LINKS_PER_PARTITION = 250_000
 
 
 @dataclass
@@ -135,7 +137,7 @@ def _cut(ranks: DataFrame, iteration: int, store: RankStore) -> tuple[DataFrame,
     return store.save_measured(ranks, iteration)
 
 
-def link_weights(g: LinkGraph, nodes: DataFrame) -> skew.KeptRows:
+def link_weights(g: LinkGraph, nodes: DataFrame, partitions: int | None = None) -> skew.KeptRows:
     """Transition weights ``(src, dst, weight)`` kept by source for the whole iteration.
 
     ``nodes`` is the graph's node table. A source with very many links stays
@@ -143,7 +145,7 @@ def link_weights(g: LinkGraph, nodes: DataFrame) -> skew.KeptRows:
     """
     degree = nodes.select(F.col("node").alias("src"), "out_degree").where("out_degree > 0")
     hot = skew.hot_keys(degree, "src", "out_degree")
-    return skew.KeptRows(transition_weights(g.edges, hot=hot, degree=degree), "src", hot)
+    return skew.KeptRows(transition_weights(g.edges, hot=hot, degree=degree), "src", hot, partitions)
 
 
 def iterate(
@@ -196,9 +198,9 @@ class StandardModel:
     def from_graph(cls, g: LinkGraph, damping: float = DAMPING) -> "StandardModel":
         nodes = node_table(g).select("node", "out_degree", (F.col("out_degree") == 0).alias("flag"))
         nodes = nodes.persist(StorageLevel.MEMORY_AND_DISK)
+        size = nodes.agg(F.count("*").alias("nodes"), F.coalesce(F.sum("out_degree"), F.lit(0)).alias("links")).first()
         # Without nodes no row is ever divided by their number.
-        n = max(nodes.count(), 1)
-        return cls(nodes, link_weights(g, nodes), n, damping)
+        return cls(nodes, link_weights(g, nodes, size["links"] // LINKS_PER_PARTITION + 1), max(size["nodes"], 1), damping)
 
     def uniform(self) -> DataFrame:
         return self.nodes.select("node", F.lit(1.0 / self.n).alias("rank"), "flag",

@@ -68,16 +68,18 @@ class KeptRows:
     """Rows that stay partitioned by their key while many tables are looked up in turn.
 
     The rows of a hot key lie in several partitions, in every lookup. They are
-    sorted once, so that a merge join need not sort them again.
+    sorted once, so that a merge join need not sort them again. A fixed number
+    of ``partitions`` keeps a small table from being read in many tiny tasks
+    each time.
     """
 
-    def __init__(self, df: DataFrame, key: str, hot: DataFrame) -> None:
+    def __init__(self, df: DataFrame, key: str, hot: DataFrame, partitions: int | None = None) -> None:
         self.key = key
         self._hot = hot.persist(StorageLevel.MEMORY_AND_DISK)
         self._any_hot = not self._hot.isEmpty()
         keys = [key, _SALT] if self._any_hot else [key]
         rows = _split(df, key, self._hot) if self._any_hot else df
-        self.rows = rows.repartition(*keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
+        self.rows = rows.repartition(*([partitions] if partitions else []), *keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
 
     def lookup(self, table: DataFrame) -> DataFrame:
         """The rows joined to the one row that their key has in ``table``."""

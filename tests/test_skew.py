@@ -72,3 +72,10 @@ def test_kept_rows_look_up_like_a_join_with_and_without_hot_keys(spark):
             parts = kept.rows.where("k = 'hub'").groupBy("_lookup_salt").count().collect()
             assert len(parts) > 10
         kept.unpersist()
+
+
+def test_kept_rows_lie_in_the_given_number_of_partitions(spark):
+    rows = spark.range(100).selectExpr("id % 7 AS k", "id")
+    kept = skew.KeptRows(rows, "k", skew.hot_keys(rows.groupBy("k").count(), "k", "count"), partitions=2)
+    assert kept.rows.rdd.getNumPartitions() == 2
+    assert kept.lookup(spark.range(7).withColumnRenamed("id", "k")).count() == 100
