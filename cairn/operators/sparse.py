@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.hashing import bucket_hash
 from cairn.operators import skew
-from cairn.operators.graph import endpoint_degrees
+from cairn.operators.graph import LinkGraph, endpoint_degrees, node_universe
 from cairn.operators.ranking import DAMPING, RankState, RankStore, contributions, iterate
 
 INDEX_BUCKETS = 1024
@@ -80,6 +80,21 @@ def encode_edges(edges: DataFrame, index: DataFrame, min_rows: int = skew.HOT_KE
         "src", "dst", "src_id", "dst_id")
 
 
+def numbered(g: LinkGraph, path: str) -> tuple[LinkGraph, DataFrame]:
+    """The graph with ids in place of names, and the ``(node, id)`` index; both are stored below ``path``.
+
+    Ids are shorter than names, which tells where the same links are shuffled
+    many times.
+    """
+    spark = g.edges.sparkSession
+    node_index(node_universe(g)).write.parquet(f"{path}/index")
+    index = spark.read.schema("node string, id long").parquet(f"{path}/index")
+    pages = g.pages.join(index.withColumnRenamed("node", "page"), "page").select(F.col("id").alias("page"))
+    edges = encode_pairs(g.edges, index, *hot_endpoints(endpoint_degrees(g.edges))).select(
+        "line_no", "pos", F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
+    return LinkGraph(pages, edges).stored(f"{path}/graph"), index
+
+
 def decode_ids(df: DataFrame, index: DataFrame, id_col: str = "id") -> DataFrame:
     """Attach ``node`` names to a small id-keyed result (for example a top-k list)."""
     return df.join(index.select(F.col("id").alias(id_col), "node"), id_col)

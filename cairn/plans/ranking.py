@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cairn.operators import graph as gr
 from cairn.operators import ranking as rk
-from cairn.operators import reports
+from cairn.operators import reports, sparse
 from cairn.plans.links import graph_of_dump, load_graph, stored_graph, wiki_link_extraction
 from cairn.session import work_dir
 from cairn.sources.text import write_lines
@@ -124,8 +124,14 @@ def pagerank_resume(spark: SparkSession, data_dir: str, stop_after: int = 4) ->
 
 def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard ranking repeated until the L1 change is below 1e-10 (at most 200 steps)."""
-    state = _ranked(_model(spark, data_dir), steps=MAX_STEPS, tolerance=CONVERGENCE_TOLERANCE)
-    return state.ranks.select("node", "rank", F.lit(state.iteration).cast("int").alias("steps"))
+    graph, index = sparse.numbered(stored_graph(spark, data_dir), work_dir(spark, "numbered-graph"))
+    state = _ranked(rk.StandardModel.from_graph(graph), steps=MAX_STEPS, tolerance=CONVERGENCE_TOLERANCE)
+    return _named(state.ranks, index).select("node", "rank", F.lit(state.iteration).cast("int").alias("steps"))
+
+
+def _named(ranks: DataFrame, index: DataFrame) -> DataFrame:
+    """``(node, rank)`` by name, for ranks of a numbered graph."""
+    return sparse.decode_ids(ranks.select(F.col("node").alias("id"), "rank"), index).select("node", "rank")
 
 
 def converged_from(model: rk.StandardModel, previous: DataFrame | None = None) -> rk.RankState:
@@ -142,10 +148,14 @@ def refresh_ranks(dump: DataFrame, out: str, previous: str | None = None) -> Dat
     and the start vector is scaled to sum to 1. Returns ``(node, rank)``.
     """
     spark = dump.sparkSession
-    model = rk.StandardModel.from_graph(graph_of_dump(dump))
-    old = spark.read.parquet(previous) if previous else None
+    links = graph_of_dump(dump).stored(work_dir(spark, "graph"))
+    graph, index = sparse.numbered(links, work_dir(spark, "numbered-graph"))
+    model = rk.StandardModel.from_graph(graph)
+    old = None
+    if previous:
+        old = spark.read.parquet(previous).join(index, "node").select(F.col("id").alias("node"), "rank")
     state = converged_from(model, old)
-    state.ranks.select("node", "rank").write.mode("overwrite").parquet(out)
+    _named(state.ranks, index).write.mode("overwrite").parquet(out)
     model.release()
     return spark.read.parquet(out)
 

@@ -72,3 +72,14 @@ def test_replicated_product_equals_the_repartitioned_one(spark):
     assert set(map(len, blocks.values())) == {16}
     assert (blocks[0][0], blocks[0][1], blocks[0][4]) == (None, 1.0, 0.25)
     assert sp.matvec_replicated(m, v.limit(0)).count() == 0
+
+
+def test_a_numbered_graph_has_the_same_ranks(spark, example, tmp_path):
+    graph, index = sp.numbered(example, str(tmp_path / "numbered"))
+    assert dict(graph.edges.dtypes)["src"] == dict(graph.edges.dtypes)["dst"] == dict(graph.pages.dtypes)["page"] == "bigint"
+    names = {r["id"]: r["node"] for r in index.collect()}
+    model = rk.StandardModel.from_graph(graph)
+    # So few links are one task's work, whatever the session's number of shuffle partitions.
+    assert model.weights.rows.rdd.getNumPartitions() == 1
+    ranks = {names[r["node"]]: r["rank"] for r in model.run(steps=3).ranks.collect()}
+    assert ranks == pytest.approx({r["node"]: r["rank"] for r in rk.StandardModel.from_graph(example).run(steps=3).ranks.collect()})
