@@ -9,7 +9,12 @@ are the bits that both masks have.
 
 Articles that share nothing but such pages are compared by mask and number of
 linking pages. Articles equal in both have the same score with any other, and
-there are few such groups, of which the first names are enough.
+of those with equal masks, the ones with the fewest linking pages are enough.
+
+For every other link, the article gets the list of all articles on that page.
+All lists of an article meet in one task, which counts its pairs and keeps the
+best, so pairs are never exchanged. Articles are numbered in the order of their
+names: numbers are shorter, and ties are broken the same way.
 """
 
 from __future__ import annotations
@@ -22,18 +27,28 @@ from cairn.operators.graph import LinkGraph
 
 # A signed number has 63 bits to set.
 MASK_BITS = 63
+# Pairs that a task counts in memory.
+PAIRS_PER_TASK = 1 << 20
 
 
 def _score(common: Column, n: Column, other_n: Column) -> Column:
     return common / (n + other_n - common)
 
 
+def _tasks(df: DataFrame, n_pairs: int, task_pairs: int) -> int:
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-n_pairs // task_pairs))
+
+
 def _best(candidates: DataFrame, keys: list[str], k: int) -> DataFrame:
     """The ``k`` best rows of each key with their ``position``; Spark drops most others before the exchange."""
     order = Window.partitionBy(*keys).orderBy(F.desc("score"), "related")
     return candidates.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
 
 
+def _articles(links: DataFrame) -> DataFrame:
+    return links.groupBy("dst").agg(F.count("*").alias("n"), F.coalesce(F.bit_or("bit"), F.lit(0).cast("long")).alias("mask"))
+
+
 def linked_articles(g: LinkGraph, hubs: int = MASK_BITS) -> tuple[DataFrame, DataFrame]:
     """Links ``(src, dst, bit)`` between a page and an article without repeats, and articles ``(dst, n, mask)``.
 
@@ -45,61 +60,108 @@ def linked_articles(g: LinkGraph, hubs: int = MASK_BITS) -> tuple[DataFrame, Dat
     bits = top.select("src", F.call_function("shiftleft", F.lit(1).cast("long"), F.row_number().over(
         Window.orderBy(F.desc("count"), "src")) - 1).alias("bit"))
     links = links.join(F.broadcast(bits), "src", "left").select("src", "dst", "bit")
-    articles = links.groupBy("dst").agg(F.count("*").alias("n"), F.coalesce(F.bit_or("bit"), F.lit(0).cast("long")).alias("mask"))
-    return links, articles
+    return links, _articles(links)
+
 
+def _numbered(articles: DataFrame, path: str) -> DataFrame:
+    """``(dst, id, n, mask)`` with ids 0, 1, ... in the order of the names; stored below ``path``."""
+    spark = articles.sparkSession
+    # The upper bits of a place are the sorted partition, the lower 33 count its rows.
+    (articles.repartitionByRange("dst").sortWithinPartitions("dst")
+     .withColumn("place", F.monotonically_increasing_id()).write.parquet(path))
+    placed = (spark.read.schema("dst string, n long, mask long, place long").parquet(path)
+              .withColumn("part", F.shiftright("place", 33)))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each partition.
+    offsets = placed.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
+    row = F.col("place") - F.shiftleft("part", 33)
+    return placed.join(F.broadcast(offsets), "part").select("dst", (F.col("offset") + row).cast("int").alias("id"), "n", "mask")
 
-def _pairs(links: DataFrame, articles: DataFrame, min_rows: int) -> DataFrame:
-    """``(page, related, n_common, score)`` both ways for articles that share a page other than a hub."""
-    hot = skew.hot_keys(articles, "dst", "n", min_rows)
-    ends = skew.lookup(links.where("bit is null").drop("bit"), articles, "dst", hot)
-    one, other = (ends.select("src", *[F.col(c).alias(f"{c}_{side}") for c in ("dst", "n", "mask")]) for side in "ab")
-    counted = (one.join(other, "src").where("dst_a < dst_b")
-               .groupBy("dst_a", "dst_b", "n_a", "n_b", "mask_a", "mask_b").agg(F.count("*").alias("shared")))
-    common = F.col("shared") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
-    found = counted.select("dst_a", "dst_b", common.alias("n_common"), _score(common, F.col("n_a"), F.col("n_b")).alias("score"))
-    ways = F.array(*[F.struct(F.col(a).alias("page"), F.col(b).alias("related")) for a, b in (("dst_a", "dst_b"), ("dst_b", "dst_a"))])
-    return found.select(F.explode(ways).alias("way"), "n_common", "score").select("way.*", "n_common", "score")
 
+def _best_pairs(links: DataFrame, articles: DataFrame, k: int, min_rows: int, task_pairs: int) -> DataFrame:
+    """The best ``(page, related, n_common, score)`` of articles that share a page other than a hub, as ids.
 
-def _hub_pairs(articles: DataFrame, k: int, min_rows: int) -> DataFrame:
-    """The best ``(page, related, n_common, score)`` counting hubs only, enough to fill each article's list.
+    An article with very many pairs is split by the other article, and has
+    ``k`` rows for each part.
+    """
+    plain = links.where("bit is null").drop("bit")
+    degree = F.col("count")
+    n_links, n_pairs = plain.groupBy("src").count().agg(F.sum(degree), F.sum(degree * degree)).first()
+    if not n_links:
+        n_links = n_pairs = 1
+    tasks = _tasks(links, n_pairs, task_pairs)
+
+    ends = skew.lookup(plain, articles, "dst", skew.hot_keys(articles, "dst", "n", min_rows))
+    pages = ends.groupBy("src").agg(F.collect_list(F.struct("id", F.col("n").cast("int").alias("n"), "mask")).alias("found"))
+    parts = F.ceil(F.col("one.n") * F.lit(n_pairs / n_links / (4 * task_pairs))).cast("int")
+    split = (pages.select("found", F.explode("found").alias("one")).withColumn("parts", parts)
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    other = F.when(F.col("parts") == 1, F.col("found")).otherwise(
+        F.filter("found", lambda found: F.pmod(found["id"], F.col("parts")) == F.col("part")))
+    lists = (split.withColumn("other", other)
+             .select(F.col("one.id").alias("page"), "part", "one.n", "one.mask", F.col("other.id").alias("related"),
+                     F.col("other.n").alias("other_n"), F.col("other.mask").alias("other_mask"))
+             .repartition(tasks, "page", "part"))
+
+    pairs = (lists.select("page", "part", "n", "mask", F.inline(F.arrays_zip("related", "other_n", "other_mask")))
+             .where("page != related").groupBy("page", "part", "related")
+             .agg(F.count("*").alias("shared"), *[F.max(c).alias(c) for c in ("n", "mask", "other_n", "other_mask")]))
+    common = F.col("shared") + F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
+    scored = pairs.select("page", "part", "related", common.alias("n_common"), _score(common, F.col("n"), F.col("other_n")).alias("score"))
+    return _best(scored, ["page", "part"], k).select("page", "related", "n_common", "score")
+
+
+def _hub_pairs(articles: DataFrame, k: int, min_rows: int, task_pairs: int) -> DataFrame:
+    """The best ``(page, related, n_common, score)`` counting hubs only, as ids, enough to fill each article's list.
 
     Where two articles share other pages too, the score is too low, and
-    :func:`_pairs` has the right one.
+    :func:`_best_pairs` has the right one.
     """
     marked = articles.where("mask != 0")
-    # One name more than needed, as an article is not related to itself.
-    names = (marked.withColumn("place", F.row_number().over(Window.partitionBy("mask", "n").orderBy("dst")))
-             .where(F.col("place") <= k + 1).groupBy("mask", "n").agg(F.collect_list("dst").alias("names")))
     bits = F.filter(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)), lambda i: F.getbit("mask", i) == 1)
-    one = names.select("mask", "n", F.explode(bits).alias("bit"))
-    other = names.select(F.col("mask").alias("mask_b"), F.col("n").alias("n_b"), "names", F.explode(bits).alias("bit"))
+    one = marked.select("mask", "n").distinct().select("mask", "n", F.explode(bits).alias("bit"))
+    # Of articles with equal masks, those with the fewest links have the best scores.
+    # One article more than needed, as an article is not related to itself.
+    other = (marked.withColumn("place", F.row_number().over(Window.partitionBy("mask").orderBy("n", "id")))
+             .where(F.col("place") <= k + 1)
+             .select(F.col("mask").alias("mask_b"), F.col("n").alias("n_b"), F.col("id").alias("related"), F.explode(bits).alias("bit")))
+    n_pairs = (one.groupBy("bit").count().join(other.groupBy("bit").agg(F.count("*").alias("others")), "bit")
+               .agg(F.sum(F.col("count") * F.col("others"))).first()[0]) or 1
+    tasks = _tasks(articles, n_pairs, task_pairs)
+    one = one.withColumn("task", F.pmod(F.hash("mask", "n"), F.lit(tasks))).repartition(tasks, "task")
+    other = other.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))).repartition(tasks, "task")
+
     both = F.col("mask").bitwiseAND(F.col("mask_b"))
     common = F.bit_count(both).cast("long")
-    # Groups that share several hubs meet at the first one only.
-    met = (one.join(other, "bit").where(F.bit_count(both.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit")) - 1)) == 0)
-           .select("mask", "n", F.explode("names").alias("related"), common.alias("n_common"), _score(common, F.col("n"), F.col("n_b")).alias("score")))
-    lists = (_best(met, ["mask", "n"], k + 1).groupBy(F.struct("mask", "n").alias("group"))
+    # Articles that share several hubs meet at the first one only.
+    met = (one.join(other, ["task", "bit"]).where(F.bit_count(both.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit")) - 1)) == 0)
+           .select("task", "mask", "n", "related", common.alias("n_common"), _score(common, F.col("n"), F.col("n_b")).alias("score")))
+    lists = (_best(met, ["task", "mask", "n"], k + 1).groupBy(F.struct("mask", "n").alias("group"))
              .agg(F.collect_list(F.struct("related", "n_common", "score")).alias("found")))
     sizes = marked.groupBy(F.struct("mask", "n").alias("group")).count()
-    return (skew.lookup(marked.select("dst", F.struct("mask", "n").alias("group")), lists, "group", skew.hot_keys(sizes, "group", "count", min_rows))
-            .select(F.col("dst").alias("page"), F.explode("found").alias("found")).select("page", "found.*")
+    return (skew.lookup(marked.select("id", F.struct("mask", "n").alias("group")), lists, "group", skew.hot_keys(sizes, "group", "count", min_rows))
+            .select(F.col("id").alias("page"), F.explode("found").alias("found")).select("page", "found.*")
             .where("page != related"))
 
 
-def related_pages(g: LinkGraph, path: str, k: int = 10, hubs: int = MASK_BITS, min_rows: int = skew.HOT_KEY_MIN_ROWS) -> DataFrame:
+def related_pages(g: LinkGraph, path: str, k: int = 10, hubs: int = MASK_BITS, min_rows: int = skew.HOT_KEY_MIN_ROWS,
+                  task_pairs: int = PAIRS_PER_TASK) -> DataFrame:
     """``(page, position, related, n_common, score)``: for each article the ``k`` others most often linked together with it.
 
     ``n_common`` pages link to both, and ``score`` is their share of the pages
-    that link to either. Ties go to the smaller name. The links are stored
-    below ``path`` first.
+    that link to either. Ties go to the smaller name. The links, the articles
+    and the lists are stored below ``path`` first.
     """
     spark = g.edges.sparkSession
-    for name, table in zip(("links", "articles"), linked_articles(g, hubs), strict=True):
-        table.write.parquet(f"{path}/{name}")
+    linked_articles(g, hubs)[0].write.parquet(f"{path}/links")
     links = spark.read.schema("src string, dst string, bit long").parquet(f"{path}/links")
-    articles = spark.read.schema("dst string, n long, mask long").parquet(f"{path}/articles")
-    best = _best(_pairs(links, articles, min_rows), ["page"], k).drop("position").unionByName(_hub_pairs(articles, k, min_rows))
-    merged = best.groupBy("page", "related").agg(F.max("n_common").alias("n_common"), F.max("score").alias("score"))
-    return _best(merged, ["page"], k).select("page", F.col("position").cast("int").alias("position"), "related", "n_common", "score")
+    articles = _numbered(_articles(links), f"{path}/articles")
+    found = _best_pairs(links, articles, k, min_rows, task_pairs).unionByName(_hub_pairs(articles, k, min_rows, task_pairs))
+    merged = found.repartition("page").groupBy("page", "related").agg(F.max("n_common").alias("n_common"), F.max("score").alias("score"))
+    _best(merged, ["page"], k).write.parquet(f"{path}/lists")
+    lists = spark.read.schema("page int, related int, n_common long, score double, position int").parquet(f"{path}/lists")
+    names = articles.select("id", "dst")
+    hot = skew.hot_keys(lists.groupBy("related").count(), "related", "count", min_rows)
+    named = skew.lookup(lists, names.toDF("related", "name"), "related", hot).drop("related")
+    return named.join(names.toDF("page", "page_name"), "page").select(
+        F.col("page_name").alias("page"), "position", F.col("name").alias("related"), "n_common", "score")

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from cairn.operators.graph import LinkGraph
-from cairn.operators.related import linked_articles, related_pages
+from cairn.operators.related import _best_pairs, _numbered, linked_articles, related_pages
 from cairn.plans.links import load_graph
 
 
@@ -44,6 +44,25 @@ def test_pages_with_most_links_form_no_pairs(spark):
     assert {tuple(r) for r in articles.collect()} == {("a", 2, 1), ("b", 3, 1), ("c", 1, 1)}
 
 
+def test_articles_with_many_pairs_are_split(spark, tmp_path):
+    chosen = random.Random(5)
+    names = [f"p{i:02}" for i in range(40)]
+    # Every page links to p07, which therefore has pairs with all others.
+    links = {name: ["p07", *chosen.sample(names, 8)] for name in names}
+    found = related_pages(graph(spark, links), str(tmp_path / "related"), hubs=0, task_pairs=64).collect()
+    assert len(found) == len(set(found))
+    assert {tuple(r) for r in found} == all_pairs(links, [(s, d) for s, ds in links.items() for d in ds])
+
+
+def test_pairs_are_counted_and_ranked_without_an_exchange(spark, tmp_path):
+    links, articles = linked_articles(graph(spark, {"a": ["a", "b", "c"], "b": ["a", "b"], "c": ["b"]}), hubs=0)
+    best = _best_pairs(links, _numbered(articles, str(tmp_path / "articles")), 10, 8, 64)
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    # Parents stand above their children, so these steps follow the forming of pairs.
+    after, made, _ = plan.partition("Generate inline")
+    assert made and "HashAggregate" in after and "Window" in after and "Exchange" not in after
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_lists_of_a_dump_equal_all_pairs(spark, data_root, tmp_path, folder):
     g = load_graph(spark, f"{data_root}/{folder}")
