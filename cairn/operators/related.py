@@ -11,9 +11,9 @@ Articles that share nothing but such pages are compared by mask and number of
 linking pages. Articles equal in both have the same score with any other, and
 of those with equal masks, the ones with the fewest linking pages are enough.
 
-For every other link, the article gets the list of all articles on that page.
-All lists of an article meet in one task, which counts its pairs and keeps the
-best, so pairs are never exchanged. Articles are numbered in the order of their
+For every other page, the list of its articles goes to each task that holds one
+of them. All lists of an article meet there, and the task counts its pairs and
+keeps the best, so pairs are never exchanged. Articles are numbered in the order of their
 names: numbers are shorter, and ties are broken the same way.
 """
 
@@ -28,7 +28,7 @@ from cairn.operators.graph import LinkGraph
 # A signed number has 63 bits to set.
 MASK_BITS = 63
 # Pairs that a task counts in memory.
-PAIRS_PER_TASK = 1 << 20
+PAIRS_PER_TASK = 1 << 22
 
 
 def _score(common: Column, n: Column, other_n: Column) -> Column:
@@ -91,24 +91,32 @@ def _best_pairs(links: DataFrame, articles: DataFrame, k: int, min_rows: int, ta
         n_links = n_pairs = 1
     tasks = _tasks(links, n_pairs, task_pairs)
 
-    ends = skew.lookup(plain, articles, "dst", skew.hot_keys(articles, "dst", "n", min_rows))
-    pages = ends.groupBy("src").agg(F.collect_list(F.struct("id", F.col("n").cast("int").alias("n"), "mask")).alias("found"))
-    parts = F.ceil(F.col("one.n") * F.lit(n_pairs / n_links / (4 * task_pairs))).cast("int")
-    split = (pages.select("found", F.explode("found").alias("one")).withColumn("parts", parts)
-             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    parts = F.ceil(F.col("n") * F.lit(n_pairs / n_links / task_pairs)).cast("int")
+    # A task forms about as many pairs as it later counts, so that neither has to spill.
+    ends = (skew.lookup(plain, articles, "dst", skew.hot_keys(articles, "dst", "n", min_rows))
+            .select("src", "id", F.col("n").cast("int").alias("n"), "mask", parts.alias("parts")).repartition(tasks, "src"))
+    pages = ends.groupBy("src").agg(F.collect_list(F.struct("id", "n", "mask", "parts")).alias("found"))
+    # All articles of a cell share one copy of the page's list; a split article has a cell for each part.
+    cells = F.array_distinct(F.flatten(F.transform("found", lambda one: F.transform(
+        F.sequence(F.lit(0), one["parts"] - 1), lambda part: F.struct(
+            F.pmod(one["id"] + part, F.lit(tasks)).alias("cell"), part.alias("part"), one["parts"].alias("parts"),
+            F.when(one["parts"] > 1, one["id"]).alias("split"))))))
+    placed = pages.select("found", F.explode(cells).alias("at")).select("found", "at.*")
+    own = F.filter("found", lambda one: F.when(F.col("split").isNotNull(), one["id"] == F.col("split")).otherwise(
+        (one["parts"] == 1) & (F.pmod(one["id"], F.lit(tasks)) == F.col("cell"))))
     other = F.when(F.col("parts") == 1, F.col("found")).otherwise(
         F.filter("found", lambda found: F.pmod(found["id"], F.col("parts")) == F.col("part")))
-    lists = (split.withColumn("other", other)
-             .select(F.col("one.id").alias("page"), "part", "one.n", "one.mask", F.col("other.id").alias("related"),
-                     F.col("other.n").alias("other_n"), F.col("other.mask").alias("other_mask"))
-             .repartition(tasks, "page", "part"))
+    lists = (placed.withColumn("own", own).withColumn("other", other)
+             .select("cell", "part", "own", F.col("other.id").alias("related"), F.col("other.n").alias("other_n"), F.col("other.mask").alias("other_mask"))
+             .repartitionById(tasks, "cell"))
 
-    pairs = (lists.select("page", "part", "n", "mask", F.inline(F.arrays_zip("related", "other_n", "other_mask")))
-             .where("page != related").groupBy("page", "part", "related")
+    each = lists.withColumn("one", F.explode("own")).select("cell", "part", F.col("one.id").alias("page"), "one.n", "one.mask", "related", "other_n", "other_mask")
+    pairs = (each.select("cell", "part", "page", "n", "mask", F.inline(F.arrays_zip("related", "other_n", "other_mask")))
+             .where("page != related").groupBy("cell", "part", "page", "related")
              .agg(F.count("*").alias("shared"), *[F.max(c).alias(c) for c in ("n", "mask", "other_n", "other_mask")]))
     common = F.col("shared") + F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
-    scored = pairs.select("page", "part", "related", common.alias("n_common"), _score(common, F.col("n"), F.col("other_n")).alias("score"))
-    return _best(scored, ["page", "part"], k).select("page", "related", "n_common", "score")
+    scored = pairs.select("cell", "part", "page", "related", common.alias("n_common"), _score(common, F.col("n"), F.col("other_n")).alias("score"))
+    return _best(scored, ["cell", "part", "page"], k).select("page", "related", "n_common", "score")
 
 
 def _hub_pairs(articles: DataFrame, k: int, min_rows: int, task_pairs: int) -> DataFrame:
